@@ -81,6 +81,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
         return value
     return spark.sparkContext.getCheckpointDir()
 
@@ -92,3 +94,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage for the jobs that reuse it.
+
+    With a checkpoint folder set on the session (the cluster's shared
+    ``spark.checkpoint.dir``), the rows are checkpointed there, so a lost
+    executor never forces a recomputation from the raw inputs; they are
+    persisted while the checkpoint is written, so they are computed once.
+    Without a checkpoint folder they stay persisted in memory and on disk.
+    """
+    spark = df.sparkSession
+    cached = df.persist()
+    if checkpoint_dir(spark):
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    return cached

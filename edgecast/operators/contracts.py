@@ -95,15 +95,22 @@ def _source_rank():
     return rank
 
 
-def latest_per_ticker(contracts: DataFrame) -> DataFrame:
-    """One row per ticker: latest game time, then live over historical, then newest page."""
-    order_cols = [F.col("game_time_utc"), _source_rank().alias("source_rank")]
-    for c in ("fetched_at", "page_id", "pos"):
-        if c in contracts.columns:
-            order_cols.append(F.col(c))
-    row = F.struct(*[F.col(c) for c in CONTRACT_COLUMNS])
+PROVENANCE_COLUMNS = ("fetched_at", "page_id", "pos")
+
+
+def latest_per_ticker(contracts: DataFrame, keep_provenance: bool = False) -> DataFrame:
+    """One row per ticker: latest game time, then live over historical, then newest page.
+
+    One aggregate keyed by ticker, so it combines on the map side before the
+    shuffle. ``keep_provenance`` keeps the page columns of the survivor, which
+    a stored table needs for later merges.
+    """
+    provenance = [c for c in PROVENANCE_COLUMNS if c in contracts.columns]
+    order_cols = [F.col("game_time_utc"), _source_rank().alias("source_rank"), *[F.col(c) for c in provenance]]
+    out_cols = [*CONTRACT_COLUMNS, *(provenance if keep_provenance else [])]
+    row = F.struct(*[F.col(c) for c in out_cols])
     best = contracts.groupBy("ticker").agg(F.max_by(row, F.struct(*order_cols)).alias("c"))
-    return best.select(*[F.col("c").getField(c).alias(c) for c in CONTRACT_COLUMNS])
+    return best.select(*[F.col("c").getField(c).alias(c) for c in out_cols])
 
 
 def contract_ingest(pages: DataFrame, aliases: DataFrame, **kwargs) -> DataFrame:
@@ -116,3 +123,23 @@ def event_participants(contracts: DataFrame) -> DataFrame:
     return contracts.groupBy("event_ticker").agg(
         F.array_sort(F.collect_set("yes_team")).alias("teams")
     ).withColumn("n_teams", F.size("teams").cast("int"))
+
+
+def upsert_contracts(spark, store_path: str, new_pages: DataFrame, aliases: DataFrame, staging_path: str) -> DataFrame:
+    """Merge newly stored listing pages into the contracts table at ``store_path``.
+
+    The store keeps each survivor's page columns, so the result equals
+    :func:`contract_ingest` over every page seen so far; reapplying pages
+    changes nothing. The merge is written to ``staging_path`` (a fresh
+    folder the caller owns) before the store is replaced, which cuts the
+    lineage to the old store.
+    """
+    incoming = prepare_contracts(contract_pages_flatten(new_pages), aliases)
+    try:
+        stored = spark.read.parquet(store_path)
+        rows = stored.unionByName(incoming.select(*stored.columns))
+    except Exception:  # first merge: no store yet
+        rows = incoming
+    latest_per_ticker(rows, keep_provenance=True).write.mode("overwrite").parquet(staging_path)
+    spark.read.parquet(staging_path).write.mode("overwrite").parquet(store_path)
+    return spark.read.parquet(store_path).select(*CONTRACT_COLUMNS)

@@ -167,12 +167,13 @@ FEATURE_COLUMNS = (
 )
 
 
-def feature_table(games: DataFrame, **elo_kwargs) -> DataFrame:
+def feature_table(games: DataFrame, elo: DataFrame | None = None, **elo_kwargs) -> DataFrame:
     """All pregame features of every schedule row, home minus away differences included.
 
     ``games`` are clean schedule rows with ``game_id`` and ``schedule_row``.
     Keeps ``schedule_row``, ``source_url`` and ``game_id`` beside the feature
-    columns so callers can join one-to-one on the schedule row.
+    columns so callers can join one-to-one on the schedule row. ``elo`` may
+    pass ratings already computed by :func:`elo_ratings`.
     """
     log = rest_days(rolling_form(team_game_log(games)))
     folded = log.groupBy(*GAME_IDENTITY).agg(
@@ -182,7 +183,8 @@ def feature_table(games: DataFrame, **elo_kwargs) -> DataFrame:
             for c in SIDE_FEATURES
         ]
     )
-    elo = elo_ratings(games, **elo_kwargs).select(*GAME_IDENTITY, "home_elo", "away_elo", "elo_diff")
+    ratings = elo if elo is not None else elo_ratings(games, **elo_kwargs)
+    elo = ratings.select(*GAME_IDENTITY, "home_elo", "away_elo", "elo_diff")
     base = games.select(*GAME_IDENTITY, "game_date", "home_team", "away_team", "source_url", "game_id")
     joined = base.join(folded, list(GAME_IDENTITY), "left").join(elo, list(GAME_IDENTITY), "left")
 

@@ -100,3 +100,43 @@ def pregame_quotes(
         F.when(found, F.col("pregame_volume")).alias("pregame_volume"),
         F.when(found, F.col("candlestick_count")).cast("bigint").alias("candlestick_count"),
     )
+
+
+def resume_quotes(
+    logged: DataFrame,
+    candles: DataFrame,
+    targets: DataFrame,
+    lead_minutes: float = QUOTE_LEAD_MINUTES,
+    lookback_hours: float = QUOTE_LOOKBACK_HOURS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Quotes of all target tickers, reusing logged ones and computing only the rest.
+
+    ``logged`` holds the last logged record per ticker (any status counts as
+    done, so a logged ``missing`` quote is never retried). Targets absent
+    from the log are quoted from ``candles``; ``from_log`` tells the two
+    apart. Appending the new rows to the log and running again adds nothing.
+    """
+    target_keys = targets.select("ticker")
+    kept = logged.join(target_keys, "ticker", "left_semi").select(*QUOTE_COLUMNS).withColumn(
+        "from_log", F.lit(True)
+    )
+    pending = targets.join(logged.select("ticker"), "ticker", "left_anti")
+    fresh = pregame_quotes(candles, pending, lead_minutes, lookback_hours, salt_buckets).select(*QUOTE_COLUMNS)
+    return kept.unionByName(fresh.withColumn("from_log", F.lit(False)))
+
+
+def append_to_log(quotes: DataFrame, log_path: str, first_line_no: int = 0) -> None:
+    """Append quote records to a JSON-lines log folder (one JSON object per line).
+
+    Each record keeps every field, nulls included, so a later scan reads
+    the same values back. New lines get unique, increasing numbers from
+    ``first_line_no`` on (not dense), assigned per partition without a
+    global sort.
+    """
+    numbered = quotes.withColumn("line_no", F.lit(first_line_no) + F.monotonically_increasing_id())
+    numbered.select(
+        "line_no",
+        F.current_timestamp().alias("logged_at"),
+        F.to_json(F.struct(*QUOTE_COLUMNS), {"ignoreNullFields": "false"}).alias("line"),
+    ).write.mode("append").parquet(log_path)

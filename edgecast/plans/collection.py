@@ -12,12 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS
+from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS, materialize
 from edgecast.operators.candles import candle_ingest
 from edgecast.operators.contracts import contract_ingest, event_participants
 from edgecast.operators.matching import match_contracts, settlement_columns, time_band_candidates, unique_on
-from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes
+from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes, resume_quotes
 from edgecast.operators.schedule import SCHEDULE_COLUMNS, schedule_ingest, with_game_ids, with_schedule_row
+from edgecast.sources import quote_log as log_source
 from edgecast.sources import tables
 
 MATCHED_COLUMNS = (
@@ -95,17 +96,18 @@ class Collection:
     # Clean tables -------------------------------------------------------------
     @cached_property
     def schedule(self) -> DataFrame:
-        """Clean schedule rows (``SCHEDULE_COLUMNS``)."""
-        return schedule_ingest(self.schedule_pages, self.aliases).select(*SCHEDULE_COLUMNS)
+        """Clean schedule rows (``SCHEDULE_COLUMNS``), materialized: one row per game."""
+        return materialize(schedule_ingest(self.schedule_pages, self.aliases).select(*SCHEDULE_COLUMNS))
 
     @cached_property
     def games(self) -> DataFrame:
-        """Schedule rows with ``game_id`` and ``schedule_row``."""
-        return with_schedule_row(with_game_ids(self.schedule))
+        """Schedule rows with ``game_id`` and ``schedule_row`` (materialized)."""
+        return materialize(with_schedule_row(with_game_ids(self.schedule)))
 
     @cached_property
     def contracts(self) -> DataFrame:
-        return contract_ingest(self.market_pages, self.aliases)
+        """One contract per ticker (materialized)."""
+        return materialize(contract_ingest(self.market_pages, self.aliases))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -122,8 +124,8 @@ class Collection:
 
     @cached_property
     def links(self) -> DataFrame:
-        """One matched (game, contract) pair per ticker, quote columns not yet attached."""
-        return match_contracts(self.candidates)
+        """One matched (game, contract) pair per ticker, quote columns not yet attached (materialized)."""
+        return materialize(match_contracts(self.candidates))
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -131,10 +133,12 @@ class Collection:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        """Pregame quotes of the matched tickers (``QUOTE_COLUMNS``)."""
-        return pregame_quotes(
-            self.candles, self.targets, self.lead_minutes, self.lookback_hours, self.salt_buckets
-        ).select(*QUOTE_COLUMNS)
+        """Pregame quotes of the matched tickers (``QUOTE_COLUMNS``), materialized: one row per ticker."""
+        return materialize(
+            pregame_quotes(
+                self.candles, self.targets, self.lead_minutes, self.lookback_hours, self.salt_buckets
+            ).select(*QUOTE_COLUMNS)
+        )
 
     def matched_with(self, quotes: DataFrame) -> DataFrame:
         """Matched games joined to the given quotes, all columns kept."""
@@ -142,7 +146,7 @@ class Collection:
 
     @cached_property
     def matched_full(self) -> DataFrame:
-        return self.matched_with(self.quotes)
+        return materialize(self.matched_with(self.quotes))
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -171,3 +175,55 @@ def coverage_audit(collection: Collection, run_time) -> DataFrame:
             F.lit(run_time).cast("timestamp").alias("run_time"),
         )
     )
+
+
+# Jobs over a folder of stored extracts ------------------------------------------
+
+
+def pregame_quotes_job(spark: SparkSession, base: str) -> DataFrame:
+    """The last usable pregame quote of every matched home contract."""
+    return Collection(spark, base).quotes
+
+
+def quote_collection_resume_job(spark: SparkSession, base: str) -> DataFrame:
+    """Quotes of the matched tickers: logged ones as logged, the rest computed."""
+    job = Collection(spark, base)
+    logged = log_source.quote_log_scan(tables.quote_log(spark, base))
+    return resume_quotes(logged, job.candles, job.targets, job.lead_minutes, job.lookback_hours, job.salt_buckets)
+
+
+def matched_games_job(spark: SparkSession, base: str) -> DataFrame:
+    """Schedule games linked to their home contracts, with quote and settlement check."""
+    return Collection(spark, base).matched
+
+
+def coverage_audit_job(spark: SparkSession, base: str, run_time=None) -> DataFrame:
+    """Counts of one collection run; ``run_time`` defaults to the current time."""
+    stamp = run_time if run_time is not None else F.current_timestamp()
+    return coverage_audit(Collection(spark, base), stamp)
+
+
+def time_band_candidates_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every game and contract pair that could match."""
+    return Collection(spark, base).candidates.select("league", "game_id", "source_url", "ticker", "gap_seconds")
+
+
+def settlement_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each matched contract's rounded settlement against the final score."""
+    return Collection(spark, base).matched.select(
+        "ticker", "game_id", "settlement_value", "home_win", "market_home_win", "settlement_agrees"
+    )
+
+
+def unmatched_games_job(spark: SparkSession, base: str) -> DataFrame:
+    """Schedule games without a contract: no candidate at all, or lost their best one."""
+    job = Collection(spark, base)
+    key = ["league", "schedule_row"]
+    missing = job.games.join(job.links.select(*key), key, "left_anti")
+    had = job.candidates.select(*key).distinct().withColumn("__had", F.lit(True))
+    return missing.join(had, key, "left").select(
+        "league",
+        "game_id",
+        "source_url",
+        F.when(F.col("__had"), F.lit("lost_contract")).otherwise(F.lit("no_candidate")).alias("reason"),
+    )

@@ -18,6 +18,8 @@ _THEAD = r"(?is)<thead\b.*?</thead>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 _CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"
 
+_SEP = "\u0001"
+
 CELL_COLUMNS = ("date_text", "start_et", "visitor", "pts", "home", "pts_1")
 
 
@@ -34,7 +36,14 @@ def schedule_table_rows(pages: DataFrame) -> DataFrame:
     exploded = pages.select(
         "page_id", "source_url", F.posexplode(rows).alias("row_pos", "row_html"), *_extra(pages)
     )
-    cells = F.transform(F.regexp_extract_all(F.col("row_html"), F.lit(_CELL), 1), html_text)
+    raw_cells = F.regexp_extract_all(F.col("row_html"), F.lit(_CELL), 1)
+    # Clean all cells of a row in one scalar expression (code-generated), not
+    # one lambda call per cell: join them on a separator that never occurs in
+    # page text, clean, and split again.
+    cells = F.when(
+        raw_cells.isNotNull(),
+        F.split(html_text(F.array_join(raw_cells, _SEP)), _SEP, -1),
+    )
     out = exploded.select(
         "page_id",
         "source_url",
