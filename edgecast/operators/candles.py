@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgecast.sources.candle_feed import candle_fields
+from edgecast.sources.candle_feed import CANDLE_FIELDS_SQL, candle_fields
 
 CANDLE_COLUMNS = (
     "ticker",
@@ -132,3 +132,34 @@ def priced(candles: DataFrame) -> DataFrame:
         )
         .withColumn("bid_ask_spread", F.when(both, ask - bid))
     )
+
+
+# Reference SQL (DuckDB dialect) of candle_ingest over the raw table ``candle_feed``:
+# candle_fields, then the newest fetch (then highest seq) per contract minute.
+CANDLE_INGEST_SQL = f"""
+WITH fields AS ({CANDLE_FIELDS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY ticker, end_period_ts
+    ORDER BY fetched_at DESC, seq DESC, yes_bid DESC NULLS LAST, yes_ask DESC NULLS LAST,
+             last_trade DESC NULLS LAST, volume DESC
+  ) AS rn
+  FROM fields
+)
+SELECT ticker, end_period_ts, to_timestamp(end_period_ts) AS candle_ts, yes_bid, yes_ask, last_trade, volume,
+       fetched_at, seq
+FROM ranked WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB dialect) of priced_candles over the raw table ``candle_feed``.
+PRICED_CANDLES_SQL = f"""
+WITH c AS ({CANDLE_INGEST_SQL})
+SELECT ticker, end_period_ts,
+       (yes_bid IS NOT NULL AND yes_ask IS NOT NULL AND yes_bid >= 0 AND yes_bid <= yes_ask AND yes_ask <= 1)
+         OR last_trade IS NOT NULL AS usable,
+       CASE WHEN yes_bid IS NOT NULL AND yes_ask IS NOT NULL THEN (yes_bid + yes_ask) / 2 ELSE last_trade END AS market_prob,
+       CASE WHEN yes_bid IS NOT NULL AND yes_ask IS NOT NULL THEN 'bid_ask_midpoint'
+            WHEN last_trade IS NOT NULL THEN 'last_trade' END AS price_source,
+       CASE WHEN yes_bid IS NOT NULL AND yes_ask IS NOT NULL THEN yes_ask - yes_bid END AS bid_ask_spread
+FROM c
+"""

@@ -41,3 +41,22 @@ def candle_fields(feed: DataFrame) -> DataFrame:
         block_value(F.col("price")).alias("last_trade"),
         candle_volume(F.col("volume_fp"), F.col("volume")).alias("volume"),
     )
+
+
+# Reference SQL (DuckDB dialect) of candle_fields over the raw table ``candle_feed``.
+CANDLE_FIELDS_SQL = """
+WITH parsed AS (
+  SELECT ticker, end_period_ts, fetched_at, seq,
+         CASE WHEN map_contains(yes_bid, 'close_dollars') THEN yes_bid['close_dollars'] ELSE yes_bid['close'] END AS bid_text,
+         CASE WHEN map_contains(yes_ask, 'close_dollars') THEN yes_ask['close_dollars'] ELSE yes_ask['close'] END AS ask_text,
+         CASE WHEN map_contains(price, 'close_dollars') THEN price['close_dollars'] ELSE price['close'] END AS trade_text,
+         coalesce(volume_fp, volume) AS volume_text
+  FROM candle_feed
+)
+SELECT ticker, end_period_ts, fetched_at, seq,
+       CASE WHEN isfinite(try_cast(bid_text AS DOUBLE)) THEN try_cast(bid_text AS DOUBLE) END AS yes_bid,
+       CASE WHEN isfinite(try_cast(ask_text AS DOUBLE)) THEN try_cast(ask_text AS DOUBLE) END AS yes_ask,
+       CASE WHEN isfinite(try_cast(trade_text AS DOUBLE)) THEN try_cast(trade_text AS DOUBLE) END AS last_trade,
+       coalesce(CASE WHEN isfinite(try_cast(volume_text AS DOUBLE)) THEN try_cast(volume_text AS DOUBLE) END, 0.0) AS volume
+FROM parsed
+"""
