@@ -65,15 +65,33 @@ def pregame_quotes(
     lead_minutes: float = QUOTE_LEAD_MINUTES,
     lookback_hours: float = QUOTE_LOOKBACK_HOURS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    deduplicate: bool = False,
 ) -> DataFrame:
     """One quote per target ticker: ``available`` with price fields, or ``missing``.
 
-    ``candles`` are typed candles (``candle_ingest`` form, or any frame with
-    ``ticker, end_period_ts, candle_ts, yes_bid, yes_ask, last_trade, volume,
-    seq``); ``targets`` hold ``ticker`` and ``tipoff_time_utc``, one row per
-    ticker. Equal-time candles go to the highest ``seq``.
+    ``candles`` are typed candles (``ticker, end_period_ts, yes_bid, yes_ask,
+    last_trade, volume, seq``, plus ``fetched_at`` when ``deduplicate``);
+    ``targets`` hold ``ticker`` and ``tipoff_time_utc``, one row per ticker.
+    Equal-time candles go to the highest ``seq``.
+
+    With ``deduplicate=True`` the candles may repeat a contract minute (raw
+    feed rows); the newest fetch per minute is kept *after* the window
+    filter, which is equivalent because all fetches of a minute share its
+    time. The feed is then shuffled once, already cut to the windows, and
+    the per-minute survivor is found inside the (ticker, salt) partitions of
+    the join, with no further exchange.
     """
-    inside = priced(window_candles(candles, targets, lead_minutes, lookback_hours, salt_buckets))
+    if "candle_ts" not in candles.columns:
+        candles = candles.withColumn("candle_ts", F.timestamp_seconds(F.col("end_period_ts")))
+    inside = window_candles(candles, targets, lead_minutes, lookback_hours, salt_buckets)
+    if deduplicate:
+        values = ("yes_bid", "yes_ask", "last_trade", "volume")
+        newest = F.max(F.struct(*[F.col(c) for c in ("fetched_at", "seq", *values)])).alias("r")
+        inside = inside.groupBy("ticker", "__salt", "end_period_ts", "candle_ts", "__tipoff").agg(newest).select(
+            "ticker", "__salt", "end_period_ts", "candle_ts", "__tipoff",
+            *[F.col("r").getField(c).alias(c) for c in ("seq", *values)],
+        )
+    inside = priced(inside)
     order = F.when(F.col("usable"), F.struct("candle_ts", "seq"))
     best = F.struct(*[F.col(c) for c in _BEST])
     partial = inside.groupBy("ticker", "__salt").agg(
@@ -109,6 +127,7 @@ def resume_quotes(
     lead_minutes: float = QUOTE_LEAD_MINUTES,
     lookback_hours: float = QUOTE_LOOKBACK_HOURS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Quotes of all target tickers, reusing logged ones and computing only the rest.
 
@@ -122,7 +141,9 @@ def resume_quotes(
         "from_log", F.lit(True)
     )
     pending = targets.join(logged.select("ticker"), "ticker", "left_anti")
-    fresh = pregame_quotes(candles, pending, lead_minutes, lookback_hours, salt_buckets).select(*QUOTE_COLUMNS)
+    fresh = pregame_quotes(candles, pending, lead_minutes, lookback_hours, salt_buckets, deduplicate).select(
+        *QUOTE_COLUMNS
+    )
     return kept.unionByName(fresh.withColumn("from_log", F.lit(False)))
 
 

@@ -20,6 +20,7 @@ from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes, resume_quot
 from edgecast.operators.schedule import SCHEDULE_COLUMNS, schedule_ingest, with_game_ids, with_schedule_row
 from edgecast.sources import quote_log as log_source
 from edgecast.sources import tables
+from edgecast.sources.candle_feed import candle_fields as feed_fields
 
 MATCHED_COLUMNS = (
     "game_id",
@@ -115,8 +116,14 @@ class Collection:
 
     @cached_property
     def candles(self) -> DataFrame:
+        """Typed candles, newest fetch per contract minute (the whole feed)."""
         return candle_ingest(self.candle_feed)
 
+    @cached_property
+    def typed_feed(self) -> DataFrame:
+        """Typed feed rows, repeats kept; quotes deduplicate them inside their windows."""
+        return feed_fields(self.candle_feed)
+
     # Matching and quotes ------------------------------------------------------
     @cached_property
     def candidates(self) -> DataFrame:
@@ -136,7 +143,12 @@ class Collection:
         """Pregame quotes of the matched tickers (``QUOTE_COLUMNS``), materialized: one row per ticker."""
         return materialize(
             pregame_quotes(
-                self.candles, self.targets, self.lead_minutes, self.lookback_hours, self.salt_buckets
+                self.typed_feed,
+                self.targets,
+                self.lead_minutes,
+                self.lookback_hours,
+                self.salt_buckets,
+                deduplicate=True,
             ).select(*QUOTE_COLUMNS)
         )
 
@@ -189,7 +201,9 @@ def quote_collection_resume_job(spark: SparkSession, base: str) -> DataFrame:
     """Quotes of the matched tickers: logged ones as logged, the rest computed."""
     job = Collection(spark, base)
     logged = log_source.quote_log_scan(tables.quote_log(spark, base))
-    return resume_quotes(logged, job.candles, job.targets, job.lead_minutes, job.lookback_hours, job.salt_buckets)
+    return resume_quotes(
+        logged, job.typed_feed, job.targets, job.lead_minutes, job.lookback_hours, job.salt_buckets, deduplicate=True
+    )
 
 
 def matched_games_job(spark: SparkSession, base: str) -> DataFrame:

@@ -134,3 +134,18 @@ def test_quote_ignores_partitioning(spark):
     b = pregame_quotes(c.repartition(7), t, salt_buckets=16).first()
     assert a == b
     assert a["pregame_volume"] == float(sum(range(15, 300)))
+
+
+def test_quotes_from_raw_feed_equal_quotes_from_deduplicated_candles(spark, small_dir):
+    from edgecast.operators.candles import candle_ingest
+    from edgecast.sources import tables
+    from edgecast.sources.candle_feed import candle_fields
+
+    feed = tables.candle_feed(spark, small_dir)
+    tickers = candle_ingest(feed).groupBy("ticker").agg(F.max("candle_ts").alias("last"))
+    # Targets whose tipoff sits two hours after each ticker's last candle.
+    targets = tickers.select("ticker", (F.col("last") + F.expr("INTERVAL 2 HOURS")).alias("tipoff_time_utc"))
+    a = pregame_quotes(candle_ingest(feed), targets)
+    b = pregame_quotes(candle_fields(feed), targets, deduplicate=True)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.where(F.col("quote_status") == "available").count() > 0
