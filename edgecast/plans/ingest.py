@@ -16,6 +16,7 @@ from edgecast.config import TAKER_FEE_RATE
 from edgecast.functions.scoring import taker_fee
 from edgecast.functions.text import normalize_label
 from edgecast.operators import candles as candle_ops
+from edgecast.operators.candles import PRICED_CANDLES_SQL
 from edgecast.operators import contracts as contract_ops
 from edgecast.operators import schedule as schedule_ops
 from edgecast.operators.teams import ticker_code, with_canonical, with_market_team
@@ -172,3 +173,26 @@ __all__ = [
     "taker_fees",
     "tipoff_utc",
 ]
+
+
+# Reference SQL (DuckDB dialect) of page_quarantine over the raw tables ``market_pages`` and ``quote_log``.
+PAGE_QUARANTINE_SQL = """
+SELECT 'market_pages' AS source, CAST(page_id AS BIGINT) AS id,
+       CASE WHEN NOT json_valid(body) THEN 'invalid_json' ELSE 'missing_field' END AS reason
+FROM market_pages
+WHERE NOT json_valid(body) OR json_type(body, '$.markets') IS DISTINCT FROM 'ARRAY'
+UNION ALL
+SELECT 'quote_log', CAST(line_no AS BIGINT),
+       CASE WHEN NOT json_valid(line) THEN 'invalid_json' ELSE 'missing_field' END
+FROM quote_log
+WHERE trim(line) <> ''
+  AND (NOT json_valid(line) OR json_type(line) <> 'OBJECT' OR json_extract_string(line, '$.ticker') IS NULL)
+"""
+
+# Reference SQL (DuckDB dialect) of taker_fees over the raw table ``candle_feed``: one contract at rate 0.07.
+TAKER_FEES_SQL = f"""
+SELECT ticker, end_period_ts, market_prob AS price,
+       CAST(ceil(0.07::DOUBLE * 1.0::DOUBLE * market_prob * (1.0::DOUBLE - market_prob) * 100.0::DOUBLE
+                 - 1e-12::DOUBLE) AS DOUBLE) / 100.0::DOUBLE AS fee
+FROM ({PRICED_CANDLES_SQL})
+"""

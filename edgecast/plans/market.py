@@ -195,9 +195,7 @@ def classification_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 
 def elo_forecast_scores_job(spark: SparkSession, base: str) -> DataFrame:
     """The Elo expectation and the market as forecasts of the same eligible games."""
-    job = MarketAnalysis(spark, base)
-    elo = job.elo.select("league", "schedule_row", "home_elo", "away_elo")
-    rows = job.analysis_full.join(elo, ["league", "schedule_row"], "inner")
+    rows = MarketAnalysis(spark, base).analysis_full
     p_elo = elo_expectation(F.col("home_elo"), F.col("away_elo"), ELO_HOME_ADVANTAGE, ELO_SCALE)
     both = rows.select(
         F.explode(

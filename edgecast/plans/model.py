@@ -180,9 +180,9 @@ class ModelBacktest(MarketAnalysis):
             F.col("group").alias("model"), "n", *[F.col(c).alias(f"model_{c}") for c in ("accuracy", "brier", "log_loss")]
         )
         market = m.where(F.col("group") == "market").select(
-            *[F.col(c).alias(f"market_{c}") for c in ("accuracy", "brier", "log_loss")]
-        )
-        joined = model.crossJoin(market)
+            F.struct(*[F.col(c).alias(f"market_{c}") for c in ("accuracy", "brier", "log_loss")]).alias("m")
+        ).scalar()
+        joined = model.select("*", *[market.getField(f"market_{c}").alias(f"market_{c}") for c in ("accuracy", "brier", "log_loss")])
         return joined.select(
             "model",
             "n",
@@ -210,14 +210,13 @@ class ModelBacktest(MarketAnalysis):
     def trade_summary(self) -> DataFrame:
         return backtest_summary(self.spark, self.trades, self.thresholds)
 
-    def rows_with_elo(self, rows: DataFrame) -> DataFrame:
-        elo = self.elo.select("league", "schedule_row", "home_elo", "away_elo")
-        return rows.join(elo, ["league", "schedule_row"], "inner")
-
     @cached_property
     def elo_trades(self) -> DataFrame:
-        """Edge positions of the Elo expectation against test-period quotes."""
-        rows = self.rows_with_elo(self.period("test"))
+        """Edge positions of the Elo expectation against test-period quotes.
+
+        The clean rows carry the pregame ratings of both teams from the feature table.
+        """
+        rows = self.period("test")
         p = elo_expectation(F.col("home_elo"), F.col("away_elo"), ELO_HOME_ADVANTAGE, ELO_SCALE)
         return edge_positions(rows.withColumn("p", p), "p", self.thresholds, self.fee_rate)
 

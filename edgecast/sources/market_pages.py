@@ -60,3 +60,27 @@ def invalid_pages(pages: DataFrame) -> DataFrame:
         markets.isNull(), F.lit("missing_field")
     )
     return pages.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) of contract_pages_flatten over the raw table ``market_pages``.
+CONTRACT_PAGES_FLATTEN_SQL = """
+WITH valid AS (
+  SELECT page_id, api_source, body FROM market_pages
+  WHERE json_valid(body) AND json_type(body, '$.markets') = 'ARRAY'
+),
+elements AS (
+  SELECT page_id, api_source, pos, json_extract(body, '$.markets[' || pos || ']') AS m
+  FROM (SELECT page_id, api_source, body, unnest(range(CAST(json_array_length(body, '$.markets') AS BIGINT))) AS pos FROM valid)
+)
+SELECT page_id, CAST(pos AS INTEGER) AS pos, api_source,
+       json_extract_string(m, '$.ticker') AS ticker,
+       json_extract_string(m, '$.event_ticker') AS event_ticker,
+       json_extract_string(m, '$.yes_sub_title') AS yes_sub_title,
+       json_extract_string(m, '$.occurrence_datetime') AS occurrence_datetime,
+       json_extract_string(m, '$.expected_expiration_time') AS expected_expiration_time,
+       json_extract_string(m, '$.open_time') AS open_time,
+       json_extract_string(m, '$.result') AS result,
+       json_extract_string(m, '$.settlement_value_dollars') AS settlement_value_dollars,
+       json_extract_string(m, '$.volume_fp') AS volume_fp
+FROM elements
+"""
