@@ -38,6 +38,26 @@ QUOTE_COLUMNS = (
 _BEST = ("candle_ts", "seq", "market_prob", "yes_bid", "yes_ask", "last_trade", "bid_ask_spread", "price_source")
 
 
+def _within_all_windows(
+    candles: DataFrame, targets: DataFrame, lead_minutes: float, lookback_hours: float
+) -> DataFrame:
+    """Candles inside the span of all pregame windows, as a literal filter on ``end_period_ts``.
+
+    The two bounds are one small aggregate over the targets; as literals they
+    reach the Parquet scan, which skips row groups (and date partitions of a
+    stored candle table) outside every window.
+    """
+    bounds = targets.agg(
+        F.min(F.unix_seconds(F.col("tipoff_time_utc"))).alias("lo"),
+        F.max(F.unix_seconds(F.col("tipoff_time_utc"))).alias("hi"),
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return candles.where(F.lit(False))
+    lo = int(bounds["lo"] - lookback_hours * 3600) - 1
+    hi = int(bounds["hi"] - lead_minutes * 60) + 1
+    return candles.where(F.col("end_period_ts").between(lo, hi))
+
+
 def window_candles(
     candles: DataFrame,
     targets: DataFrame,
@@ -51,7 +71,9 @@ def window_candles(
         F.col("tipoff_time_utc").alias("__tipoff"),
         F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("__salt"),
     )
-    salted = candles.withColumn("__salt", F.pmod(F.floor(F.col("end_period_ts") / 60), F.lit(salt_buckets)).cast("int"))
+    salted = _within_all_windows(candles, targets, lead_minutes, lookback_hours).withColumn(
+        "__salt", F.pmod(F.floor(F.col("end_period_ts") / 60), F.lit(salt_buckets)).cast("int")
+    )
     ts_us = F.unix_micros(F.col("candle_ts"))
     tip_us = F.unix_micros(F.col("__tipoff"))
     lo = tip_us - F.lit(int(lookback_hours * 3600 * 1_000_000))

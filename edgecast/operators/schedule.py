@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edgecast.config import LOCAL_ZONE
 from edgecast.functions.scoring import to_double
+from edgecast.functions.text import strip_ws
 from edgecast.functions.times import local_wall_to_instant, parse_clock_time, parse_schedule_date
 from edgecast.operators.teams import with_canonical
 from edgecast.sources.schedule_pages import schedule_table_rows
@@ -57,6 +58,9 @@ def clean_schedule(rows: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE)
     keeps distinct whole rows, so one game on two pages stays twice.
     """
     body = rows.where(F.coalesce(F.col("date_text") != "Date", F.lit(True)))
+    # An empty team cell is a missing team, not a team named ''.
+    for cell in ("visitor", "home"):
+        body = body.withColumn(cell, F.when(strip_ws(F.col(cell)) != "", F.col(cell)))
     timed = tipoff_utc(body, zone)
     named = with_canonical(with_canonical(timed, "visitor", "away_team", aliases), "home", "home_team", aliases)
     scored = named.withColumn("away_score", to_double(F.col("pts"))).withColumn(
