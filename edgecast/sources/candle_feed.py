@@ -29,6 +29,41 @@ def candle_volume(volume_fp: Column, volume: Column) -> Column:
     return F.coalesce(to_double(F.coalesce(volume_fp, volume)), F.lit(0.0))
 
 
+_CANDLE_PAGE_SCHEMA = "candlesticks ARRAY<MAP<STRING,STRING>>"
+_BLOCK_SCHEMA = "MAP<STRING,STRING>"
+
+
+def candle_pages_flatten(responses: DataFrame) -> DataFrame:
+    """Stored candle responses (``ticker``, ``fetched_at``, ``body``) to raw feed rows.
+
+    ``body`` is JSON ``{"candlesticks": [...]}``; an absent or null list
+    means no candles. Each element becomes one row in the feed's form, with
+    its position in the response as ``seq``; price blocks stay string maps
+    so that key presence survives.
+    """
+    parsed = responses.select(
+        "ticker",
+        "fetched_at",
+        F.from_json(F.col("body"), _CANDLE_PAGE_SCHEMA).getField("candlesticks").alias("c"),
+    )
+    rows = parsed.select("ticker", "fetched_at", F.posexplode("c").alias("seq", "m"))
+
+    def block(name: str) -> Column:
+        return F.from_json(F.try_element_at(F.col("m"), F.lit(name)), _BLOCK_SCHEMA)
+
+    return rows.select(
+        "ticker",
+        F.try_element_at(F.col("m"), F.lit("end_period_ts")).try_cast("bigint").alias("end_period_ts"),
+        block("yes_bid").alias("yes_bid"),
+        block("yes_ask").alias("yes_ask"),
+        block("price").alias("price"),
+        F.try_element_at(F.col("m"), F.lit("volume_fp")).alias("volume_fp"),
+        F.try_element_at(F.col("m"), F.lit("volume")).alias("volume"),
+        "fetched_at",
+        F.col("seq").cast("int").alias("seq"),
+    )
+
+
 def candle_fields(feed: DataFrame) -> DataFrame:
     """One typed row per feed row (repeats kept): bid, ask, last trade and volume."""
     return feed.select(

@@ -115,3 +115,22 @@ def test_taker_fee_rejects_price_outside_unit_interval(spark):
     df = spark.createDataFrame([(1.2,)], "p double")
     with pytest.raises(Exception):
         df.select(taker_fee(F.col("p"))).collect()
+
+
+def test_candle_pages_flatten_keeps_key_presence(spark):
+    from edgecast.sources.candle_feed import candle_fields, candle_pages_flatten
+
+    body = (
+        '{"candlesticks": [{"end_period_ts": 1700000060, "yes_bid": {"close_dollars": null, "close": "0.45"},'
+        ' "yes_ask": {"close": "0.47"}, "price": {"close_dollars": "0.46"}, "volume_fp": "12.00"},'
+        ' {"end_period_ts": 1700000120, "yes_bid": null, "volume": "3"}]}'
+    )
+    responses = spark.createDataFrame(
+        [("K", None, body), ("EMPTY", None, '{"candlesticks": null}'), ("NONE", None, "{}")],
+        "ticker string, fetched_at timestamp, body string",
+    )
+    out = candle_fields(candle_pages_flatten(responses)).orderBy("end_period_ts").collect()
+    assert [(r["seq"], r["yes_bid"], r["yes_ask"], r["last_trade"], r["volume"]) for r in out] == [
+        (0, None, 0.47, 0.46, 12.0),
+        (1, None, None, None, 3.0),
+    ]
