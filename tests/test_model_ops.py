@@ -129,3 +129,40 @@ def test_edge_just_below_threshold_takes_no_position(spark):
     assert trades.count() == 0
     summary = backtest_summary(spark, trades, (0.10,)).first()
     assert summary["positions"] == 0 and summary["win_rate"] is None and summary["roi"] is None
+
+
+def newton_logistic(x, y, l2):
+    """Minimize the summed log loss plus (l2/2)|w|^2 (intercept unpenalized) by Newton steps."""
+    import numpy as np
+
+    xb = np.hstack([np.ones((len(x), 1)), x])
+    w = np.zeros(xb.shape[1])
+    penalty = np.eye(xb.shape[1]) * l2
+    penalty[0, 0] = 0.0
+    for _ in range(100):
+        p = 1.0 / (1.0 + np.exp(-xb @ w))
+        grad = xb.T @ (p - y) + penalty @ w
+        hess = xb.T @ (xb * (p * (1 - p))[:, None]) + penalty
+        step = np.linalg.solve(hess, grad)
+        w -= step
+        if np.abs(step).max() < 1e-12:
+            break
+    return w
+
+
+@pytest.mark.parametrize("l2", [0.1, 1.0, 10.0])
+def test_logistic_regression_matches_summed_objective(spark, l2):
+    import numpy as np
+
+    from edgecast.operators.models import assemble, fit_family
+
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(120, 3))
+    y = (x @ np.array([1.0, -0.5, 0.25]) + rng.normal(size=120) > 0).astype(float)
+    rows = spark.createDataFrame(
+        [(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(x, y)], "a double, b double, c double, home_win int"
+    )
+    model = fit_family("logistic_regression", assemble(rows, ("a", "b", "c")), {"l2_penalty": l2})
+    want = newton_logistic(x, y, l2)
+    assert model.intercept == pytest.approx(want[0], abs=1e-4)
+    assert list(model.coefficients.toArray()) == pytest.approx(list(want[1:]), abs=1e-4)
