@@ -69,8 +69,8 @@ def fit_family(family: str, train: DataFrame, params: dict, n_rows: int | None =
             elasticNetParam=0.0,
             standardization=False,
             fitIntercept=True,
-            maxIter=int(params.get("max_iter", 200)),
-            tol=1e-8,
+            maxIter=int(params.get("max_iter", 100)),
+            tol=1e-6,
         )
     elif family == "random_forest":
         est = RandomForestClassifier(

@@ -55,7 +55,8 @@ MODEL_ROW_COLUMNS = (
 
 # Candidate grids small enough for a routine run: every penalty of the
 # logistic family, and one shallow and one deeper candidate of each tree
-# family. The full grids of :func:`default_grids` stay available.
+# family (50-stage boosting). The full grids of :func:`default_grids` stay
+# available and are the class default.
 COMPACT_GRIDS = {
     "logistic_regression": tuple({"l2_penalty": v} for v in L2_PENALTIES),
     "random_forest": (
@@ -64,7 +65,7 @@ COMPACT_GRIDS = {
     ),
     "gradient_boosting": (
         {"n_estimators": 50, "max_depth": 1, "learning_rate": 0.05, "min_samples_leaf": 10},
-        {"n_estimators": 100, "max_depth": 2, "learning_rate": 0.10, "min_samples_leaf": 10},
+        {"n_estimators": 50, "max_depth": 2, "learning_rate": 0.10, "min_samples_leaf": 10},
     ),
 }
 
