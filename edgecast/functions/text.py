@@ -54,41 +54,37 @@ def _code_point_to_text(code_point: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
 
 
-def decode_numeric_entities(col: Column) -> Column:
-    """Decode decimal (&#233;) and hexadecimal (&#xE9;) character references."""
-    parts = F.split(col, "&#")
+_DECIMAL_REF = r"^#([0-9]{1,7});"
+_HEX_REF = r"^#[xX]([0-9a-fA-F]{1,6});"
+_NAMED_REF = r"^([A-Za-z][A-Za-z0-9]*);"
+
+
+def decode_entities(col: Column) -> Column:
+    """Decode HTML character references in one pass.
+
+    The text is split on ``&``; each piece that starts with a decimal
+    (``#233;``), hexadecimal (``#xE9;``) or known named (``amp;``)
+    reference has it replaced by its character, and any other piece keeps
+    its ``&``. Decoded text is never decoded again, so ``&amp;lt;`` gives
+    ``&lt;``. Text without ``&`` passes untouched.
+    """
+    names = F.create_map(*[F.lit(x) for name, char in NAMED_ENTITIES for x in (name[1:-1], char)])
+    parts = F.split(col, "&")
     rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
 
     def piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^([0-9]{1,7});", 1)
-        hexa = F.regexp_extract(p, r"^[xX]([0-9a-fA-F]{1,6});", 1)
-        dec_value = dec.try_cast("bigint")
-        hex_value = F.conv(hexa, 16, 10).try_cast("bigint")
+        dec = F.regexp_extract(p, _DECIMAL_REF, 1).try_cast("bigint")
+        hexa = F.conv(F.regexp_extract(p, _HEX_REF, 1), 16, 10).try_cast("bigint")
+        name = F.try_element_at(names, F.regexp_extract(p, _NAMED_REF, 1))
         return (
-            F.when(
-                (dec != "") & (dec_value <= 0x10FFFF),
-                F.concat(_code_point_to_text(dec_value), F.regexp_replace(p, r"^[0-9]{1,7};", "")),
-            )
-            .when(
-                (hexa != "") & (hex_value <= 0x10FFFF),
-                F.concat(
-                    _code_point_to_text(hex_value),
-                    F.regexp_replace(p, r"^[xX][0-9a-fA-F]{1,6};", ""),
-                ),
-            )
-            .otherwise(F.concat(F.lit("&#"), p))
+            F.when(dec <= 0x10FFFF, F.concat(_code_point_to_text(dec), F.regexp_replace(p, _DECIMAL_REF, "")))
+            .when(hexa <= 0x10FFFF, F.concat(_code_point_to_text(hexa), F.regexp_replace(p, _HEX_REF, "")))
+            .when(name.isNotNull(), F.concat(name, F.regexp_replace(p, _NAMED_REF, "")))
+            .otherwise(F.concat(F.lit("&"), p))
         )
 
     decoded = F.concat(F.element_at(parts, 1), F.array_join(F.transform(rest, piece), ""))
-    return F.when(F.instr(col, "&#") > 0, decoded).otherwise(col)
-
-
-def decode_entities(col: Column) -> Column:
-    """Decode numeric references first, then named ones, ``&amp;`` last (one pass semantics)."""
-    out = decode_numeric_entities(col)
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.when(F.instr(col, "&") > 0, out).otherwise(col)
+    return F.when(F.instr(col, "&") > 0, decoded).otherwise(col)
 
 
 def html_text(col: Column) -> Column:

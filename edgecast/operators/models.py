@@ -10,6 +10,7 @@ game informs a past choice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -31,6 +32,21 @@ from edgecast.operators.preprocess import fit_preprocessor, standardize_wide
 
 FAMILIES = ("logistic_regression", "random_forest", "gradient_boosting")
 
+# Candidates fitted at once from driver threads; each fit is itself a distributed job.
+DEFAULT_PARALLELISM = 4
+
+# Training rows per partition of the cached feature vectors. Iterative
+# solvers launch one job per iteration, so a few well-filled partitions
+# beat many nearly empty ones.
+ROWS_PER_PARTITION = 100_000
+
+
+def sized(vectors: DataFrame, n_rows: int) -> DataFrame:
+    """Repartition cached feature vectors to about ``ROWS_PER_PARTITION`` rows each."""
+    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism * 4, -(-n_rows // ROWS_PER_PARTITION)))
+    return vectors.repartition(parts)
+
 
 def assemble(df: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) -> DataFrame:
     """Add the ``features`` vector and a double ``label`` from ``home_win``."""
@@ -145,29 +161,44 @@ def select_model_families(
     grids: dict[str, tuple[dict, ...]] | None = None,
     features: tuple[str, ...] = MODEL_FEATURES,
     eps: float = MODEL_LOG_LOSS_EPS,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> Selection:
     """Fit every candidate on the training rows and score the validation rows.
 
     The best candidate per family, and then the best family, minimize
     (Brier score, log loss); the earlier candidate wins a tie. ``train`` and
     ``validation`` are raw model rows; the preprocessor is fitted on ``train``.
+    Up to ``parallelism`` candidates are fitted at once from driver threads,
+    as MLlib's own tuners do; the choice never depends on finishing order.
     """
     grids = grids or default_grids()
     stats = fit_preprocessor(train, features).persist()
-    tr = assemble(standardize_wide(train, stats, features), features).select("features", "label", "home_win").persist()
-    va = assemble(standardize_wide(validation, stats, features), features).select("features", "label", "home_win").persist()
-    n_train = tr.count()
+    n_train = train.count()
+    n_valid = validation.count()
+    tr = sized(assemble(standardize_wide(train, stats, features), features), n_train).select(
+        "features", "label", "home_win"
+    ).persist()
+    va = sized(assemble(standardize_wide(validation, stats, features), features), n_valid).select(
+        "features", "label", "home_win"
+    ).persist()
+    tr.count()
+    va.count()
     result = Selection()
+    candidates = [(family, index, params) for family in FAMILIES for index, params in enumerate(grids.get(family, ()))]
+
+    def evaluate(candidate):
+        family, index, params = candidate
+        model = fit_family(family, tr, params, n_train)
+        metrics = _metrics_row(predict(model, va), "probability_home", eps)
+        return {"family": family, "candidate": index, "parameters": dict(params), **metrics}
+
     try:
-        for family in FAMILIES:
-            for index, params in enumerate(grids.get(family, ())):
-                model = fit_family(family, tr, params, n_train)
-                metrics = _metrics_row(predict(model, va), "probability_home", eps)
-                row = {"family": family, "candidate": index, "parameters": dict(params), **metrics}
-                result.tuning.append(row)
-                best = result.best.get(family)
-                if best is None or (row["brier"], row["log_loss"]) < (best["brier"], best["log_loss"]):
-                    result.best[family] = row
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            result.tuning = list(pool.map(evaluate, candidates))
+        for row in result.tuning:
+            best = result.best.get(row["family"])
+            if best is None or (row["brier"], row["log_loss"]) < (best["brier"], best["log_loss"]):
+                result.best[row["family"]] = row
         ranked = sorted(
             (result.best[f] for f in FAMILIES if f in result.best),
             key=lambda r: (r["brier"], r["log_loss"], FAMILIES.index(r["family"])),
@@ -216,17 +247,22 @@ def holdout_scores(
     fit_rows = split_rows.where(F.col("split") != "test")
     test_rows = split_rows.where(F.col("split") == "test")
     stats = fit_preprocessor(fit_rows, features).persist()
-    fit_vec = assemble(standardize_wide(fit_rows, stats, features), features).persist()
+    n_fit = fit_rows.count()
+    fit_vec = sized(assemble(standardize_wide(fit_rows, stats, features), features), n_fit).persist()
     test_vec = assemble(standardize_wide(test_rows, stats, features), features).persist()
-    n_fit = fit_vec.count()
+    fit_vec.count()
+    families = [f for f in FAMILIES if selection.best.get(f) is not None]
+
+    def refit(family):
+        return fit_family(family, fit_vec, selection.best[family]["parameters"], n_fit)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(families))) as pool:
+        models = dict(zip(families, pool.map(refit, families)))
     scored = test_vec
     summaries = []
-    for family in FAMILIES:
-        best = selection.best.get(family)
-        if best is None:
-            continue
-        model = fit_family(family, fit_vec, best["parameters"], n_fit)
-        summaries.append(model_summary_row(family, model, best["parameters"], features, n_fit))
-        scored = predict(model, scored, f"{family}_probability")
+    for family in families:
+        params = selection.best[family]["parameters"]
+        summaries.append(model_summary_row(family, models[family], params, features, n_fit))
+        scored = predict(models[family], scored, f"{family}_probability")
     out = scored.drop("features", "label")
     return out, summaries

@@ -18,25 +18,27 @@ def fit_preprocessor(train: DataFrame, features: tuple[str, ...] = MODEL_FEATURE
     """One row per feature: ``median``, ``mean`` and ``scale`` (population std, 1 when 0).
 
     The mean and deviation are those of the values with nulls replaced by the
-    median. The job fails when a feature has no values.
+    median. The job fails when a feature has no values. Two aggregate passes
+    over the training rows; the medians (fitted parameters, one per feature)
+    come back to the driver between them.
     """
-    medians = train.agg(*[F.median(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)])
-    med_row = medians.select(F.struct(*[F.col(f"m{i}") for i in range(len(features))]).alias("s")).scalar()
+    spark = train.sparkSession
+    medians = train.agg(*[F.median(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)]).first()
+    missing = [f for i, f in enumerate(features) if medians[f"m{i}"] is None]
+    if missing:
+        raise ValueError(f"features have no training values: {', '.join(missing)}")
     imputed = train.select(
-        *[F.coalesce(F.col(f).cast("double"), med_row.getField(f"m{i}")).alias(f"x{i}") for i, f in enumerate(features)]
+        *[F.coalesce(F.col(f).cast("double"), F.lit(float(medians[f"m{i}"]))).alias(f"x{i}") for i, f in enumerate(features)]
     )
     moments = imputed.agg(
         *[F.avg(f"x{i}").alias(f"a{i}") for i in range(len(features))],
         *[F.stddev_pop(f"x{i}").alias(f"s{i}") for i in range(len(features))],
     )
-    stack = ", ".join(f"'{f}', m{i}, a{i}, s{i}" for i, f in enumerate(features))
-    wide = moments.select("*", *[med_row.getField(f"m{i}").alias(f"m{i}") for i in range(len(features))])
-    long = wide.selectExpr(f"stack({len(features)}, {stack}) as (feature, median, mean, sd)")
+    stack = ", ".join(f"'{f}', {float(medians[f'm{i}'])!r}D, a{i}, s{i}" for i, f in enumerate(features))
+    long = moments.selectExpr(f"stack({len(features)}, {stack}) as (feature, median, mean, sd)")
     return long.select(
         "feature",
-        F.when(F.col("median").isNull(), F.raise_error(F.concat(F.lit("feature has no values: "), F.col("feature"))))
-        .otherwise(F.col("median"))
-        .alias("median"),
+        F.col("median").cast("double").alias("median"),
         "mean",
         F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd")).alias("scale"),
     )
@@ -68,20 +70,25 @@ def standardize_wide(
 ) -> DataFrame:
     """Replace each feature column of ``rows`` by its standardized value.
 
-    The statistics (one small row per feature) are folded into one struct by
-    a scalar subquery, so the rows are never shuffled.
+    The statistics are a fitted model of one small row per feature; they are
+    read once and applied as literals, so the rows are never shuffled and the
+    plan holds no subquery. A non-finite result fails the job.
     """
-    packed = stats.agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("feature", F.struct("median", "mean", "scale")))
-        ).alias("m")
-    ).select("m").scalar()
-    out = rows
+    fitted = {r["feature"]: r for r in stats.collect()}
+    lacking = [f for f in features if f not in fitted]
+    if lacking:
+        raise ValueError(f"no fitted statistics for: {', '.join(lacking)}")
+    values = {}
     for f in features:
-        s = packed.getItem(f)
-        value = (F.coalesce(F.col(f).cast("double"), s.getField("median")) - s.getField("mean")) / s.getField("scale")
-        finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-        out = out.withColumn(
-            f, F.when(finite, value).otherwise(F.raise_error(F.lit(f"standardized {f} is not finite")))
+        st = fitted[f]
+        values[f] = (F.coalesce(F.col(f).cast("double"), F.lit(float(st["median"]))) - F.lit(float(st["mean"]))) / F.lit(
+            float(st["scale"])
         )
-    return out
+    out = rows.withColumns(values)
+    checks = {
+        f: F.when(
+            F.col(f).isNotNull() & ~F.isnan(F.col(f)) & (F.abs(F.col(f)) != F.lit(float("inf"))), F.col(f)
+        ).otherwise(F.raise_error(F.lit(f"standardized {f} is not finite")))
+        for f in features
+    }
+    return out.withColumns(checks)

@@ -134,3 +134,20 @@ def test_candle_pages_flatten_keeps_key_presence(spark):
         (0, None, 0.47, 0.46, 12.0),
         (1, None, None, None, 3.0),
     ]
+
+
+def test_html_text_decodes_references_once(spark):
+    from edgecast.functions.text import html_text
+
+    cases = [
+        ("<a href='/t/X'>Zennor&nbsp;Pumas</a>", "Zennor\u00a0Pumas"),
+        ("Caf&#233; &#xE9;t&eacute;", "Café été"),
+        ("A &amp; B", "A & B"),
+        ("&amp;lt;", "&lt;"),
+        ("&#38;lt;", "&lt;"),
+        ("x &unknown; y & z", "x &unknown; y & z"),
+        ("", ""),
+    ]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
+    got = [r["t"] for r in df.select(html_text(F.col("s")).alias("t")).collect()]
+    assert got == [want for _, want in cases]

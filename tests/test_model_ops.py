@@ -166,3 +166,31 @@ def test_logistic_regression_matches_summed_objective(spark, l2):
     want = newton_logistic(x, y, l2)
     assert model.intercept == pytest.approx(want[0], abs=1e-4)
     assert list(model.coefficients.toArray()) == pytest.approx(list(want[1:]), abs=1e-4)
+
+
+def test_selection_and_holdout_score_test_rows_only(spark):
+    from edgecast.operators.models import holdout_scores, select_model_families
+
+    df = spark.createDataFrame(synthetic_games(40), MODEL_SCHEMA).withColumn(
+        "back_to_back_diff", (F.col("home_back_to_back") - F.col("away_back_to_back")).cast("double")
+    )
+    rows = chronological_split(df)
+    grids = {
+        "logistic_regression": ({"l2_penalty": 0.0}, {"l2_penalty": 1.0}),
+        "random_forest": ({"n_estimators": 5, "max_depth": 2, "min_samples_leaf": 2},),
+        "gradient_boosting": ({"n_estimators": 5, "max_depth": 1, "learning_rate": 0.1, "min_samples_leaf": 2},),
+    }
+    selection = select_model_families(rows.where("split = 'train'"), rows.where("split = 'validation'"), grids)
+    assert [(r["family"], r["candidate"]) for r in selection.tuning] == [
+        ("logistic_regression", 0), ("logistic_regression", 1), ("random_forest", 0), ("gradient_boosting", 0)
+    ]
+    assert selection.selected_family in ("logistic_regression", "random_forest", "gradient_boosting")
+    again = select_model_families(rows.where("split = 'train'"), rows.where("split = 'validation'"), grids)
+    assert [r["brier"] for r in again.tuning] == pytest.approx([r["brier"] for r in selection.tuning])
+    scored, summaries = holdout_scores(rows, selection)
+    assert scored.count() == 8
+    assert {s["family"] for s in summaries} == {"logistic_regression", "random_forest", "gradient_boosting"}
+    for family in ("logistic_regression", "random_forest", "gradient_boosting"):
+        probs = [r[0] for r in scored.select(f"{family}_probability").collect()]
+        assert all(0.0 <= p <= 1.0 for p in probs)
+    assert [s["n_trees"] for s in summaries if s["family"] == "random_forest"] == [5]
