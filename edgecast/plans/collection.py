@@ -102,8 +102,8 @@ class Collection:
 
     @cached_property
     def games(self) -> DataFrame:
-        """Schedule rows with ``game_id`` and ``schedule_row`` (materialized)."""
-        return materialize(with_schedule_row(with_game_ids(self.schedule)))
+        """Schedule rows with ``game_id`` and ``schedule_row`` (cheap to derive from the stored schedule)."""
+        return with_schedule_row(with_game_ids(self.schedule))
 
     @cached_property
     def contracts(self) -> DataFrame:
@@ -140,17 +140,15 @@ class Collection:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        """Pregame quotes of the matched tickers (``QUOTE_COLUMNS``), materialized: one row per ticker."""
-        return materialize(
-            pregame_quotes(
-                self.typed_feed,
-                self.targets,
-                self.lead_minutes,
-                self.lookback_hours,
-                self.salt_buckets,
-                deduplicate=True,
-            ).select(*QUOTE_COLUMNS)
-        )
+        """Pregame quotes of the matched tickers (``QUOTE_COLUMNS``), one row per ticker."""
+        return pregame_quotes(
+            self.typed_feed,
+            self.targets,
+            self.lead_minutes,
+            self.lookback_hours,
+            self.salt_buckets,
+            deduplicate=True,
+        ).select(*QUOTE_COLUMNS)
 
     def matched_with(self, quotes: DataFrame) -> DataFrame:
         """Matched games joined to the given quotes, all columns kept."""

@@ -29,11 +29,12 @@ class MarketAnalysis(Collection):
     @cached_property
     def elo(self) -> DataFrame:
         """Pregame Elo ratings of every schedule row, keyed by (league, schedule_row)."""
-        return materialize(elo_ratings(self.games))
+        return elo_ratings(self.games)
 
     @cached_property
     def features(self) -> DataFrame:
-        """Features of every schedule row (quoted or not), keyed by schedule row."""
+        """Features of every schedule row (quoted or not), keyed by schedule row (materialized,
+        so the Elo fold runs once however often the analysis reads the features)."""
         return materialize(feature_table(self.games, elo=self.elo))
 
     @cached_property

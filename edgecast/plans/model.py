@@ -302,7 +302,8 @@ def _scored_rows(job: ModelBacktest, family: str, params: dict) -> DataFrame:
     stats = job.preprocessor
     model = fit_family(family, _train_vectors(job), params)
     rows = assemble(standardize_wide(job.split_rows, stats, job.model_features), job.model_features)
-    return predict(model, rows, "probability").select("game_id", "split", "home_win", "probability")
+    scored = predict(model, rows, "probability_home")
+    return scored.select("game_id", "split", "home_win", F.col("probability_home").alias("probability"))
 
 
 def random_forest_fit(spark: SparkSession, base: str) -> DataFrame:
