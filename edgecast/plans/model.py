@@ -231,7 +231,12 @@ class ModelBacktest(MarketAnalysis):
         """One nested row: audit, splits, tuning, test metrics, summaries and backtest."""
 
         def packed(df: DataFrame, order: list[str]):
-            cols = [*order, *[c for c in df.columns if c not in order]]
+            # Maps are not orderable, so they travel as JSON text inside the sorted sections.
+            kinds = dict(df.dtypes)
+            cols = [
+                F.to_json(F.col(c)).alias(c) if kinds[c].startswith("map") else F.col(c)
+                for c in [*order, *[c for c in df.columns if c not in order]]
+            ]
             return df.agg(F.array_sort(F.collect_list(F.struct(*cols))).alias("x")).select("x").scalar()
 
         return self.spark.range(1).select(
