@@ -143,3 +143,84 @@ def upsert_contracts(spark, store_path: str, new_pages: DataFrame, aliases: Data
     latest_per_ticker(rows, keep_provenance=True).write.mode("overwrite").parquet(staging_path)
     spark.read.parquet(staging_path).write.mode("overwrite").parquet(store_path)
     return spark.read.parquet(store_path).select(*CONTRACT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) of contract_ingest over the raw tables ``market_pages`` and ``team_aliases``.
+CONTRACT_INGEST_SQL = """
+WITH valid AS (
+  SELECT page_id, api_source, fetched_at, body FROM market_pages
+  WHERE json_valid(body) AND json_type(body, '$.markets') = 'ARRAY'
+),
+raw AS (
+  SELECT page_id, api_source, fetched_at, pos, json_extract(body, '$.markets[' || pos || ']') AS m
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.markets') AS BIGINT))) AS pos FROM valid)
+),
+rows AS (
+  SELECT page_id, api_source, fetched_at, pos,
+         json_extract_string(m, '$.ticker') AS ticker,
+         json_extract_string(m, '$.event_ticker') AS event_ticker,
+         json_extract_string(m, '$.yes_sub_title') AS label,
+         coalesce(nullif(json_extract_string(m, '$.occurrence_datetime'), ''),
+                  nullif(json_extract_string(m, '$.expected_expiration_time'), '')) AS raw_time,
+         json_extract_string(m, '$.open_time') AS open_text,
+         json_extract_string(m, '$.result') AS result,
+         json_extract_string(m, '$.settlement_value_dollars') AS settlement_text,
+         json_extract_string(m, '$.volume_fp') AS volume_text
+  FROM raw
+),
+timed AS (
+  SELECT *, TRY_CAST(trim(raw_time) AS TIMESTAMPTZ) AS game_time_utc FROM rows
+),
+kept AS (
+  SELECT * FROM timed
+  WHERE game_time_utc >= TIMESTAMPTZ '2025-10-01 00:00:00+00' AND game_time_utc < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+    AND result IN ('yes', 'no')
+),
+general AS (
+  SELECT lower(regexp_replace(regexp_replace(alias, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '[\\s\\p{Z}]+', ' ', 'g')) AS norm,
+         min(team_name) AS team_name
+  FROM team_aliases WHERE ticker_code IS NULL GROUP BY 1
+),
+coded AS (
+  SELECT lower(regexp_replace(regexp_replace(alias, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '[\\s\\p{Z}]+', ' ', 'g')) AS norm,
+         upper(trim(ticker_code)) AS code, min(team_name) AS team_name
+  FROM team_aliases WHERE ticker_code IS NOT NULL GROUP BY 1, 2
+),
+named AS (
+  SELECT k.*,
+         coalesce(c.team_name, g.team_name, regexp_replace(k.label, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS yes_team
+  FROM kept k
+  LEFT JOIN coded c
+    ON c.norm = lower(regexp_replace(regexp_replace(k.label, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '[\\s\\p{Z}]+', ' ', 'g'))
+   AND c.code = upper(regexp_extract(k.ticker, '([^-]*)$', 1))
+  LEFT JOIN general g
+    ON g.norm = lower(regexp_replace(regexp_replace(k.label, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '[\\s\\p{Z}]+', ' ', 'g'))
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY ticker
+    ORDER BY game_time_utc DESC,
+             CASE api_source WHEN 'live' THEN 1 WHEN 'historical' THEN 0 ELSE -1 END DESC,
+             fetched_at DESC, page_id DESC, pos DESC
+  ) AS rn
+  FROM named
+)
+SELECT ticker, event_ticker, yes_team, game_time_utc,
+       CAST(timezone('America/New_York', game_time_utc) AS DATE) AS game_date,
+       TRY_CAST(trim(open_text) AS TIMESTAMPTZ) AS open_time,
+       result,
+       coalesce(CASE WHEN isfinite(TRY_CAST(nullif(settlement_text, '') AS DOUBLE)) THEN TRY_CAST(nullif(settlement_text, '') AS DOUBLE) END,
+                CASE WHEN result = 'yes' THEN 1.0 ELSE 0.0 END) AS settlement_value,
+       coalesce(CASE WHEN isfinite(TRY_CAST(volume_text AS DOUBLE)) THEN TRY_CAST(volume_text AS DOUBLE) END, 0.0) AS total_volume,
+       api_source
+FROM ranked WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB dialect) of event_participants over the same raw tables.
+EVENT_PARTICIPANTS_SQL = f"""
+SELECT event_ticker,
+       coalesce(list_sort(list_distinct(list(yes_team) FILTER (WHERE yes_team IS NOT NULL))), []::VARCHAR[]) AS teams,
+       CAST(len(coalesce(list_distinct(list(yes_team) FILTER (WHERE yes_team IS NOT NULL)), []::VARCHAR[])) AS INTEGER) AS n_teams
+FROM ({CONTRACT_INGEST_SQL})
+GROUP BY event_ticker
+"""
