@@ -31,14 +31,18 @@ def time_band_candidates(
     ``yes_team = home_team``, ``|game_time_utc - tipoff_time_utc| <= tolerance``
     (inclusive), and the contract's event also lists ``away_team``. Adds
     ``gap_micros`` and ``gap_seconds``; keeps every game column and the
-    contract columns prefixed as needed by :func:`match_contracts`.
+    contract columns prefixed as needed by :func:`match_contracts`. When the
+    contracts carry a ``league`` column, it is part of the join key, since
+    team names recur across leagues.
     """
     width = tolerance_seconds * 1_000_000
     game_us = F.unix_micros(F.col("tipoff_time_utc"))
     banded_games = games.withColumn(
         "__band", F.explode(F.array(*[F.floor(game_us / width) + d for d in (-1, 0, 1)]))
     )
+    by_league = ["league"] if "league" in contracts.columns else []
     c = contracts.select(
+        *by_league,
         "ticker",
         "event_ticker",
         F.col("yes_team").alias("home_team"),
@@ -47,13 +51,13 @@ def time_band_candidates(
         "settlement_value",
         F.floor(F.unix_micros(F.col("game_time_utc")) / width).alias("__band"),
     ).where(F.col("game_time_utc").isNotNull())
-    pairs = banded_games.join(c, ["home_team", "__band"], "inner").drop("__band")
+    pairs = banded_games.join(c, [*by_league, "home_team", "__band"], "inner").drop("__band")
     gap = F.abs(F.unix_micros(F.col("game_time_utc")) - F.unix_micros(F.col("tipoff_time_utc")))
     pairs = pairs.withColumn("gap_micros", gap).where(F.col("gap_micros") <= width)
     listed = contracts.select(
-        F.col("event_ticker"), F.col("yes_team").alias("away_team")
+        *by_league, F.col("event_ticker"), F.col("yes_team").alias("away_team")
     ).where(F.col("yes_team").isNotNull())
-    pairs = pairs.join(listed.distinct(), ["event_ticker", "away_team"], "left_semi")
+    pairs = pairs.join(listed.distinct(), [*by_league, "event_ticker", "away_team"], "left_semi")
     return pairs.withColumn("gap_seconds", F.floor(F.col("gap_micros") / 1_000_000).cast("bigint"))
 
 

@@ -149,3 +149,19 @@ def test_quotes_from_raw_feed_equal_quotes_from_deduplicated_candles(spark, smal
     b = pregame_quotes(candle_fields(feed), targets, deduplicate=True)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where(F.col("quote_status") == "available").count() > 0
+
+
+def test_league_column_on_contracts_keeps_matches_inside_a_league(spark):
+    g = games(
+        spark,
+        [("L1", 0, "g0", T0.date(), T0, "A", "B", "u"), ("L2", 0, "h0", T0.date(), T0, "A", "B", "u")],
+    )
+    c = spark.createDataFrame(
+        [
+            ("L1", "E0-A", "E0", "A", T0, T0.date(), 1.0),
+            ("L1", "E0-B", "E0", "B", T0, T0.date(), 0.0),
+        ],
+        "league string, " + CONTRACT_SCHEMA,
+    )
+    pairs = time_band_candidates(g, c).select("league", "game_id", "ticker").collect()
+    assert [(r["league"], r["game_id"], r["ticker"]) for r in pairs] == [("L1", "g0", "E0-A")]
