@@ -112,3 +112,11 @@ def materialize(df):
         cached.unpersist()
         return out
     return cached
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table exists at ``path`` on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgecast.config import path_exists
 from edgecast.sources.candle_feed import CANDLE_FIELDS_SQL, candle_fields
 
 CANDLE_COLUMNS = (
@@ -90,11 +91,10 @@ def upsert_candles(spark, store_path: str, batch_feed: DataFrame, staging_path:
     """
     incoming = candle_fields(batch_feed).withColumn("candle_date", candle_date(F.col("end_period_ts")))
     dates = incoming.select("candle_date").distinct()
-    try:
+    affected = None
+    if path_exists(spark, store_path):
         store = spark.read.parquet(store_path)
         affected = store.join(dates, "candle_date", "left_semi").drop("candle_date")
-    except Exception:  # first batch: no store yet
-        affected = None
     stored_rows = (
         affected.select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES)
         if affected is not None

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgecast.config import LOCAL_ZONE, SEASON_END, SEASON_START
+from edgecast.config import LOCAL_ZONE, SEASON_END, SEASON_START, path_exists
 from edgecast.functions.scoring import to_double
 from edgecast.functions.times import local_date, parse_iso_instant
 from edgecast.operators.teams import with_market_team
@@ -135,10 +135,10 @@ def upsert_contracts(spark, store_path: str, new_pages: DataFrame, aliases: Data
     lineage to the old store.
     """
     incoming = prepare_contracts(contract_pages_flatten(new_pages), aliases)
-    try:
+    if path_exists(spark, store_path):
         stored = spark.read.parquet(store_path)
         rows = stored.unionByName(incoming.select(*stored.columns))
-    except Exception:  # first merge: no store yet
+    else:
         rows = incoming
     latest_per_ticker(rows, keep_provenance=True).write.mode("overwrite").parquet(staging_path)
     spark.read.parquet(staging_path).write.mode("overwrite").parquet(store_path)

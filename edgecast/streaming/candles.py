@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS
+from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS, path_exists
 from edgecast.operators.candles import CANDLE_COLUMNS, upsert_candles
 from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes
 
@@ -94,10 +94,10 @@ def start_pregame_quotes(
         stored = read_candle_store(spark, store_path).join(affected.select("ticker"), "ticker", "left_semi")
         fresh = pregame_quotes(stored, affected, lead_minutes, lookback_hours, salt_buckets).select(*QUOTE_COLUMNS)
         buckets = affected.select(_quote_bucket(F.col("ticker")).alias("quote_bucket")).distinct()
-        try:
+        if path_exists(spark, quote_path):
             previous = spark.read.parquet(quote_path).join(buckets, "quote_bucket", "left_semi")
             kept = previous.join(affected.select("ticker"), "ticker", "left_anti").select(*QUOTE_COLUMNS)
-        except Exception:  # first batch: no quote store yet
+        else:
             kept = fresh.limit(0)
         merged = kept.unionByName(fresh).withColumn("quote_bucket", _quote_bucket(F.col("ticker")))
         staging = _staging(quote_path, batch_id)
@@ -117,10 +117,7 @@ def start_pregame_quotes(
 
 def read_quotes(spark: SparkSession, targets: DataFrame, quote_path: str) -> DataFrame:
     """Current quotes of every target: stored ones, and ``missing`` for tickers never quoted."""
-    try:
-        stored = spark.read.parquet(quote_path).select(*QUOTE_COLUMNS)
-    except Exception:  # no batch has arrived yet
-        stored = None
+    stored = spark.read.parquet(quote_path).select(*QUOTE_COLUMNS) if path_exists(spark, quote_path) else None
     keys = targets.select("ticker")
     missing_cols = [F.lit(None).cast(t).alias(c) for c, t in _QUOTE_TYPES if c not in ("ticker", "quote_status")]
     if stored is None:
