@@ -51,22 +51,39 @@ def candle_ingest(feed: DataFrame) -> DataFrame:
     return newest_fetch(candle_fields(feed))
 
 
+# Ticker hash buckets inside each date partition of the stored table, so a
+# late batch rewrites only the (date, bucket) pairs it touches.
+STORE_BUCKETS = 16
+PARTITION_COLUMNS = ("candle_date", "candle_bucket")
+
+
 def candle_date(end_period_ts: Column) -> Column:
-    """UTC calendar date of a candle, the partition column of the stored table."""
+    """UTC calendar date of a candle, the first partition column of the stored table."""
     return F.date_from_unix_date(F.floor(end_period_ts / 86400).cast("int"))
 
 
+def candle_bucket(ticker: Column) -> Column:
+    """Ticker hash bucket, the second partition column of the stored table."""
+    return F.pmod(F.xxhash64(ticker), F.lit(STORE_BUCKETS)).cast("int")
+
+
+def with_partition_columns(candles: DataFrame) -> DataFrame:
+    return candles.withColumn("candle_date", candle_date(F.col("end_period_ts"))).withColumn(
+        "candle_bucket", candle_bucket(F.col("ticker"))
+    )
+
+
 def write_candles(candles: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write typed candles partitioned by UTC candle date.
+    """Write typed candles partitioned by UTC candle date and ticker bucket.
 
     With ``mode='overwrite'`` only the partitions present in ``candles`` are
     replaced (dynamic partition overwrite), which is what a merge needs.
     """
     (
-        candles.withColumn("candle_date", candle_date(F.col("end_period_ts")))
+        with_partition_columns(candles)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("candle_date")
+        .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
 
@@ -83,30 +100,27 @@ def merge_candles(store: DataFrame, batch_feed: DataFrame) -> DataFrame:
 
 
 def upsert_candles(spark, store_path: str, batch_feed: DataFrame, staging_path: str) -> DataFrame:
-    """Merge a feed batch into a stored candle table, rewriting only affected date partitions.
+    """Merge a feed batch into a stored candle table, rewriting only affected partitions.
 
-    The merged partitions are first written to ``staging_path`` (a fresh folder
-    the caller owns), which cuts the lineage to the store before it is
-    overwritten; then only those dates are replaced in the store.
+    Only the (date, ticker bucket) partitions the batch touches are read
+    (partition pruning through a semi join with the batch's small key list)
+    and rewritten. The merged partitions are first written to
+    ``staging_path`` (a fresh folder the caller owns), which cuts the lineage
+    to the store before it is overwritten.
     """
-    incoming = candle_fields(batch_feed).withColumn("candle_date", candle_date(F.col("end_period_ts")))
-    dates = incoming.select("candle_date").distinct()
-    affected = None
+    incoming = with_partition_columns(candle_fields(batch_feed))
+    touched = incoming.select(*PARTITION_COLUMNS).distinct()
+    rows = incoming.select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES)
     if path_exists(spark, store_path):
         store = spark.read.parquet(store_path)
-        affected = store.join(dates, "candle_date", "left_semi").drop("candle_date")
-    stored_rows = (
-        affected.select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES)
-        if affected is not None
-        else incoming.limit(0).select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES)
-    )
-    merged = newest_fetch(stored_rows.unionByName(incoming.drop("candle_date")))
-    write_candles(merged, staging_path)
+        affected = store.join(touched, list(PARTITION_COLUMNS), "left_semi")
+        rows = affected.select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES).unionByName(rows)
+    write_candles(newest_fetch(rows), staging_path)
     staged = spark.read.parquet(staging_path)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("candle_date").parquet(
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(
         store_path
     )
-    return spark.read.parquet(store_path).drop("candle_date")
+    return spark.read.parquet(store_path).select(*CANDLE_COLUMNS)
 
 
 def usable(bid: Column, ask: Column, trade: Column) -> Column:
