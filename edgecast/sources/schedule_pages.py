@@ -63,3 +63,34 @@ def schedule_table_rows(pages: DataFrame) -> DataFrame:
 def _extra(pages: DataFrame) -> list[str]:
     """Page columns carried beside the cells when present (league and fetch time)."""
     return [c for c in ("league", "fetched_at") if c in pages.columns]
+
+
+# Reference SQL (DuckDB dialect) of schedule_table_rows over the raw table ``schedule_html``.
+SCHEDULE_TABLE_ROWS_SQL = r"""
+WITH tables AS (
+  SELECT page_id, source_url,
+         regexp_replace(
+           regexp_extract(html, '(?is)<table\b[^>]*?\bid\s*=\s*["'']?schedule["'']?(?:[\s/][^>]*)?>(.*?)</table>', 1),
+           '(?is)<thead\b.*?</thead>', '', 'g') AS body
+  FROM schedule_html
+),
+rows AS (
+  SELECT page_id, source_url, regexp_extract_all(body, '(?is)<tr\b[^>]*>(.*?)</tr>', 1) AS trs FROM tables
+),
+numbered AS (
+  SELECT page_id, source_url, pos, trs[pos + 1] AS tr
+  FROM (SELECT *, unnest(range(CAST(len(trs) AS BIGINT))) AS pos FROM rows)
+),
+cells AS (
+  SELECT page_id, source_url, pos,
+         list_transform(
+           regexp_extract_all(tr, '(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>', 1),
+           lambda c: replace(replace(replace(replace(replace(regexp_replace(c, '(?s)<[^>]*>', '', 'g'),
+                 '&nbsp;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&')
+         ) AS c
+  FROM numbered
+)
+SELECT page_id, source_url, CAST(pos AS INTEGER) AS row_pos,
+       c[1] AS date_text, c[2] AS start_et, c[3] AS visitor, c[4] AS pts, c[5] AS home, c[6] AS pts_1
+FROM cells
+"""
