@@ -10,7 +10,7 @@ from edgecast.functions.scoring import to_double
 from edgecast.functions.text import strip_ws
 from edgecast.functions.times import local_wall_to_instant, parse_clock_time, parse_schedule_date
 from edgecast.operators.teams import with_canonical
-from edgecast.sources.schedule_pages import schedule_table_rows
+from edgecast.sources.schedule_pages import SCHEDULE_TABLE_ROWS_SQL, schedule_table_rows
 
 SCHEDULE_COLUMNS = (
     "league",
@@ -137,3 +137,37 @@ def with_schedule_row(games: DataFrame, partition: str = "league") -> DataFrame:
         .withColumn("schedule_row", (F.col("__before") + F.col("__rank") - 1).cast("bigint"))
         .drop("__before", "__rank")
     )
+
+
+# Reference SQL (DuckDB dialect) of tipoff_utc over the raw table ``schedule_html``. A wall time whose
+# neighbouring hours map back onto it is ambiguous (null); one that does not survive the round trip lies in
+# the spring gap and moves to the end of it.
+TIPOFF_UTC_SQL = rf"""
+WITH rows AS ({SCHEDULE_TABLE_ROWS_SQL}),
+d AS (
+  SELECT page_id, row_pos, start_et,
+         TRY_CAST(try_strptime(regexp_replace(regexp_replace(date_text, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'),
+                                              '^[A-Za-z]+,\s*', ''), '%b %-d, %Y') AS DATE) AS game_date,
+         lower(regexp_replace(start_et, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')) AS s
+  FROM rows
+),
+w AS (
+  SELECT *,
+         CASE WHEN regexp_matches(s, '^[0-9]{{1,2}}:[0-9]{{2}}[ap]m?$')
+               AND CAST(regexp_extract(s, '^([0-9]{{1,2}})', 1) AS INT) BETWEEN 1 AND 12
+               AND CAST(regexp_extract(s, ':([0-9]{{2}})', 1) AS INT) BETWEEN 0 AND 59
+              THEN CAST(game_date AS TIMESTAMP)
+                   + to_hours(CAST(CAST(regexp_extract(s, '^([0-9]{{1,2}})', 1) AS INT) % 12
+                                   + CASE WHEN regexp_extract(s, '([ap])', 1) = 'p' THEN 12 ELSE 0 END AS BIGINT))
+                   + to_minutes(CAST(regexp_extract(s, ':([0-9]{{2}})', 1) AS BIGINT)) END AS wall
+  FROM d WHERE game_date IS NOT NULL
+),
+u AS (SELECT *, timezone('America/New_York', wall) AS utc FROM w)
+SELECT page_id, row_pos, game_date, start_et,
+       CASE WHEN wall IS NULL THEN NULL
+            WHEN timezone('America/New_York', utc + INTERVAL 1 HOUR) = wall
+              OR timezone('America/New_York', utc - INTERVAL 1 HOUR) = wall THEN NULL
+            WHEN timezone('America/New_York', utc) <> wall THEN timezone('America/New_York', date_trunc('hour', wall))
+            ELSE utc END AS tipoff_time_utc
+FROM u
+"""
