@@ -171,3 +171,36 @@ SELECT page_id, row_pos, game_date, start_et,
             ELSE utc END AS tipoff_time_utc
 FROM u
 """
+
+
+# Reference SQL (DuckDB dialect) of schedule_ingest over the raw tables ``schedule_html`` and ``team_aliases``.
+SCHEDULE_INGEST_SQL = rf"""
+WITH rows AS ({SCHEDULE_TABLE_ROWS_SQL}),
+times AS ({TIPOFF_UTC_SQL}),
+pages AS (SELECT page_id, league FROM schedule_html),
+general AS (
+  SELECT lower(regexp_replace(regexp_replace(alias, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS norm,
+         min(team_name) AS team_name
+  FROM team_aliases WHERE ticker_code IS NULL GROUP BY 1
+),
+body AS (
+  SELECT r.source_url, p.league, t.game_date, t.tipoff_time_utc, r.pts, r.pts_1,
+         nullif(regexp_replace(r.visitor, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '') AS v,
+         nullif(regexp_replace(r.home, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '') AS h
+  FROM rows r JOIN pages p USING (page_id) LEFT JOIN times t USING (page_id, row_pos)
+  WHERE coalesce(r.date_text <> 'Date', true)
+),
+named AS (
+  SELECT b.*, coalesce(ga.team_name, b.v) AS away_team, coalesce(gh.team_name, b.h) AS home_team,
+         CASE WHEN isfinite(TRY_CAST(b.pts AS DOUBLE)) THEN TRY_CAST(b.pts AS DOUBLE) END AS away_score,
+         CASE WHEN isfinite(TRY_CAST(b.pts_1 AS DOUBLE)) THEN TRY_CAST(b.pts_1 AS DOUBLE) END AS home_score
+  FROM body b
+  LEFT JOIN general ga ON ga.norm = lower(regexp_replace(b.v, '[\s\p{{Z}}]+', ' ', 'g'))
+  LEFT JOIN general gh ON gh.norm = lower(regexp_replace(b.h, '[\s\p{{Z}}]+', ' ', 'g'))
+)
+SELECT DISTINCT league, game_date, tipoff_time_utc, away_team, home_team, away_score, home_score,
+       CASE WHEN home_score > away_score THEN 1 ELSE 0 END AS home_win, home_score - away_score AS point_diff, source_url
+FROM named
+WHERE game_date IS NOT NULL AND tipoff_time_utc IS NOT NULL AND away_team IS NOT NULL AND home_team IS NOT NULL
+  AND away_score IS NOT NULL AND home_score IS NOT NULL
+"""
