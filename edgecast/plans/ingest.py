@@ -17,14 +17,16 @@ from edgecast.functions.scoring import taker_fee
 from edgecast.functions.text import normalize_label
 from edgecast.operators import candles as candle_ops
 from edgecast.operators.candles import PRICED_CANDLES_SQL
+from edgecast.operators.schedule import SCHEDULE_INGEST_SQL
 from edgecast.operators import contracts as contract_ops
 from edgecast.operators import schedule as schedule_ops
 from edgecast.operators.teams import ticker_code, with_canonical, with_market_team
 from edgecast.sources import quote_log as log_source
 from edgecast.sources import tables
 from edgecast.sources.candle_feed import candle_fields as feed_fields
-from edgecast.sources.market_pages import CONTRACT_FIELDS, invalid_pages
+from edgecast.sources.market_pages import CONTRACT_FIELDS, CONTRACT_PAGES_FLATTEN_SQL, invalid_pages
 from edgecast.sources.market_pages import contract_pages_flatten as flatten_pages
+from edgecast.sources.schedule_pages import SCHEDULE_TABLE_ROWS_SQL
 from edgecast.sources.schedule_pages import schedule_table_rows as table_rows
 
 
@@ -196,3 +198,51 @@ SELECT ticker, end_period_ts, market_prob AS price,
                  - 1e-12::DOUBLE) AS DOUBLE) / 100.0::DOUBLE AS fee
 FROM ({PRICED_CANDLES_SQL})
 """
+
+# Reference SQL (DuckDB dialect) of game_ids over the raw tables ``schedule_html`` and ``team_aliases``.
+GAME_IDS_SQL = f"""
+SELECT league, game_date, away_team, home_team, source_url,
+       strftime(game_date, '%Y-%m-%d') || '_' || replace(away_team, ' ', '_') || '_at_' || replace(home_team, ' ', '_')
+         AS game_id
+FROM ({SCHEDULE_INGEST_SQL})
+"""
+
+# Reference SQL (DuckDB dialect) of contract_times over the raw table ``market_pages``.
+CONTRACT_TIMES_SQL = f"""
+WITH rows AS ({CONTRACT_PAGES_FLATTEN_SQL}),
+timed AS (
+  SELECT page_id, pos,
+         coalesce(nullif(occurrence_datetime, ''), nullif(expected_expiration_time, '')) AS raw_time, open_time AS open_text
+  FROM rows
+)
+SELECT page_id, pos, raw_time, TRY_CAST(trim(raw_time) AS TIMESTAMPTZ) AS game_time_utc,
+       CAST(timezone('America/New_York', TRY_CAST(trim(raw_time) AS TIMESTAMPTZ)) AS DATE) AS game_date,
+       TRY_CAST(trim(open_text) AS TIMESTAMPTZ) AS open_time
+FROM timed
+"""
+
+# Reference SQL (DuckDB dialect) of canonical_team_names over ``schedule_html``, ``market_pages`` and ``team_aliases``.
+CANONICAL_TEAM_NAMES_SQL = rf"""
+WITH rows AS ({SCHEDULE_TABLE_ROWS_SQL}),
+body AS (SELECT * FROM rows WHERE coalesce(date_text <> 'Date', true)),
+labels AS (
+  SELECT DISTINCT label FROM (
+    SELECT visitor AS label FROM body UNION ALL SELECT home FROM body
+    UNION ALL SELECT yes_sub_title FROM ({CONTRACT_PAGES_FLATTEN_SQL})
+  ) WHERE label IS NOT NULL
+),
+general AS (
+  SELECT lower(regexp_replace(regexp_replace(alias, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS norm,
+         min(team_name) AS team_name
+  FROM team_aliases WHERE ticker_code IS NULL GROUP BY 1
+),
+normed AS (
+  SELECT label,
+         lower(regexp_replace(regexp_replace(label, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS norm
+  FROM labels
+)
+SELECT n.label, n.norm,
+       coalesce(g.team_name, regexp_replace(n.label, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')) AS canonical,
+       g.team_name IS NOT NULL AS matched
+FROM normed n LEFT JOIN general g USING (norm)
+"""
