@@ -246,3 +246,28 @@ SELECT n.label, n.norm,
        g.team_name IS NOT NULL AS matched
 FROM normed n LEFT JOIN general g USING (norm)
 """
+
+# Reference SQL (DuckDB dialect) of disambiguated_market_teams over ``market_pages`` and ``team_aliases``.
+DISAMBIGUATED_MARKET_TEAMS_SQL = rf"""
+WITH pairs AS (
+  SELECT DISTINCT ticker, yes_sub_title FROM ({CONTRACT_PAGES_FLATTEN_SQL}) WHERE ticker IS NOT NULL
+),
+keyed AS (
+  SELECT ticker, yes_sub_title, upper(regexp_extract(ticker, '([^-]*)$', 1)) AS code,
+         lower(regexp_replace(regexp_replace(yes_sub_title, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS norm
+  FROM pairs
+),
+general AS (
+  SELECT lower(regexp_replace(regexp_replace(alias, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS norm,
+         min(team_name) AS team_name
+  FROM team_aliases WHERE ticker_code IS NULL GROUP BY 1
+),
+coded AS (
+  SELECT lower(regexp_replace(regexp_replace(alias, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS norm,
+         upper(trim(ticker_code)) AS code, min(team_name) AS team_name
+  FROM team_aliases WHERE ticker_code IS NOT NULL GROUP BY 1, 2
+)
+SELECT k.ticker, k.yes_sub_title, k.code,
+       coalesce(c.team_name, g.team_name, regexp_replace(k.yes_sub_title, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')) AS yes_team
+FROM keyed k LEFT JOIN coded c ON c.norm = k.norm AND c.code = k.code LEFT JOIN general g ON g.norm = k.norm
+"""
