@@ -271,3 +271,13 @@ SELECT k.ticker, k.yes_sub_title, k.code,
        coalesce(c.team_name, g.team_name, regexp_replace(k.yes_sub_title, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')) AS yes_team
 FROM keyed k LEFT JOIN coded c ON c.norm = k.norm AND c.code = k.code LEFT JOIN general g ON g.norm = k.norm
 """
+
+# Reference SQL (DuckDB dialect) of schedule_refresh: schedule_ingest over the newest page per address.
+SCHEDULE_REFRESH_SQL = f"""
+WITH latest_pages AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM schedule_html
+  ) WHERE rn = 1
+)
+SELECT * FROM ({SCHEDULE_INGEST_SQL.replace("FROM schedule_html", "FROM latest_pages")})
+"""
