@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from itertools import chain
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.llm.blocks import block_count, packed, split_by_bucket, unpacked
+from edgecast.llm.blocks import BLOCK_BYTES, block_count, packed, split_by_bucket, unpacked
 from edgecast.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,19 +32,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def _distinct_words(texts: pa.ChunkedArray, pattern: str) -> tuple[list[bytes], np.ndarray]:
-    """A block's distinct words, sorted by hash, and the hashes."""
-    import regex
+def _by_hash(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of a block's distinct words by hash, and the sorted hashes."""
     import xxhash
 
-    split = regex.compile(pattern)
-    words: set[str] = set()
-    for text in texts:
-        words.update(split.findall(text.as_py() or ""))
-    coded = [word.encode() for word in words]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded), np.uint64, len(coded))
-    order = np.lexsort((np.array([len(word) for word in coded], dtype=np.int64), hashes))
-    return [coded[i] for i in order], hashes[order]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    order = np.argsort(hashes, kind="stable")
+    return order, hashes[order]
+
+
+def _pack_words(words: list[bytes]) -> tuple[bytes, bytes]:
+    return packed(np.fromiter(map(len, words), np.uint32, len(words))), packed(np.frombuffer(b"".join(words), np.uint8))
+
+
+def _unpack_words(lengths: bytes, data: bytes) -> list[bytes]:
+    text, ends = unpacked(data, "u1").tobytes(), np.cumsum(unpacked(lengths, "<u4"), dtype=np.int64).tolist()
+    return [text[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` at ``places``, one after another."""
+    taken = lengths[places]
+    ends = np.cumsum(taken)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[places] - ends + taken, taken)]
 
 
 def encode_corpus(
@@ -55,20 +66,61 @@ def encode_corpus(
     keys and rows included. No special tokens are recognised.
     """
     ranks = read_ranks(rank_file)
-    blocks = block_count(docs, text_col)
-    spread = F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).cast("int")
-    rows = docs.select(spread.alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartition(blocks, "block")
+    buckets = block_count(docs, text_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+
+    def cut(batches):
+        """Documents in blocks: distinct words once, and each document as places in that list."""
+        import regex
+        import xxhash
+
+        split = regex.compile(pattern)
+
+        def block(kind: pa.DataType) -> pa.RecordBatch:
+            lengths, words = _pack_words([word.encode() for word in index])
+            flat = packed(np.concatenate(places))
+            number = xxhash.xxh3_64_intdigest(flat + words) >> 1  # the same when a lost task runs again
+            columns = {
+                "block": pa.array([number], pa.int64()),
+                "keys": pa.array([keys], pa.list_(kind)),
+                "counts": pa.array([[len(p) for p in places]], pa.list_(pa.int32())),
+                "places": pa.array([flat], pa.binary()),
+                "lengths": pa.array([lengths], pa.binary()),
+                "data": pa.array([words], pa.binary()),
+            }
+            return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+        def empty() -> tuple[defaultdict, list, list, int]:
+            numbered: defaultdict[str, int] = defaultdict()
+            numbered.default_factory = numbered.__len__
+            return numbered, [], [], 0
+
+        index, keys, places, size = empty()
+        for batch in batches:
+            kind = batch.schema.field("id").type
+            for key, text in zip(batch["id"], batch["text"]):
+                text = text.as_py() or ""
+                places.append(np.fromiter(map(index.__getitem__, split.findall(text)), np.uint32))
+                keys.append(key.as_py())
+                size += len(text)
+                if size >= BLOCK_BYTES:
+                    yield block(kind)
+                    index, keys, places, size = empty()
+        if keys:
+            yield block(kind)
 
     def ask(table: pa.Table) -> pa.Table:
-        words, hashes = _distinct_words(table["text"], pattern)
-        cuts = np.searchsorted(split_by_bucket(hashes, blocks), np.arange(blocks + 1))
-        sent = [words[a:b] for a, b in zip(cuts, cuts[1:])]
+        words = _unpack_words(table["lengths"][0].as_py(), table["data"][0].as_py())
+        order, hashes = _by_hash(words)
+        cuts = np.searchsorted(split_by_bucket(hashes, buckets), np.arange(buckets + 1))
+        sent = [_pack_words([words[i] for i in order[a:b]]) for a, b in zip(cuts, cuts[1:])]
         return pa.table(
             {
-                "bucket": pa.array(range(blocks), pa.int32()),
-                "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
-                "lengths": pa.array([packed(np.array([len(w) for w in part], np.uint32)) for part in sent], pa.binary()),
-                "data": pa.array([packed(np.frombuffer(b"".join(part), np.uint8)) for part in sent], pa.binary()),
+                "bucket": pa.array(range(buckets), pa.int32()),
+                "block": pa.array([table["block"][0].as_py()] * buckets, pa.int64()),
+                "lengths": pa.array([lengths for lengths, _ in sent], pa.binary()),
+                "data": pa.array([data for _, data in sent], pa.binary()),
             }
         )
 
@@ -77,39 +129,39 @@ def encode_corpus(
 
         encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         known: dict[bytes, list[int]] = {}
-        counts, data = [], []
-        for message in range(table.num_rows):
-            text = unpacked(table["data"][message].as_py(), "u1").tobytes()
-            ends = np.cumsum(unpacked(table["lengths"][message].as_py(), "<u4"), dtype=np.int64).tolist()
-            coded = []
-            for start, end in zip([0, *ends], ends):
-                word = text[start:end]
-                ids = known.get(word)
-                if ids is None:
-                    ids = known[word] = encoding.encode_ordinary(word.decode())
-                coded.append(ids)
-            counts.append(packed(np.array([len(ids) for ids in coded], np.uint32)))
-            data.append(packed(np.fromiter(chain.from_iterable(coded), np.uint32)))
-        return pa.table({"bucket": table["bucket"], "block": table["block"], "lengths": counts, "data": data})
+        answers = []
+        for lengths, data in zip(table["lengths"], table["data"]):
+            words = _unpack_words(lengths.as_py(), data.as_py())
+            known.update((word, encoding.encode_ordinary(word.decode())) for word in words if word not in known)
+            ids = [known[word] for word in words]
+            answers.append((packed(np.fromiter(map(len, ids), np.uint32, len(ids))), packed(np.fromiter(chain.from_iterable(ids), np.uint32))))
+        lengths, data = zip(*answers)
+        return pa.table({"bucket": table["bucket"], "block": table["block"], "lengths": pa.array(lengths, pa.binary()), "data": pa.array(data, pa.binary())})
 
     def assemble(table: pa.Table, answers: pa.Table) -> pa.Table:
-        import regex
-
-        words, _ = _distinct_words(table["text"], pattern)
         answers = answers.sort_by("bucket")
-        lengths = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers["lengths"]])
-        data = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers["data"]])
-        ends = np.cumsum(lengths, dtype=np.int64).tolist()
-        coded = data.tobytes()
-        ids_of = {word.decode(): coded[4 * start : 4 * end] for word, start, end in zip(words, [0, *ends], ends)}
-        split = regex.compile(pattern)
-        ids = [b"".join(map(ids_of.__getitem__, split.findall(text.as_py() or ""))) for text in table["text"]]
-        return pa.table({"id": table["id"], "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary())})
+        lengths = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers["lengths"]]).astype(np.int64)
+        ids = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers["data"]])
+        order, _ = _by_hash(_unpack_words(table["lengths"][0].as_py(), table["data"][0].as_py()))
+        sorted_place = np.empty(len(order), np.int64)
+        sorted_place[order] = np.arange(len(order))
+        starts = np.cumsum(lengths) - lengths
+        keys, coded = [], []
+        for block in range(table.num_rows):  # equal blocks share their number
+            places, end = unpacked(table["places"][block].as_py(), "<u4"), 0
+            for count in table["counts"][block].as_py():
+                coded.append(_gather(ids, starts, lengths, sorted_place[places[end : end + count]]).tobytes())
+                end += count
+            keys.append(table["keys"][block].values)
+        return pa.table(
+            {"id": pa.concat_arrays(keys), "n_tokens": pa.array([len(x) // 4 for x in coded], pa.int64()), "ids": pa.array(coded, pa.binary())}
+        )
 
-    message = "bucket int, block int, lengths binary, data binary"
-    answers = rows.groupBy("block").applyInArrow(ask, message).groupBy("bucket").applyInArrow(encode, message)
-    id_type = docs.select(F.col(id_col).alias("id")).schema["id"].dataType.simpleString()
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {id_type}, n_tokens bigint, ids binary")
+    message = "bucket int, block bigint, lengths binary, data binary"
+    layout = f"block bigint, keys array<{id_type}>, counts array<int>, places binary, lengths binary, data binary"
+    blocks = rows.mapInArrow(cut, layout).repartition(buckets, "block")
+    answers = blocks.groupBy("block").applyInArrow(ask, message).groupBy("bucket").applyInArrow(encode, message)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {id_type}, n_tokens bigint, ids binary")
 
 
 def decode_corpus(encoded: DataFrame, rank_file: str) -> DataFrame:

@@ -63,9 +63,9 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, text_col: str =
 
 def _tile_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Link each fingerprint to the first one of its group, groups being what near ones connect."""
-    near = np.empty((len(values), len(values)), bool)
+    near, bits = np.empty((len(values), len(values)), bool), values.view(np.uint64)
     for at in range(0, len(values), 256):
-        near[at : at + 256] = np.bitwise_count(values[at : at + 256, None] ^ values) <= radius
+        near[at : at + 256] = np.bitwise_count(bits[at : at + 256, None] ^ bits) <= radius
     waiting = near.sum(axis=1) > 1
     links = []
     while waiting.any():

@@ -14,18 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgecast.llm.storage import stored
+from edgecast.llm.storage import broadcast_if_small, stored
 from edgecast.sources.tables import read_table
 
 SHARDS = 40
 SEED = 17
 ROWS_PER_SLICE = 10_000  # rows that one task ranks together, about
-SMALL_TABLE_ROWS = 100_000  # counts up to this many rows are broadcast, larger ones are shuffled
-
-
-def _small(counts: DataFrame) -> DataFrame:
-    return F.broadcast(counts) if counts.count() <= SMALL_TABLE_ROWS else counts
-
 
 def interleave_shards(
     docs: DataFrame, shards: int, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
@@ -61,7 +55,7 @@ def interleave_shards(
         """Add twice the rank less one, and the band of the fraction, in whole numbers."""
         odd = 2 * (F.col("_before") + F.row_number().over(within)) - 1
         return (
-            rows.join(_small(bases), ["_source", "_slice"])
+            rows.join(broadcast_if_small(bases), ["_source", "_slice"])
             .withColumn("_odd", odd)
             .withColumn("_band", F.expr(f"_odd * {slices} div (2 * _all)"))
         )
@@ -77,7 +71,7 @@ def interleave_shards(
     in_band = Window.partitionBy("_band").orderBy(F.col("_odd") / F.col("_all"), "_source", "_odd")
     return (
         ranked(keyed)
-        .join(_small(starts), "_band")
+        .join(broadcast_if_small(starts), "_band")
         .withColumn("_place", F.col("_first") + F.row_number().over(in_band) - 1)
         .withColumn("shard", F.expr(f"int(_place * {shards} div {max(total, 1)})"))
         .withColumn("slot", F.expr(f"_place - (shard * bigint({total}) + {shards - 1}) div {shards}"))

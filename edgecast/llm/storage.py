@@ -9,6 +9,9 @@ import uuid
 import numpy as np
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 100_000  # stored tables of numbers and short keys up to this size are broadcast
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,6 +34,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast a stored table of few rows; a larger one is joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def open_output(uri: str):
     """Open a binary file for writing, its folder created if need be."""
     store, path = fs.FileSystem.from_uri(uri)
