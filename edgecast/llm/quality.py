@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from itertools import chain
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -43,23 +44,33 @@ def word_features(word: str) -> tuple[int, ...]:
 
 
 class _Reader:
-    """Features present in a text; remembers the words it has met, up to a limit."""
+    """Features present in a text: those of its words, and how many tenths of them repeat the word before.
+
+    It remembers the words it has met, up to a limit.
+    """
 
     def __init__(self):
         self.known: dict[str, tuple[int, ...]] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
-        words = set((text or "").split())
+        every = (text or "").split()
+        words = set(every)
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         for word in words:
             if word not in self.known:
                 self.known[word] = word_features(word)
-        return np.fromiter(set(chain.from_iterable(map(self.known.__getitem__, words))), np.int64)
+        found = set(chain.from_iterable(map(self.known.__getitem__, words)))
+        if stutter := 10 * sum(map(eq, every, every[1:])) // max(1, len(every)):
+            found.update(zlib.crc32(f"stutter{tenth}".encode()) % FEATURES for tenth in range(1, stutter + 1))
+        return np.fromiter(found, np.int64)
 
 
 def fit_weights(features: list[np.ndarray], labels: np.ndarray, rounds: int = 300, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Logistic regression on present features, over those that lean clearly to either side."""
+    """Logistic regression on present features, over those clearly more frequent in bad texts.
+
+    Traits of good text are left out: short texts have few, which is nothing against them.
+    """
     bad = labels.astype(bool)
     if not bad.any() or bad.all():
         return np.zeros(FEATURES, np.float32), (-10.0 if not bad.any() else 10.0)
@@ -69,7 +80,7 @@ def fit_weights(features: list[np.ndarray], labels: np.ndarray, rounds: int = 30
     among_all = np.bincount(columns, minlength=FEATURES)
     expected = among_all * bad.mean()
     lean = (among_bad - expected) / np.sqrt(expected * (1 - bad.mean()) + 1)
-    chosen = np.flatnonzero((np.abs(lean) > 4) & (among_all >= 5))
+    chosen = np.flatnonzero((lean > 4) & (among_all >= 5))
     place = np.full(FEATURES, -1)
     place[chosen] = np.arange(len(chosen))
     used = place[columns] >= 0
