@@ -33,8 +33,10 @@ def with_locator(docs: DataFrame) -> DataFrame:
 def absorb(arrivals: DataFrame, store: str) -> None:
     """Add arrivals (``digest``, ``id``, ``at``) to the keyed state in folder ``store``; run again with more to go on."""
     arrivals.write.mode("append").parquet(f"{store}/arrivals")
-    session = arrivals.sparkSession.newSession()
+    session = arrivals.sparkSession.newSession()  # keeps these settings from the caller's session
+    session.conf.set("spark.sql.shuffle.partitions", arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     seen = session.readStream.schema(arrivals.schema).parquet(f"{store}/arrivals")
     state = seen.groupBy("digest").agg(F.max(F.struct("id", "at")).alias("stays"), F.count("*").alias("copies"))
     stream = state.writeStream.format("noop").outputMode("update").option("checkpointLocation", f"{store}/state")

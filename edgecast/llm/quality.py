@@ -69,7 +69,8 @@ class _Reader:
 def fit_weights(features: list[np.ndarray], labels: np.ndarray, rounds: int = 300, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
     """Logistic regression on present features, over those clearly more frequent in bad texts.
 
-    Traits of good text are left out: short texts have few, which is nothing against them.
+    Traits of good text are left out: short texts have few, which is nothing
+    against them. Both kinds weigh the same, so one clear trait can suffice.
     """
     bad = labels.astype(bool)
     if not bad.any() or bad.all():
@@ -85,11 +86,12 @@ def fit_weights(features: list[np.ndarray], labels: np.ndarray, rounds: int = 30
     place[chosen] = np.arange(len(chosen))
     used = place[columns] >= 0
     rows, columns = rows[used], place[columns[used]]
-    weights, offset = np.zeros(len(chosen)), float(np.log(bad.mean() / (1 - bad.mean())))
+    weights, offset = np.zeros(len(chosen)), 0.0
+    balance = np.where(bad, 0.5 / bad.sum(), 0.5 / (~bad).sum())
     mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, rounds + 1):
         scores = offset + np.bincount(rows, weights[columns], minlength=len(bad))
-        error = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - bad) / len(bad)
+        error = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - bad) * balance
         slope = np.append(np.bincount(columns, error[rows], minlength=len(chosen)) + ridge / len(bad) * weights, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         change = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
