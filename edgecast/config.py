@@ -63,18 +63,19 @@ MODEL_FEATURES = (
 L2_PENALTIES = (0.0, 0.01, 0.1, 1.0, 10.0)
 FOREST_GRID = tuple(
     {"n_estimators": n, "max_depth": d, "min_samples_leaf": leaf}
-    for n in (50, 100)
     for d, leaf in ((3, 10), (5, 8))
+    for n in (50, 100)
 )
 BOOSTING_GRID = tuple(
     {"n_estimators": n, "max_depth": d, "learning_rate": rate, "min_samples_leaf": 10}
-    for n in (50, 100)
     for d, rate in ((1, 0.05), (2, 0.05), (2, 0.10))
+    for n in (50, 100)
 )
 RANDOM_SEED = 163
 
-# Number of salt buckets that spread one hot contract over several tasks.
-DEFAULT_SALT_BUCKETS = 32
+# Salt buckets of one contract's candles. Partial aggregation and adaptive joins
+# already spread a hot contract, and a salt multiplies the targets to broadcast.
+DEFAULT_SALT_BUCKETS = 1
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -6,32 +6,17 @@ code generation.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Any Unicode white space, including the no-break space that Java's \s misses.
-_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}\x{200B}\x{FEFF}]"
-
-# Named HTML entities decoded by html_text, with their characters.
-NAMED_ENTITIES = (
-    ("&nbsp;", "\u00a0"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&ndash;", "–"),
-    ("&mdash;", "—"),
-    ("&lsquo;", "‘"),
-    ("&rsquo;", "’"),
-    ("&ldquo;", "“"),
-    ("&rdquo;", "”"),
-    ("&hellip;", "…"),
-    ("&middot;", "·"),
-    ("&copy;", "©"),
-    ("&reg;", "®"),
-    ("&eacute;", "é"),
-    ("&amp;", "&"),
-)
+_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+
+# Every named HTML reference that ends in a semicolon, with its text, as JSON.
+NAMED_REFERENCES = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
 
 
 def strip_ws(col: Column) -> Column:
@@ -45,8 +30,11 @@ def normalize_label(col: Column) -> Column:
 
 
 def strip_tags(col: Column) -> Column:
-    """Remove HTML tags, keeping the text between them."""
-    return F.regexp_replace(col, r"(?s)<[^>]*>", "")
+    """Remove HTML tags and comments, keeping the text between them; a bare ``<`` is text.
+
+    A tag never reaches over U+0001, which separates cells cleaned together.
+    """
+    return F.regexp_replace(col, r"</?[A-Za-z!][^>\x01]*>", "")
 
 
 def _code_point_to_text(code_point: Column) -> Column:
@@ -68,7 +56,7 @@ def decode_entities(col: Column) -> Column:
     its ``&``. Decoded text is never decoded again, so ``&amp;lt;`` gives
     ``&lt;``. Text without ``&`` passes untouched.
     """
-    names = F.create_map(*[F.lit(x) for name, char in NAMED_ENTITIES for x in (name[1:-1], char)])
+    names = F.from_json(F.lit(NAMED_REFERENCES), "map<string,string>")
     parts = F.split(col, "&")
     rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
 

@@ -25,6 +25,7 @@ def time_band_candidates(
     games: DataFrame,
     contracts: DataFrame,
     tolerance_seconds: int = MATCH_TOLERANCE_SECONDS,
+    one_per_time: bool = False,
 ) -> DataFrame:
     """All (game, contract) pairs that could match.
 
@@ -33,7 +34,9 @@ def time_band_candidates(
     ``gap_micros`` and ``gap_seconds``; keeps every game column and the
     contract columns prefixed as needed by :func:`match_contracts`. When the
     contracts carry a ``league`` column, it is part of the join key, since
-    team names recur across leagues.
+    team names recur across leagues. With ``one_per_time`` only the smallest
+    ticker of each pairing and contract time takes part, which is the one
+    :func:`match_contracts` would choose; the rows then grow with the games.
     """
     width = tolerance_seconds * 1_000_000
     game_us = F.unix_micros(F.col("tipoff_time_utc"))
@@ -51,13 +54,18 @@ def time_band_candidates(
         "settlement_value",
         F.floor(F.unix_micros(F.col("game_time_utc")) / width).alias("__band"),
     ).where(F.col("game_time_utc").isNotNull())
-    pairs = banded_games.join(c, [*by_league, "home_team", "__band"], "inner").drop("__band")
-    gap = F.abs(F.unix_micros(F.col("game_time_utc")) - F.unix_micros(F.col("tipoff_time_utc")))
-    pairs = pairs.withColumn("gap_micros", gap).where(F.col("gap_micros") <= width)
+    # The event's other teams join the contract first, so games meet only contracts of both their teams.
     listed = contracts.select(
         *by_league, F.col("event_ticker"), F.col("yes_team").alias("away_team")
     ).where(F.col("yes_team").isNotNull())
-    pairs = pairs.join(listed.distinct(), [*by_league, "event_ticker", "away_team"], "left_semi")
+    c = c.join(listed.distinct(), [*by_league, "event_ticker"])
+    if one_per_time:
+        same = [*by_league, "home_team", "away_team", "__band", "game_time_utc"]
+        rest = ("ticker", "event_ticker", "market_event_date", "settlement_value")
+        c = c.groupBy(*same).agg(F.min_by(F.struct(*rest), "ticker").alias("__c")).select(*same, "__c.*")
+    pairs = banded_games.join(c, [*by_league, "home_team", "away_team", "__band"], "inner").drop("__band")
+    gap = F.abs(F.unix_micros(F.col("game_time_utc")) - F.unix_micros(F.col("tipoff_time_utc")))
+    pairs = pairs.withColumn("gap_micros", gap).where(F.col("gap_micros") <= width)
     return pairs.withColumn("gap_seconds", F.floor(F.col("gap_micros") / 1_000_000).cast("bigint"))
 
 

@@ -42,4 +42,11 @@ def classification_metrics(
             "__ok",
             F.when(F.col("n") == 0, F.raise_error(F.lit("metrics need at least one row"))).otherwise(F.col("__ok")),
         )
+    else:
+        # Without any row there is no group to fail in, so the input is also checked as a whole.
+        found = rows.limit(1).agg(F.count(F.lit(1)).alias("__found"))
+        empty = F.when(F.col("__found") == 0, F.raise_error(F.lit("metrics need at least one row"))).otherwise(F.lit(False))
+        blank = [(F.lit(True) if name == "__ok" else F.lit(None)).cast(kind).alias(name) for name, kind in out.dtypes]
+        nothing = found.where(empty).select(*blank)
+        out = out.unionByName(nothing)
     return out.where(F.col("__ok")).drop("__ok")

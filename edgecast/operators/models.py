@@ -42,10 +42,12 @@ ROWS_PER_PARTITION = 100_000
 
 
 def sized(vectors: DataFrame, n_rows: int) -> DataFrame:
-    """Repartition cached feature vectors to about ``ROWS_PER_PARTITION`` rows each."""
-    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism * 4, -(-n_rows // ROWS_PER_PARTITION)))
-    return vectors.repartition(parts)
+    """Repartition feature vectors to about ``ROWS_PER_PARTITION`` rows each.
+
+    Rows are placed and ordered by game, so that bootstrap samples repeat.
+    """
+    order = F.xxhash64("game_id")
+    return vectors.repartition(max(1, -(-n_rows // ROWS_PER_PARTITION)), order).sortWithinPartitions(order)
 
 
 def assemble(df: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) -> DataFrame:
@@ -72,21 +74,26 @@ def fit_family(family: str, train: DataFrame, params: dict, n_rows: int | None =
 
     Logistic regression minimizes the summed log loss plus ``(l2/2)|w|^2``;
     MLlib averages the loss, so its ``regParam`` is ``l2 / n``. A zero
-    penalty stands for a vanishing one (``1e-12``).
+    penalty stands for a vanishing one (``1e-12``). Fails without rows or with
+    a label other than 0 and 1.
     """
     _check_params(family, params)
+    binary = F.coalesce(F.col("label").isin(0.0, 1.0), F.lit(False))
+    rows, odd = train.agg(F.count(F.lit(1)), F.count_if(~binary)).first()
+    if not rows:
+        raise ValueError("cannot fit on an empty training set")
+    if odd:
+        raise ValueError("training labels must be 0 or 1")
     if family == "logistic_regression":
-        n = n_rows if n_rows is not None else train.count()
-        if n == 0:
-            raise ValueError("cannot fit on an empty training set")
+        n = n_rows if n_rows is not None else rows
         l2 = float(params.get("l2_penalty", 0.0)) or 1e-12
         est = LogisticRegression(
             regParam=l2 / n,
             elasticNetParam=0.0,
             standardization=False,
             fitIntercept=True,
-            maxIter=int(params.get("max_iter", 100)),
-            tol=1e-6,
+            maxIter=int(params.get("max_iter", 1000)),
+            tol=1e-12,
         )
     elif family == "random_forest":
         est = RandomForestClassifier(

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgecast.config import MAX_BID_ASK_SPREAD, QUOTE_LEAD_MINUTES
+from edgecast.config import MAX_BID_ASK_SPREAD, MODEL_FEATURES, QUOTE_LEAD_MINUTES
+from edgecast.functions.scoring import finite_or_null
 
 REQUIRED_COLUMNS = (
     "game_id",
     "ticker",
     "game_date",
+    "tipoff_time_utc",
     "home_win",
     "quote_status",
     "market_prob",
@@ -18,6 +20,9 @@ REQUIRED_COLUMNS = (
     "yes_ask",
     "minutes_before_tip",
     "settlement_agrees",
+    "home_back_to_back",
+    "away_back_to_back",
+    *(feature for feature in MODEL_FEATURES if feature != "back_to_back_diff"),
 )
 
 GATES = ("invalid_key_or_label", "invalid_quote", "wide_spread", "bad_timing", "settlement_disagrees")
@@ -26,7 +31,8 @@ GATES = ("invalid_key_or_label", "invalid_quote", "wide_spread", "bad_timing", "
 def enforce_schema(df: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
     """Fail, naming them, when required columns are missing; coerce bad values to null.
 
-    Dates and numbers that do not parse become null; a text flag is true
+    Dates and numbers that do not parse become null, as do NaN, infinite
+    numbers and fractional labels; a text flag is true
     only for the text 'true' in any case.
     """
     missing = [c for c in required if c not in df.columns]
@@ -35,10 +41,11 @@ def enforce_schema(df: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS)
     types = dict(df.dtypes)
     out = df
     for c in ("market_prob", "yes_bid", "yes_ask", "minutes_before_tip"):
-        if types[c] != "double":
-            out = out.withColumn(c, F.col(c).cast("string").try_cast("double"))
+        number = F.col(c) if types[c] == "double" else F.col(c).cast("string").try_cast("double")
+        out = out.withColumn(c, finite_or_null(number))
     if types["home_win"] not in ("int", "bigint"):
-        out = out.withColumn("home_win", F.col("home_win").cast("string").try_cast("double").try_cast("int"))
+        number = F.col("home_win").cast("string").try_cast("double")
+        out = out.withColumn("home_win", F.when(number == F.floor(number), number.try_cast("int")))
     if types["game_date"] != "date":
         out = out.withColumn("game_date", F.try_to_date(F.col("game_date").cast("string")))
     if types["settlement_agrees"] != "boolean":

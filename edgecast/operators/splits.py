@@ -77,8 +77,3 @@ def split_summary(split_rows: DataFrame) -> DataFrame:
         F.min("game_date").alias("first_date"),
         F.max("game_date").alias("last_date"),
     )
-
-
-def floor_counts(n: int, train_fraction: float = TRAIN_FRACTION, validation_fraction: float = VALIDATION_FRACTION):
-    """Row thresholds of the split for ``n`` rows (for documentation and tests)."""
-    return math.floor(n * train_fraction), math.floor(n * (train_fraction + validation_fraction))

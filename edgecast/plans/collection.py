@@ -132,7 +132,7 @@ class Collection:
     @cached_property
     def links(self) -> DataFrame:
         """One matched (game, contract) pair per ticker, quote columns not yet attached (materialized)."""
-        return materialize(match_contracts(self.candidates))
+        return materialize(match_contracts(time_band_candidates(self.games, self.contracts, one_per_time=True)))
 
     @cached_property
     def targets(self) -> DataFrame:

@@ -18,7 +18,6 @@ from edgecast.config import (
     EDGE_THRESHOLDS,
     ELO_HOME_ADVANTAGE,
     ELO_SCALE,
-    L2_PENALTIES,
     MODEL_FEATURES,
     MODEL_LOG_LOSS_EPS,
     TAKER_FEE_RATE,
@@ -53,23 +52,6 @@ MODEL_ROW_COLUMNS = (
     "back_to_back_diff",
 )
 
-# Candidate grids small enough for a routine run: every penalty of the
-# logistic family, and one shallow and one deeper candidate of each tree
-# family (50-stage boosting). The full grids of :func:`default_grids` stay
-# available and are the class default.
-COMPACT_GRIDS = {
-    "logistic_regression": tuple({"l2_penalty": v} for v in L2_PENALTIES),
-    "random_forest": (
-        {"n_estimators": 50, "max_depth": 3, "min_samples_leaf": 10},
-        {"n_estimators": 100, "max_depth": 5, "min_samples_leaf": 8},
-    ),
-    "gradient_boosting": (
-        {"n_estimators": 50, "max_depth": 1, "learning_rate": 0.05, "min_samples_leaf": 10},
-        {"n_estimators": 50, "max_depth": 2, "learning_rate": 0.10, "min_samples_leaf": 10},
-    ),
-}
-
-
 class ModelBacktest(MarketAnalysis):
     """Market analysis extended with model selection, holdout scoring and the backtest."""
 
@@ -255,7 +237,7 @@ class ModelBacktest(MarketAnalysis):
 
 
 def _job(spark: SparkSession, base: str, grids: dict | None = None) -> ModelBacktest:
-    return ModelBacktest(spark, base, grids=grids if grids is not None else COMPACT_GRIDS)
+    return ModelBacktest(spark, base, grids=grids)
 
 
 def model_row_cleaning(spark: SparkSession, base: str) -> DataFrame:
@@ -325,7 +307,7 @@ def gradient_boosting_fit(spark: SparkSession, base: str) -> DataFrame:
 
 def regularization_selection(spark: SparkSession, base: str) -> DataFrame:
     """Validation Brier score and log loss of each logistic penalty; the best is selected."""
-    job = _job(spark, base, {"logistic_regression": COMPACT_GRIDS["logistic_regression"]})
+    job = _job(spark, base, {"logistic_regression": default_grids()["logistic_regression"]})
     rows = [(float(r["parameters"]["l2_penalty"]), r["brier"], r["log_loss"]) for r in job.selection.tuning]
     best = job.selection.best["logistic_regression"]
     data = [(lam, b, ll, lam == float(best["parameters"]["l2_penalty"])) for lam, b, ll in rows]

@@ -8,9 +8,12 @@ non-finite numbers refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -33,23 +36,30 @@ def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> Non
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
+def _finite(value: Column, kind: DataType) -> Column | None:
+    """Whether no number inside ``value`` is NaN or infinite; None if its type holds no such numbers."""
+    if isinstance(kind, (DoubleType, FloatType)):
+        return F.coalesce(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), F.lit(True))
+    if isinstance(kind, StructType):
+        checks = [_finite(value.getField(f.name), f.dataType) for f in kind.fields]
+        return reduce(and_, [c for c in checks if c is not None]) if any(c is not None for c in checks) else None
+    if isinstance(kind, MapType):
+        return _finite(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType) and _finite(F.lit(None), kind.elementType) is not None:
+        return F.coalesce(F.forall(value, lambda item: _finite(item, kind.elementType)), F.lit(True))
+    return None
+
+
 def finite_report(df: DataFrame) -> DataFrame:
-    """Fail the job if any top-level double of a report row is NaN or infinite."""
-    checks = [
-        F.coalesce(~F.isnan(F.col(f.name)) & (F.abs(F.col(f.name)) != F.lit(float("inf"))), F.lit(True))
-        for f in df.schema.fields
-        if isinstance(f.dataType, (DoubleType, FloatType))
-    ]
-    if not checks:
+    """Fail the job if any number of a report row, at any depth, is NaN or infinite."""
+    ok = _finite(F.struct(*[F.col(f"`{c}`") for c in df.columns]), df.schema)
+    if ok is None:
         return df
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
     return df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("report holds a non-finite number"))))
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Write a nested report (one JSON document per row), refusing non-finite top-level numbers."""
+    """Write a nested report (one JSON document per row), refusing non-finite numbers at any depth."""
     finite_report(df).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")).write.mode(
         "overwrite"
     ).text(path)

@@ -52,3 +52,13 @@ def test_report_refuses_non_finite_numbers(spark):
     bad = spark.createDataFrame([(1, float("nan"))], "n int, x double")
     with pytest.raises(Exception):
         write_report(bad, folder + "/bad")
+
+
+def test_reports_refuse_numbers_that_are_not_finite_at_any_depth(spark):
+    from edgecast.sources.files import finite_report
+
+    good = spark.sql("select named_struct('a', array(named_struct('b', 1.5D), null)) as report, map('k', 2D) as m")
+    assert finite_report(good).count() == 1
+    for text in ("named_struct('a', array(named_struct('b', double('NaN'))))", "map('k', double('Infinity'))"):
+        with pytest.raises(Exception, match="non-finite"):
+            finite_report(spark.sql(f"select {text} as report")).collect()
