@@ -7,6 +7,7 @@ defaults of a single basketball season studied against an exchange.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -88,13 +89,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+def shared_root(spark: SparkSession) -> str:
+    """The folder for tables between jobs, which the Spark driver and all executors must share.
+
+    Only a local session may leave ``spark.checkpoint.dir`` unset; it gets a
+    temporary folder, made on first use.
+    """
+    root = checkpoint_dir(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="edgecast-shared-")
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def materialize(df):

@@ -7,10 +7,9 @@ spreads even a heavily polled contract over many tasks by minute.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.config import path_exists
 from edgecast.sources.candle_feed import CANDLE_FIELDS_SQL, candle_fields
 
 CANDLE_COLUMNS = (
@@ -51,8 +50,8 @@ def candle_ingest(feed: DataFrame) -> DataFrame:
     return newest_fetch(candle_fields(feed))
 
 
-# Ticker hash buckets inside each date partition of the stored table, so a
-# late batch rewrites only the (date, bucket) pairs it touches.
+# Ticker hash buckets inside each date partition of the stored table, so that a
+# requote of some contracts reads only their buckets.
 STORE_BUCKETS = 16
 PARTITION_COLUMNS = ("candle_date", "candle_bucket")
 
@@ -67,60 +66,50 @@ def candle_bucket(ticker: Column) -> Column:
     return F.pmod(F.xxhash64(ticker), F.lit(STORE_BUCKETS)).cast("int")
 
 
-def with_partition_columns(candles: DataFrame) -> DataFrame:
-    return candles.withColumn("candle_date", candle_date(F.col("end_period_ts"))).withColumn(
-        "candle_bucket", candle_bucket(F.col("ticker"))
-    )
-
-
-def write_candles(candles: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write typed candles partitioned by UTC candle date and ticker bucket.
+def append_candles(batch_feed: DataFrame, store_path: str) -> None:
+    """Add a feed batch to the candle store, partitioned by UTC candle date and ticker bucket.
 
-    With ``mode='overwrite'`` only the partitions present in ``candles`` are
-    replaced (dynamic partition overwrite), which is what a merge needs.
+    The store only ever grows: nothing in it is read, replaced or removed. The
+    newest fetch of a minute is found on reading, as a maximum over a total
+    order, so batches may come in any order, and a batch that was cut off or
+    written twice is simply appended again. Rows are dealt by partition, large
+    partitions over several tasks, so each batch adds few files.
     """
-    (
-        with_partition_columns(candles)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
+    rows = (
+        candle_fields(batch_feed)
+        .select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES)
+        .withColumn("candle_date", candle_date(F.col("end_period_ts")))
+        .withColumn("candle_bucket", candle_bucket(F.col("ticker")))
     )
+    dealt = rows.hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS])
+    dealt.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
 
 
-def merge_candles(store: DataFrame, batch_feed: DataFrame) -> DataFrame:
-    """Store merged with a new feed batch: the newest fetch per contract minute.
+def stored_fetches(spark: SparkSession, store_path: str, targets: DataFrame, lookback_hours: float) -> DataFrame:
+    """Stored candles, repeated fetches included, in the partitions that the windows of ``targets`` can touch.
 
-    Because the survivor is a maximum over a total order, applying a batch
-    twice, or batches in any order, gives the same table.
+    The dates and ticker buckets of the targets (``ticker``, ``tipoff_time_utc``)
+    are one small aggregate; as literals they prune the partitions of the scan.
     """
-    incoming = candle_fields(batch_feed)
-    stored = store.select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES)
-    return newest_fetch(stored.unionByName(incoming))
+    tipoff = F.unix_seconds("tipoff_time_utc")
+    needed = targets.agg(
+        candle_date(F.min(tipoff) - int(lookback_hours * 3600)).alias("first"),
+        candle_date(F.max(tipoff)).alias("last"),
+        F.collect_set(candle_bucket(F.col("ticker"))).alias("buckets"),
+    ).first()
+    near = F.col("candle_date").between(needed["first"], needed["last"]) & F.col("candle_bucket").isin(needed["buckets"])
+    return spark.read.parquet(store_path).where(near).drop(*PARTITION_COLUMNS)
 
 
-def upsert_candles(spark, store_path: str, batch_feed: DataFrame, staging_path: str) -> DataFrame:
-    """Merge a feed batch into a stored candle table, rewriting only affected partitions.
+def read_candle_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored candles in ``candle_ingest`` form: the newest fetch per contract minute."""
+    return newest_fetch(spark.read.parquet(store_path)).select(*CANDLE_COLUMNS)
 
-    Only the (date, ticker bucket) partitions the batch touches are read
-    (partition pruning through a semi join with the batch's small key list)
-    and rewritten. The merged partitions are first written to
-    ``staging_path`` (a fresh folder the caller owns), which cuts the lineage
-    to the store before it is overwritten.
-    """
-    incoming = with_partition_columns(candle_fields(batch_feed))
-    touched = incoming.select(*PARTITION_COLUMNS).distinct()
-    rows = incoming.select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES)
-    if path_exists(spark, store_path):
-        store = spark.read.parquet(store_path)
-        affected = store.join(touched, list(PARTITION_COLUMNS), "left_semi")
-        rows = affected.select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES).unionByName(rows)
-    write_candles(newest_fetch(rows), staging_path)
-    staged = spark.read.parquet(staging_path)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(
-        store_path
-    )
-    return spark.read.parquet(store_path).select(*CANDLE_COLUMNS)
+
+def upsert_candles(spark: SparkSession, store_path: str, batch_feed: DataFrame) -> DataFrame:
+    """Merge a feed batch into the candle store; returns the merged candles."""
+    append_candles(batch_feed, store_path)
+    return read_candle_store(spark, store_path)
 
 
 def usable(bid: Column, ask: Column, trade: Column) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.config import LOCAL_ZONE, SEASON_END, SEASON_START, path_exists
+from edgecast.config import LOCAL_ZONE, SEASON_END, SEASON_START
 from edgecast.functions.scoring import to_double
 from edgecast.functions.times import local_date, parse_iso_instant
 from edgecast.operators.teams import with_market_team
@@ -125,24 +125,17 @@ def event_participants(contracts: DataFrame) -> DataFrame:
     ).withColumn("n_teams", F.size("teams").cast("int"))
 
 
-def upsert_contracts(spark, store_path: str, new_pages: DataFrame, aliases: DataFrame, staging_path: str) -> DataFrame:
-    """Merge newly stored listing pages into the contracts table at ``store_path``.
+def upsert_contracts(spark: SparkSession, store_path: str, new_pages: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Merge newly stored listing pages into the contract store at ``store_path``; returns the merged contracts.
 
-    The store keeps each survivor's page columns, so the result equals
-    :func:`contract_ingest` over every page seen so far; reapplying pages
-    changes nothing. The merge is written to ``staging_path`` (a fresh
-    folder the caller owns) before the store is replaced, which cuts the
-    lineage to the old store.
+    The store only grows: each batch appends its best row per ticker with the
+    page it came from, and reading keeps the best of those. The result equals
+    :func:`contract_ingest` over every page seen so far, whatever the order of
+    the batches, and a batch that was cut off or repeated is appended again.
     """
     incoming = prepare_contracts(contract_pages_flatten(new_pages), aliases)
-    if path_exists(spark, store_path):
-        stored = spark.read.parquet(store_path)
-        rows = stored.unionByName(incoming.select(*stored.columns))
-    else:
-        rows = incoming
-    latest_per_ticker(rows, keep_provenance=True).write.mode("overwrite").parquet(staging_path)
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path).select(*CONTRACT_COLUMNS)
+    latest_per_ticker(incoming, keep_provenance=True).write.mode("append").parquet(store_path)
+    return latest_per_ticker(spark.read.parquet(store_path))
 
 
 # Reference SQL (DuckDB dialect) of contract_ingest over the raw tables ``market_pages`` and ``team_aliases``.

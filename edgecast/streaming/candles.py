@@ -1,28 +1,26 @@
 """Structured Streaming over the candle feed: a candle store and live pregame quotes.
 
 Feed files arrive in a folder in any order, late rows included. Each
-micro-batch is merged into stored tables with ``foreachBatch``:
+micro-batch is added to stored tables with ``foreachBatch``:
 
-* the candle store keeps the newest fetch per (ticker, minute), rewriting
-  only the date partitions the batch touches;
-* the quote store recomputes the pregame quote only for matched tickers
-  that received candles in the batch, rewriting only their hash buckets.
+* the candle store receives the batch's rows; the newest fetch per (ticker,
+  minute) is found on reading;
+* the quote store receives new quotes of the matched tickers that got candles
+  in the batch; the latest quote of a ticker counts.
 
-Both merges are idempotent (the survivor is a maximum over a total order),
-so replaying a batch after a restart from the checkpoint never double
+Stored files are never replaced, and both readings are maxima over a total
+order, so replaying a batch after a restart from the checkpoint never double
 counts. No row is held in streaming state; the stored tables are the state.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS, path_exists
-from edgecast.operators.candles import CANDLE_COLUMNS, upsert_candles
+from edgecast.operators.candles import append_candles, stored_fetches
 from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes
 
 FEED_SCHEMA = (
@@ -30,10 +28,6 @@ FEED_SCHEMA = (
     "price map<string,string>, volume_fp string, volume string, fetched_at timestamp, seq int"
 )
 
-# Hash buckets of the quote store; a batch rewrites only the buckets of its tickers.
-QUOTE_BUCKETS = 64
-
-
 def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The candle feed files of ``folder`` as a streaming DataFrame."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -42,32 +36,19 @@ def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.parquet(folder)
 
 
-def _staging(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}.staging/{batch_id}-{uuid.uuid4().hex}"
-
-
 def start_candle_store(
     feed: DataFrame, store_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the newest fetch per contract minute in ``store_path`` as feed rows stream in."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_candles(batch.sparkSession, store_path, batch, _staging(store_path, batch_id))
+        append_candles(batch, store_path)
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_candle_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored candles in ``candle_ingest`` form."""
-    return spark.read.parquet(store_path).select(*CANDLE_COLUMNS)
-
-
-def _quote_bucket(ticker) -> F.Column:
-    return F.pmod(F.xxhash64(ticker), F.lit(QUOTE_BUCKETS)).cast("int")
-
-
 def start_pregame_quotes(
     feed: DataFrame,
     targets: DataFrame,
@@ -81,34 +62,23 @@ def start_pregame_quotes(
 ) -> StreamingQuery:
     """Maintain pregame quotes of ``targets`` (ticker, tipoff) while candles stream in.
 
-    Every batch first merges into the candle store, then requotes the target
-    tickers it touched from the stored candles and replaces their hash
-    buckets in the quote store. ``targets`` should be a materialized table.
+    Every batch is first added to the candle store. The target tickers it
+    touched are then quoted anew from the stored candles of their dates and
+    buckets. ``targets`` should be a materialized table.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        upsert_candles(spark, store_path, batch, _staging(store_path, batch_id))
-        touched = batch.select("ticker").distinct()
-        affected = targets.join(touched, "ticker", "left_semi")
-        stored = read_candle_store(spark, store_path).join(affected.select("ticker"), "ticker", "left_semi")
-        fresh = pregame_quotes(stored, affected, lead_minutes, lookback_hours, salt_buckets).select(*QUOTE_COLUMNS)
-        buckets = affected.select(_quote_bucket(F.col("ticker")).alias("quote_bucket")).distinct()
-        if path_exists(spark, quote_path):
-            previous = spark.read.parquet(quote_path).join(buckets, "quote_bucket", "left_semi")
-            kept = previous.join(affected.select("ticker"), "ticker", "left_anti").select(*QUOTE_COLUMNS)
-        else:
-            kept = fresh.limit(0)
-        merged = kept.unionByName(fresh).withColumn("quote_bucket", _quote_bucket(F.col("ticker")))
-        staging = _staging(quote_path, batch_id)
-        merged.write.mode("overwrite").partitionBy("quote_bucket").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("quote_bucket")
-            .parquet(quote_path)
-        )
+        batch = batch.persist()
+        append_candles(batch, store_path)
+        affected = targets.join(batch.select("ticker").distinct(), "ticker", "left_semi").persist()
+        if not affected.isEmpty():
+            stored = stored_fetches(spark, store_path, affected, lookback_hours)
+            fresh = pregame_quotes(stored, affected, lead_minutes, lookback_hours, salt_buckets, deduplicate=True)
+            versioned = fresh.select(*QUOTE_COLUMNS, F.current_timestamp().alias("quoted_at"), F.lit(batch_id).alias("batch"))
+            versioned.write.mode("append").parquet(quote_path)
+        affected.unpersist()
+        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -117,7 +87,10 @@ def start_pregame_quotes(
 
 def read_quotes(spark: SparkSession, targets: DataFrame, quote_path: str) -> DataFrame:
     """Current quotes of every target: stored ones, and ``missing`` for tickers never quoted."""
-    stored = spark.read.parquet(quote_path).select(*QUOTE_COLUMNS) if path_exists(spark, quote_path) else None
+    stored = None
+    if path_exists(spark, quote_path):
+        latest = F.max_by(F.struct(*QUOTE_COLUMNS), F.struct("quoted_at", "batch")).alias("quote")
+        stored = spark.read.parquet(quote_path).groupBy("ticker").agg(latest).select("quote.*")
     keys = targets.select("ticker")
     missing_cols = [F.lit(None).cast(t).alias(c) for c, t in _QUOTE_TYPES if c not in ("ticker", "quote_status")]
     if stored is None:
