@@ -16,11 +16,12 @@ from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOK
 from edgecast.operators.candles import candle_ingest
 from edgecast.operators.contracts import contract_ingest, event_participants
 from edgecast.operators.matching import match_contracts, settlement_columns, time_band_candidates, unique_on
-from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes, resume_quotes
+from edgecast.operators.quotes import QUOTE_COLUMNS, append_to_log, pregame_quotes, resume_quotes
 from edgecast.operators.schedule import SCHEDULE_COLUMNS, schedule_ingest, with_game_ids, with_schedule_row
 from edgecast.sources import quote_log as log_source
 from edgecast.sources import tables
 from edgecast.sources.candle_feed import candle_fields as feed_fields
+from edgecast.sources.files import written
 
 MATCHED_COLUMNS = (
     "game_id",
@@ -195,24 +196,43 @@ def pregame_quotes_job(spark: SparkSession, base: str) -> DataFrame:
     return Collection(spark, base).quotes
 
 
-def quote_collection_resume_job(spark: SparkSession, base: str) -> DataFrame:
-    """Quotes of the matched tickers: logged ones as logged, the rest computed."""
+def quote_collection_resume_job(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
+    """Quotes of the matched tickers: logged ones as logged, the rest computed.
+
+    With ``log_path``, the log is the table in that folder, and the computed
+    quotes are appended to it, so the next run computes only what is new.
+    """
     job = Collection(spark, base)
-    logged = log_source.quote_log_scan(tables.quote_log(spark, base))
-    return resume_quotes(
-        logged, job.typed_feed, job.targets, job.lead_minutes, job.lookback_hours, job.salt_buckets, deduplicate=True
+    log = spark.read.parquet(log_path) if log_path else tables.quote_log(spark, base)
+    quotes = resume_quotes(
+        log_source.quote_log_scan(log),
+        job.typed_feed,
+        job.targets,
+        job.lead_minutes,
+        job.lookback_hours,
+        job.salt_buckets,
+        deduplicate=True,
     )
+    if log_path:
+        quotes = materialize(quotes)
+        last_line = log.agg(F.max("line_no")).first()[0]
+        computed = quotes.where(~F.col("from_log")).drop("from_log")
+        append_to_log(computed, log_path, 0 if last_line is None else last_line + 1)
+    return quotes
+
 
+def matched_games_job(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """Schedule games linked to their home contracts, with quote and settlement check; written to ``output_path`` if given."""
+    return written(Collection(spark, base).matched, output_path)
 
-def matched_games_job(spark: SparkSession, base: str) -> DataFrame:
-    """Schedule games linked to their home contracts, with quote and settlement check."""
-    return Collection(spark, base).matched
 
+def coverage_audit_job(spark: SparkSession, base: str, run_time=None, output_path: str | None = None) -> DataFrame:
+    """Counts of one collection run; ``run_time`` defaults to the current time.
 
-def coverage_audit_job(spark: SparkSession, base: str, run_time=None) -> DataFrame:
-    """Counts of one collection run; ``run_time`` defaults to the current time."""
+    With ``output_path``, the row is added to the audit table there, and all its rows are returned.
+    """
     stamp = run_time if run_time is not None else F.current_timestamp()
-    return coverage_audit(Collection(spark, base), stamp)
+    return written(coverage_audit(Collection(spark, base), stamp), output_path, "append")
 
 
 def time_band_candidates_job(spark: SparkSession, base: str) -> DataFrame:

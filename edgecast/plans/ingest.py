@@ -22,6 +22,7 @@ from edgecast.operators import contracts as contract_ops
 from edgecast.operators import schedule as schedule_ops
 from edgecast.operators.teams import ticker_code, with_canonical, with_market_team
 from edgecast.sources import quote_log as log_source
+from edgecast.sources.files import written
 from edgecast.sources import tables
 from edgecast.sources.candle_feed import candle_fields as feed_fields
 from edgecast.sources.market_pages import CONTRACT_FIELDS, CONTRACT_PAGES_FLATTEN_SQL, invalid_pages
@@ -37,12 +38,11 @@ def schedule_table_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def schedule_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """One clean row per completed game, UTC tipoff and canonical names."""
+def schedule_ingest(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """One clean row per completed game, UTC tipoff and canonical names; written to ``output_path`` if given."""
     pages = tables.schedule_html(spark, base)
-    return schedule_ops.schedule_ingest(pages, tables.team_aliases(spark, base)).select(
-        *schedule_ops.SCHEDULE_COLUMNS
-    )
+    games = schedule_ops.schedule_ingest(pages, tables.team_aliases(spark, base))
+    return written(games.select(*schedule_ops.SCHEDULE_COLUMNS), output_path)
 
 
 def schedule_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -75,9 +75,10 @@ def contract_pages_flatten(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def contract_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """One settled in-season contract per ticker."""
-    return contract_ops.contract_ingest(tables.market_pages(spark, base), tables.team_aliases(spark, base))
+def contract_ingest(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """One settled in-season contract per ticker; written to ``output_path`` if given."""
+    contracts = contract_ops.contract_ingest(tables.market_pages(spark, base), tables.team_aliases(spark, base))
+    return written(contracts, output_path)
 
 
 def contract_times(spark: SparkSession, base: str) -> DataFrame:
@@ -115,9 +116,10 @@ def candle_fields(spark: SparkSession, base: str) -> DataFrame:
     return feed_fields(tables.candle_feed(spark, base))
 
 
-def candle_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """One typed candle per contract and minute, newest fetch kept."""
-    return candle_ops.candle_ingest(tables.candle_feed(spark, base)).select(*candle_ops.CANDLE_COLUMNS)
+def candle_ingest(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """One typed candle per contract and minute, newest fetch kept; written to ``output_path`` if given."""
+    candles = candle_ops.candle_ingest(tables.candle_feed(spark, base))
+    return written(candles.select(*candle_ops.CANDLE_COLUMNS), output_path)
 
 
 def priced_candles(spark: SparkSession, base: str) -> DataFrame:

@@ -21,6 +21,7 @@ from edgecast.operators.features import (
 )
 from edgecast.operators.metrics import classification_metrics
 from edgecast.plans.collection import Collection
+from edgecast.sources.files import written
 
 
 class MarketAnalysis(Collection):
@@ -86,9 +87,9 @@ def market_report(job: MarketAnalysis) -> DataFrame:
 # Jobs over a folder of stored extracts ------------------------------------------
 
 
-def feature_table_job(spark: SparkSession, base: str) -> DataFrame:
-    """Leakage-safe pregame features of every schedule game."""
-    return MarketAnalysis(spark, base).features.select(*FEATURE_COLUMNS)
+def feature_table_job(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """Leakage-safe pregame features of every schedule game; written to ``output_path`` if given."""
+    return written(MarketAnalysis(spark, base).features.select(*FEATURE_COLUMNS), output_path)
 
 
 def team_game_log_job(spark: SparkSession, base: str) -> DataFrame:
@@ -117,9 +118,9 @@ def elo_ratings_job(spark: SparkSession, base: str) -> DataFrame:
     return MarketAnalysis(spark, base).elo.select("league", "game_id", "source_url", "home_elo", "away_elo", "elo_diff")
 
 
-def analysis_table_job(spark: SparkSession, base: str) -> DataFrame:
-    """Eligible matched games with features, scores, bin and volume quartile."""
-    return MarketAnalysis(spark, base).analysis
+def analysis_table_job(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """Eligible matched games with features, scores, bin and volume quartile; written to ``output_path`` if given."""
+    return written(MarketAnalysis(spark, base).analysis, output_path)
 
 
 def calibration_table_job(spark: SparkSession, base: str) -> DataFrame:

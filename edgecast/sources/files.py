@@ -1,8 +1,8 @@
 """File sources and sinks: CSV tables, JSON record files and JSON reports.
 
 Every reader takes an explicit schema, so nothing is inferred by scanning
-the data, and dates are typed on read. Sinks overwrite or append whole
-folders; a report is one JSON document per row with null fields kept and
+the data, and dates are typed on read. Sinks write a new folder and fail if it
+exists, so no earlier result is lost; logs are appended to. A report is one JSON document per row with null fields kept and
 non-finite numbers refused.
 """
 
@@ -26,12 +26,20 @@ def read_json_arrays(spark: SparkSession, path: str, schema: str | StructType) -
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+def written(df: DataFrame, path: str | None, mode: str = "error") -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and read the folder back; without a path, return ``df`` as it is."""
+    if path is None:
+        return df
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` to the new folder ``path`` as CSV with a header row."""
+    df.write.option("header", True).csv(path)
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_records(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write one JSON object per row, null fields kept; ``mode='append'`` adds to a log folder."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
@@ -60,6 +68,4 @@ def finite_report(df: DataFrame) -> DataFrame:
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write a nested report (one JSON document per row), refusing non-finite numbers at any depth."""
-    finite_report(df).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    finite_report(df).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")).write.text(path)

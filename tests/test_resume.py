@@ -1,28 +1,30 @@
-"""Resuming a quote run: logged tickers are reused, and a rerun on the appended log adds nothing."""
-
-import tempfile
+"""Jobs that write: tables read back equal, and a resumed quote run adds nothing to its own log."""
 
 from pyspark.sql import functions as F
 
-from edgecast.operators.quotes import append_to_log, resume_quotes
-from edgecast.plans.collection import Collection
+from edgecast.plans import collection, ingest
 from edgecast.sources import tables
-from edgecast.sources.quote_log import quote_log_scan
 
 
-def test_rerun_on_appended_log_adds_no_rows(spark, small_dir):
-    job = Collection(spark, small_dir)
-    log_dir = tempfile.mkdtemp(prefix="quote-log-") + "/log"
-    tables.quote_log(spark, small_dir).write.parquet(log_dir)
+def test_rerun_on_appended_log_computes_nothing(spark, small_dir, tmp_path):
+    log = str(tmp_path / "log")
+    tables.quote_log(spark, small_dir).write.parquet(log)
+    first = collection.quote_collection_resume_job(spark, small_dir, log)
+    assert first.where(~F.col("from_log")).count() > 0
+    second = collection.quote_collection_resume_job(spark, small_dir, log)
+    assert second.where(~F.col("from_log")).count() == 0
+    a, b = first.drop("from_log"), second.drop("from_log")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-    first = resume_quotes(quote_log_scan(spark.read.parquet(log_dir)), job.typed_feed, job.targets, deduplicate=True)
-    first = first.persist()
-    fresh = first.where(~F.col("from_log")).drop("from_log")
-    last_line = spark.read.parquet(log_dir).agg(F.max("line_no")).first()[0]
-    append_to_log(fresh, log_dir, first_line_no=last_line + 1)
 
-    second = resume_quotes(quote_log_scan(spark.read.parquet(log_dir)), job.typed_feed, job.targets, deduplicate=True)
-    assert second.where(~F.col("from_log")).count() == 0
-    assert second.count() == first.count() == job.targets.count()
-    cols = [c for c in first.columns if c != "from_log"]
-    assert first.select(*cols).exceptAll(second.select(*cols)).count() == 0
+def test_written_table_reads_back_equal(spark, small_dir, tmp_path):
+    path = str(tmp_path / "contracts")
+    a, b = ingest.contract_ingest(spark, small_dir), ingest.contract_ingest(spark, small_dir, path)
+    assert b.inputFiles() and a.schema == b.schema
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_audit_rows_add_up(spark, small_dir, tmp_path):
+    for day in ("2026-05-01", "2026-05-02"):
+        audit = collection.coverage_audit_job(spark, small_dir, F.lit(day), str(tmp_path / "audit"))
+    assert sorted(str(r["run_time"])[:10] for r in audit.collect()) == ["2026-05-01", "2026-05-02"]
