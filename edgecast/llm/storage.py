@@ -11,20 +11,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgecast.config import shared_root
+
 BROADCAST_ROWS = 100_000  # stored tables of numbers and short keys up to this size are broadcast
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder below the session's checkpoint folder.
-
-    The cluster names that folder in ``spark.checkpoint.dir``. Only a session
-    without one, as in a local trial, gets a temporary folder of its own.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="edgecast-shared-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """Name a new folder below the session's shared folder."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
