@@ -3,7 +3,8 @@
 Each game becomes two team rows (home and away). Form and rest are window
 functions partitioned by team and ordered chronologically, framed to end one
 row before the current game, so a game's own result never reaches its
-features. Elo ratings are a recurrence shared by all teams of a league, so
+features. A game without a result (``home_win`` null) gets features like any
+other but never counts towards those of later games. Elo ratings are a recurrence shared by all teams of a league, so
 they are an ordered fold: games are hash-partitioned by league, sorted
 within partitions and streamed through a small per-team rating state.
 """
@@ -26,8 +27,9 @@ def team_game_log(games: DataFrame) -> DataFrame:
     """Two rows per schedule row: the home side (won = home_win, margin = point_diff)
     and the away side (won = 1 - home_win, margin = -point_diff).
 
-    ``game_no`` numbers each team's rows from 1 in chronological order within
-    its league. ``games`` needs ``game_id`` and ``schedule_row``.
+    ``game_no`` numbers each team's finished games from 1 in chronological order
+    within its league; an unplayed game has the number of the next one to be
+    finished. ``games`` needs ``game_id`` and ``schedule_row``.
     """
     sides = F.array(
         F.struct(
@@ -44,8 +46,8 @@ def team_game_log(games: DataFrame) -> DataFrame:
         ),
     )
     log = games.select(*GAME_IDENTITY, *GAME_ORDER, F.inline(sides))
-    w = Window.partitionBy("league", "team").orderBy(*GAME_ORDER)
-    return log.withColumn("game_no", F.row_number().over(w).cast("bigint"))
+    earlier = Window.partitionBy("league", "team").orderBy(*GAME_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    return log.withColumn("game_no", F.count("won").over(earlier) + 1)
 
 
 def _team_window() -> Window:
@@ -59,7 +61,7 @@ def rolling_form(log: DataFrame, windows: tuple[int, ...] = FORM_WINDOWS) -> Dat
     """
     out = log
     for n in windows:
-        frame = _team_window().rowsBetween(-n, -1)
+        frame = _team_window().rangeBetween(-n, -1)
         out = out.withColumn(f"win_pct_{n}", F.avg(F.col("won").cast("double")).over(frame))
         out = out.withColumn(f"point_diff_{n}", F.avg("margin").over(frame))
     return out
@@ -68,7 +70,8 @@ def rolling_form(log: DataFrame, windows: tuple[int, ...] = FORM_WINDOWS) -> Dat
 def rest_days(log: DataFrame) -> DataFrame:
     """Add ``rest_days`` (days between games minus one, at least 0; null for a first game)
     and ``back_to_back`` (1 when rest is 0, else 0)."""
-    prev = F.lag("game_date").over(_team_window())
+    finished = F.when(F.col("won").isNotNull(), F.col("game_date"))
+    prev = F.max(finished).over(_team_window().rangeBetween(-1, -1))
     days = F.datediff(F.col("game_date"), prev) - 1
     rest = F.when(prev.isNotNull(), F.greatest(days, F.lit(0))).cast("int")
     return log.withColumn("rest_days", rest).withColumn(
@@ -98,6 +101,8 @@ def _elo_fold(start: float, k: float, home_advantage: float, scale: float):
                 h = ratings.get(hk, start)
                 a = ratings.get(ak, start)
                 home_elo[i], away_elo[i] = h, a
+                if pd.isna(wins[i]):
+                    continue
                 expected = 1.0 / (1.0 + 10.0 ** (-(h + home_advantage - a) / scale))
                 shift = k * (wins[i] - expected)
                 ratings[hk] = h + shift
@@ -124,7 +129,8 @@ def elo_ratings(
     Every team starts at ``start``. After emitting the pregame ratings, the home
     team gains ``k * (home_win - E)`` and the away team loses it, with
     ``E = 1 / (1 + 10^(-(home + home_advantage - away) / scale))``.
-    ``elo_diff`` excludes the home advantage. Leagues are independent and run
+    ``elo_diff`` excludes the home advantage. An unplayed game (``home_win``
+    null) gets ratings but changes none. Leagues are independent and run
     in parallel; within a league only the ratings are held in memory.
     """
     cols = ["league", "schedule_row", "game_id", "source_url", "home_team", "away_team", "home_win", *GAME_ORDER]

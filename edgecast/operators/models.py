@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgecast.config import (
@@ -123,6 +123,41 @@ def predict(model, rows: DataFrame, out: str = "probability_home") -> DataFrame:
     )
 
 
+FITTED_LOGISTIC = (
+    "training_rows bigint, intercept double, "
+    "weights array<struct<median: double, mean: double, scale: double, coefficient: double>>"
+)
+
+
+def fit_logistic(train: DataFrame, l2_penalty: float, features: tuple[str, ...] = MODEL_FEATURES) -> tuple:
+    """Fit preprocessing and an L2 logistic regression on raw model rows; one row of ``FITTED_LOGISTIC``.
+
+    Fails unless the rows hold both outcomes and a value of every feature.
+    """
+    rows, outcomes = train.agg(F.count(F.lit(1)), F.count_distinct("home_win")).first()
+    if outcomes != 2:
+        raise ValueError("training rows must hold both outcomes")
+    stats = fit_preprocessor(train, features)
+    fitted = {r["feature"]: r for r in stats.collect()}
+    vectors = sized(assemble(standardize_wide(train, stats, features), features), rows)
+    model = fit_family("logistic_regression", vectors, {"l2_penalty": l2_penalty}, rows)
+    weights = [
+        (fitted[f]["median"], fitted[f]["mean"], fitted[f]["scale"], float(c))
+        for f, c in zip(features, model.coefficients.toArray())
+    ]
+    return rows, float(model.intercept), weights
+
+
+def logistic_probability(features: tuple[str, ...] = MODEL_FEATURES) -> Column:
+    """Home-win probability of a raw model row that carries the columns of ``FITTED_LOGISTIC``."""
+    score = F.col("intercept")
+    for i, name in enumerate(features):
+        w = F.col("weights")[i]
+        x = F.coalesce(F.col(name).cast("double"), w["median"])
+        score = score + w["coefficient"] * (x - w["mean"]) / w["scale"]
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+
+
 def model_summary_row(family: str, model, params: dict, features: tuple[str, ...], training_rows: int) -> dict:
     """Parameters, training rows, and intercept and coefficients or the tree count."""
     row = {"family": family, "parameters": {k: float(v) for k, v in params.items()}, "training_rows": training_rows}

@@ -81,6 +81,28 @@ def window_candles(
     return salted.join(salted_targets, ["ticker", "__salt"], "inner").where((ts_us >= lo) & (ts_us <= hi))
 
 
+def _priced_window(
+    candles: DataFrame,
+    targets: DataFrame,
+    lead_minutes: float,
+    lookback_hours: float,
+    salt_buckets: int,
+    deduplicate: bool,
+) -> DataFrame:
+    """Candles inside the windows with usability and price; of repeated fetches of a minute only the newest."""
+    if "candle_ts" not in candles.columns:
+        candles = candles.withColumn("candle_ts", F.timestamp_seconds(F.col("end_period_ts")))
+    inside = window_candles(candles, targets, lead_minutes, lookback_hours, salt_buckets)
+    if deduplicate:
+        values = ("yes_bid", "yes_ask", "last_trade", "volume")
+        newest = F.max(F.struct(*[F.col(c) for c in ("fetched_at", "seq", *values)])).alias("r")
+        inside = inside.groupBy("ticker", "__salt", "end_period_ts", "candle_ts", "__tipoff").agg(newest).select(
+            "ticker", "__salt", "end_period_ts", "candle_ts", "__tipoff",
+            *[F.col("r").getField(c).alias(c) for c in ("seq", *values)],
+        )
+    return priced(inside)
+
+
 def pregame_quotes(
     candles: DataFrame,
     targets: DataFrame,
@@ -103,17 +125,7 @@ def pregame_quotes(
     the per-minute survivor is found inside the (ticker, salt) partitions of
     the join, with no further exchange.
     """
-    if "candle_ts" not in candles.columns:
-        candles = candles.withColumn("candle_ts", F.timestamp_seconds(F.col("end_period_ts")))
-    inside = window_candles(candles, targets, lead_minutes, lookback_hours, salt_buckets)
-    if deduplicate:
-        values = ("yes_bid", "yes_ask", "last_trade", "volume")
-        newest = F.max(F.struct(*[F.col(c) for c in ("fetched_at", "seq", *values)])).alias("r")
-        inside = inside.groupBy("ticker", "__salt", "end_period_ts", "candle_ts", "__tipoff").agg(newest).select(
-            "ticker", "__salt", "end_period_ts", "candle_ts", "__tipoff",
-            *[F.col("r").getField(c).alias(c) for c in ("seq", *values)],
-        )
-    inside = priced(inside)
+    inside = _priced_window(candles, targets, lead_minutes, lookback_hours, salt_buckets, deduplicate)
     order = F.when(F.col("usable"), F.struct("candle_ts", "seq"))
     best = F.struct(*[F.col(c) for c in _BEST])
     partial = inside.groupBy("ticker", "__salt").agg(
@@ -142,6 +154,31 @@ def pregame_quotes(
     )
 
 
+def prices_by_lead(
+    candles: DataFrame,
+    targets: DataFrame,
+    leads: tuple[int, ...],
+    lookback_hours: float = QUOTE_LOOKBACK_HOURS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    deduplicate: bool = False,
+) -> DataFrame:
+    """The price of every target at several leads before tipoff, in minutes: one column ``price_<lead>`` each.
+
+    Each is the price that :func:`pregame_quotes` finds with that lead, null
+    without a usable candle. The candles are read and reduced once for all leads.
+    """
+    inside = _priced_window(candles, targets, min(leads), lookback_hours, salt_buckets, deduplicate)
+    before_tip = F.unix_micros("__tipoff") - F.unix_micros("candle_ts")
+    known = {lead: F.col("usable") & (before_tip >= int(lead * 60_000_000)) for lead in leads}
+    prices = inside.groupBy("ticker").agg(
+        *[
+            F.max_by("market_prob", F.when(known[lead], F.struct("candle_ts", "seq"))).alias(f"price_{lead}")
+            for lead in leads
+        ]
+    )
+    return targets.join(prices, "ticker", "left")
+
+
 def resume_quotes(
     logged: DataFrame,
     candles: DataFrame,

@@ -25,6 +25,9 @@ SCHEDULE_COLUMNS = (
     "source_url",
 )
 
+# What tells one game from another, whatever page lists it.
+GAME_KEY = ("league", "game_date", "away_team", "home_team")
+
 
 def tipoff_utc(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add ``game_date`` and ``tipoff_time_utc`` to schedule table rows.
@@ -50,12 +53,10 @@ def game_id(game_date: Column, away: Column, home: Column) -> Column:
     )
 
 
-def clean_schedule(rows: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Completed games from schedule table rows.
+def listed_games(rows: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Schedule table rows with a date, tipoff and both teams, played or not.
 
-    Drops repeated header rows and rows lacking a date, tipoff, team or
-    numeric score; derives ``home_win`` (a tie is 0) and ``point_diff``; then
-    keeps distinct whole rows, so one game on two pages stays twice.
+    Drops repeated header rows; a score that is not a number is null.
     """
     body = rows.where(F.coalesce(F.col("date_text") != "Date", F.lit(True)))
     # An empty team cell is a missing team, not a team named ''.
@@ -66,11 +67,21 @@ def clean_schedule(rows: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE)
     scored = named.withColumn("away_score", to_double(F.col("pts"))).withColumn(
         "home_score", to_double(F.col("pts_1"))
     )
-    required = ["game_date", "tipoff_time_utc", "away_team", "home_team", "away_score", "home_score"]
-    complete = scored.dropna(subset=required)
-    league = F.col("league") if "league" in rows.columns else F.lit(None).cast("string")
+    if "league" not in rows.columns:
+        scored = scored.withColumn("league", F.lit(None).cast("string"))
+    return scored.dropna(subset=["game_date", "tipoff_time_utc", "away_team", "home_team"])
+
+
+def clean_schedule(rows: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Completed games from schedule table rows.
+
+    Keeps listed games with two numeric scores; derives ``home_win`` (a tie is
+    0) and ``point_diff``; then keeps distinct whole rows, so one game on two
+    pages stays twice.
+    """
+    complete = listed_games(rows, aliases, zone).dropna(subset=["away_score", "home_score"])
     games = complete.select(
-        league.alias("league"),
+        "league",
         "game_date",
         "tipoff_time_utc",
         "away_team",
@@ -84,6 +95,26 @@ def clean_schedule(rows: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE)
     return games.distinct()
 
 
+def upcoming_games(rows: DataFrame, aliases: DataFrame, finished: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Listed games without a final score that are not among the ``finished`` ones.
+
+    One row per game, with the columns of the clean schedule and null result.
+    Of repeated listings the one on the latest fetched page counts, then the
+    one on the page with the higher id, then the lower one on the page.
+    """
+    open_games = listed_games(rows, aliases, zone).where(F.col("away_score").isNull() | F.col("home_score").isNull())
+    latest = F.struct("fetched_at", "page_id", "row_pos")
+    one_each = open_games.groupBy(*GAME_KEY).agg(
+        F.max_by("tipoff_time_utc", latest).alias("tipoff_time_utc"), F.max_by("source_url", latest).alias("source_url")
+    )
+    results = {"away_score": "double", "home_score": "double", "home_win": "int", "point_diff": "double"}
+    return (
+        one_each.join(finished.select(*GAME_KEY), list(GAME_KEY), "left_anti")
+        .withColumns({name: F.lit(None).cast(kind) for name, kind in results.items()})
+        .select(*SCHEDULE_COLUMNS)
+    )
+
+
 def schedule_ingest(pages: DataFrame, aliases: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Stored schedule pages to clean games (table extraction, then cleaning)."""
     return clean_schedule(schedule_table_rows(pages), aliases, zone)
