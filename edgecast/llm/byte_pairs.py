@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import defaultdict
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def _by_hash(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The order of a block's distinct words by hash, and the sorted hashes."""
+def token_table(rank_file: str) -> dict[int, bytes]:
+    """The bytes of every token id."""
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
+
+
+def _decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
     import xxhash
 
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    order = np.argsort(hashes, kind="stable")
-    return order, hashes[order]
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def _pack_words(words: list[bytes]) -> tuple[bytes, bytes]:
@@ -58,28 +64,40 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places:
 
 
 def encode_corpus(
-    docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    rank_file: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    pattern: str = SPLIT_PATTERN,
+    decode: bool = False,
 ) -> DataFrame:
     """Encode every whole text: ``id``, ``n_tokens`` and ``ids`` (unsigned 32-bit little-endian integers).
 
     A null text counts as empty and has no ids. Each row gives one row, repeated
-    keys and rows included. No special tokens are recognised.
+    keys and rows included. No special tokens are recognised. With ``decode``
+    the ids are decoded again at once, in the same workers, and ``data`` holds
+    the bytes, as :func:`decode_corpus` would add them later.
     """
     ranks = read_ranks(rank_file)
+    tokens = token_table(rank_file) if decode else {}
     buckets = block_count(docs, text_col)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def cut(batches):
-        """Documents in blocks: distinct words once, and each document as places in that list."""
+        """Documents in blocks: distinct words once, by hash, and each document as places in that list."""
         import regex
         import xxhash
 
         split = regex.compile(pattern)
 
         def block(kind: pa.DataType) -> pa.RecordBatch:
-            lengths, words = _pack_words([word.encode() for word in index])
-            flat = packed(np.concatenate(places))
+            found = [word.encode() for word in index]
+            order = np.argsort(_hashes(found), kind="stable")
+            lengths, words = _pack_words([found[i] for i in order])
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order), dtype=np.uint32)
+            flat = packed(place[np.concatenate(places)])
             number = xxhash.xxh3_64_intdigest(flat + words) >> 1  # the same when a lost task runs again
             columns = {
                 "block": pa.array([number], pa.int64()),
@@ -112,9 +130,8 @@ def encode_corpus(
 
     def ask(table: pa.Table) -> pa.Table:
         words = _unpack_words(table["lengths"][0].as_py(), table["data"][0].as_py())
-        order, hashes = _by_hash(words)
-        cuts = np.searchsorted(split_by_bucket(hashes, buckets), np.arange(buckets + 1))
-        sent = [_pack_words([words[i] for i in order[a:b]]) for a, b in zip(cuts, cuts[1:])]
+        cuts = np.searchsorted(split_by_bucket(_hashes(words), buckets), np.arange(buckets + 1))
+        sent = [_pack_words(words[a:b]) for a, b in zip(cuts, cuts[1:])]
         return pa.table(
             {
                 "bucket": pa.array(range(buckets), pa.int32()),
@@ -128,13 +145,14 @@ def encode_corpus(
         import tiktoken
 
         encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}  # ids as 32-bit integers, a fraction of the size of a list
         answers = []
         for lengths, data in zip(table["lengths"], table["data"]):
             words = _unpack_words(lengths.as_py(), data.as_py())
-            known.update((word, encoding.encode_ordinary(word.decode())) for word in words if word not in known)
+            known.update((word, array("I", encoding.encode_ordinary(word.decode())).tobytes()) for word in words if word not in known)
             ids = [known[word] for word in words]
-            answers.append((packed(np.fromiter(map(len, ids), np.uint32, len(ids))), packed(np.fromiter(chain.from_iterable(ids), np.uint32))))
+            counts = np.fromiter(map(len, ids), np.uint32, len(ids)) // np.uint32(4)
+            answers.append((packed(counts), packed(np.frombuffer(b"".join(ids), np.uint32))))
         lengths, data = zip(*answers)
         return pa.table({"bucket": table["bucket"], "block": table["block"], "lengths": pa.array(lengths, pa.binary()), "data": pa.array(data, pa.binary())})
 
@@ -142,36 +160,34 @@ def encode_corpus(
         answers = answers.sort_by("bucket")
         lengths = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers["lengths"]]).astype(np.int64)
         ids = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers["data"]])
-        order, _ = _by_hash(_unpack_words(table["lengths"][0].as_py(), table["data"][0].as_py()))
-        sorted_place = np.empty(len(order), np.int64)
-        sorted_place[order] = np.arange(len(order))
         starts = np.cumsum(lengths) - lengths
         keys, coded = [], []
         for block in range(table.num_rows):  # equal blocks share their number
             places, end = unpacked(table["places"][block].as_py(), "<u4"), 0
             for count in table["counts"][block].as_py():
-                coded.append(_gather(ids, starts, lengths, sorted_place[places[end : end + count]]).tobytes())
+                coded.append(_gather(ids, starts, lengths, places[end : end + count]).tobytes())
                 end += count
             keys.append(table["keys"][block].values)
-        return pa.table(
-            {"id": pa.concat_arrays(keys), "n_tokens": pa.array([len(x) // 4 for x in coded], pa.int64()), "ids": pa.array(coded, pa.binary())}
-        )
+        out = {"id": pa.concat_arrays(keys), "n_tokens": pa.array([len(x) // 4 for x in coded], pa.int64()), "ids": pa.array(coded, pa.binary())}
+        if decode:
+            out["data"] = pa.array((_decoded(ids, tokens) for ids in coded), pa.binary())
+        return pa.table(out)
 
     message = "bucket int, block bigint, lengths binary, data binary"
     layout = f"block bigint, keys array<{id_type}>, counts array<int>, places binary, lengths binary, data binary"
     blocks = rows.mapInArrow(cut, layout).repartition(buckets, "block")
     answers = blocks.groupBy("block").applyInArrow(ask, message).groupBy("bucket").applyInArrow(encode, message)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, f"id {id_type}, n_tokens bigint, ids binary")
+    result = f"id {id_type}, n_tokens bigint, ids binary" + (", data binary" if decode else "")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, result)
 
 
 def decode_corpus(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``data``, the bytes that the ids stand for, to rows with ``ids``."""
-    token_bytes = {rank: token for token, rank in read_ranks(rank_file).items()}
+    tokens = token_table(rank_file)
 
     def decode(batches):
         for batch in batches:
-            data = [b"".join(map(token_bytes.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist())) for ids in batch["ids"]]
-            yield batch.append_column("data", pa.array(data, pa.binary()))
+            yield batch.append_column("data", pa.array((_decoded(ids.as_py(), tokens) for ids in batch["ids"]), pa.binary()))
 
     columns = [f"`{name}` {kind}" for name, kind in encoded.dtypes]
     return encoded.mapInArrow(decode, ", ".join([*columns, "data binary"]))
@@ -180,7 +196,7 @@ def decode_corpus(encoded: DataFrame, rank_file: str) -> DataFrame:
 def round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Encode all documents and decode them again; list token counts and digests of ids and decoded bytes."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    decoded = decode_corpus(encode_corpus(read_table(spark, base, "documents"), rank_file), rank_file)
+    decoded = encode_corpus(read_table(spark, base, "documents"), rank_file, decode=True)
     return decoded.select(
         F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256")
     )

@@ -75,6 +75,7 @@ def test_byte_pairs_equal_the_library_and_decode(spark, docs, small_blocks):
     for row, text in zip(rows, odd_texts(), strict=True):
         assert np.frombuffer(row["ids"], "<u4").tolist() == encoding.encode_ordinary(text or "")
         assert row["data"].decode() == (text or "")
+    assert byte_pairs.encode_corpus(docs, path, decode=True).orderBy("id").collect() == rows
 
 
 def test_shards_match_the_mixture(spark, monkeypatch):
