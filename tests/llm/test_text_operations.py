@@ -227,6 +227,21 @@ def test_main_text(spark):
     assert main_text.shared_lines([1, 2, 3, 2, 4], [2, 3, 9, 4]) == {1, 2, 4}
 
 
+@pytest.mark.parametrize(
+    "page, lines",
+    [
+        ('<main class="has-sidebar"><p>Text</main>', ["Text"]),
+        ('<div class="no-banner"><article class="post share">Text</article></div>', ["Text"]),
+        ('<form class="banner"><article>Text</article><div class="comments"><article>me</article></div></form>', ["Text"]),
+        ('<article><h2 id="related-work">Title</h2><section id="search-methods">Text</section></article>', ["Title", "Text"]),
+        ('<article><h2 id="search">Title</h2><a data-id="ad" href="?id=ad">Text</a></article>', ["Title", "Text"]),
+        ('<article>Text<div class="page__share">x</div><div id="ad-1">x</div><p class="wide promo">x</p></article>', ["Text"]),
+    ],
+)
+def test_only_whole_labels_mark_an_aside(page, lines):
+    assert main_text.read_lines(page) == (lines, True)
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(1)
     rows = []
