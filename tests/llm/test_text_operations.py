@@ -242,6 +242,23 @@ def test_only_whole_labels_mark_an_aside(page, lines):
     assert main_text.read_lines(page) == (lines, True)
 
 
+@pytest.mark.parametrize(
+    "page, lines",
+    [
+        ('<p class="promo">Buy<p>Two<p>Three', ["Two", "Three"]),
+        ('<p class="promo">Buy <b>now<hr>Two<div>Three</div>', ["Two", "Three"]),
+        ('<div><p class="promo">Buy</div>Two', ["Two"]),
+        ('<ul><li class="ad">Buy<ul><li>now</ul><li>Two</ul>Three', ["Two", "Three"]),
+        ('<ul><li>One<li class="ad"><p>Buy</ul>Two', ["One", "Two"]),
+        ('<dl><dt class="ad">Buy<dd>Two<dd class="ad">Buy<dt>Three</dl>', ["Two", "Three"]),
+        ('<table><tr><td class="menu">Home<td>Two<tr class="ad"><td>Buy<tr><td>Three</table>', ["Two", "Three"]),
+        ('<div>One <span class="ad">Buy</div>Two', ["One", "Two"]),
+    ],
+)
+def test_asides_without_an_end_tag_end(page, lines):
+    assert main_text.read_lines(page) == (lines, False)
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(1)
     rows = []
