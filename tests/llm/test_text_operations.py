@@ -259,6 +259,17 @@ def test_asides_without_an_end_tag_end(page, lines):
     assert main_text.read_lines(page) == (lines, False)
 
 
+def test_short_articles_in_a_long_template(spark):
+    template = "".join(f"<p>Menu {i}</p>" for i in range(41))
+    stories = {i: [f"Story {i} line {k}" for k in range(9)] for i in range(8)}
+    stories[20] = [*stories[2][:8], "Printed today"]  # the same article at another address
+    rows = [(i, f"http://a.org/{i}", template + "".join(f"<p>{line}</p>" for line in story)) for i, story in stories.items()]
+    rows += [(30 + i, f"http://b.org/{i}", "<p>Only</p><p>article</p>") for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert got == {i: "\n\n".join(story) for i, story in stories.items()} | {30 + i: "Only\n\narticle" for i in range(4)}
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(1)
     rows = []
