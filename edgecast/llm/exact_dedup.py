@@ -5,11 +5,15 @@ locator (file and row). A streaming aggregation keyed by digest keeps, on disk,
 how often a text was seen and which copy is to stay: the one with the largest
 identifier, then the largest locator. The state outlives the run, so later
 documents are compared with all earlier ones. Copies are finally compared byte
-for byte with the document that stays.
+for byte with the document that stays and, through its locator, with the one
+that stayed before.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,30 +54,52 @@ def known_texts(spark: SparkSession, store: str) -> DataFrame:
     return state.select("key.digest", F.col(f"value.`{stays}`").alias("stays"), F.col(f"value.`{copies}`").alias("copies"))
 
 
+def _earlier_texts(rows: DataFrame, store: str, text_col: str) -> DataFrame | None:
+    """``digest`` and ``earlier``, the text that stayed before, of the rows' texts that came in earlier calls; None without any."""
+    spark = rows.sparkSession
+    try:
+        arrivals = spark.read.parquet(f"{store}/arrivals")
+    except AnalysisException:
+        return None
+    stayed = arrivals.join(rows.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.max(F.struct("id", "at")).alias("stayed"))
+    stayed = stored(stayed.select("digest", F.col("stayed.at").alias("_at")), "earlier-copies")
+    files = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(row["file"])) for row in stayed.select("_at.file").distinct().collect()]
+    if not files:
+        return None
+    texts = with_locator(spark.read.parquet(*files)).select("_at", F.coalesce(F.col(text_col), F.lit("")).alias("earlier"))
+    return texts.join(stayed, "_at").select("digest", "earlier")
+
+
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", store: str | None = None) -> DataFrame:
     """One row per document: ``id``, ``at``, ``keep_id``, ``copies``, ``kept`` and ``digest``.
 
     Texts are equal when their bytes are; null counts as empty. A null
     identifier is smaller than any other. Exactly one row of each text is kept,
     also where whole rows repeat. Should two different texts ever share a
-    digest, the job fails rather than drop one.
+    digest, the job fails rather than drop one. With a ``store`` that goes on,
+    the files of earlier documents must still be there, with the same text column.
     """
     spark = docs.sparkSession
+    goes_on = store is not None
     store = store or shared_folder(spark, "exact-dedup")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = with_locator(docs).select(F.col(id_col).alias("id"), F.col("_at").alias("at"), text.alias("text"), F.sha2(text, 256).alias("digest"))
+    earlier = _earlier_texts(rows, store, text_col) if goes_on else None
     absorb(rows.select("digest", "id", "at"), store)
 
     # Only texts seen more than once travel on, spread so that no task meets all copies of one.
     spread = F.ceil(F.col("copies") / COPIES_PER_TASK).cast("int")
     known = rows.join(known_texts(spark, store), "digest").withColumn("text", F.when(F.col("copies") > 1, F.col("text")))
     known = known.withColumn("kept", F.col("at") == F.col("stays.at"))
-    originals = known.where("kept and copies > 1").select(
-        "digest", F.explode(F.sequence(F.lit(0), spread - 1)).alias("part"), F.col("text").alias("original")
-    )
-    copies = known.withColumn("part", F.pmod(F.xxhash64("at"), spread).cast("int"))
-    same = F.when(F.col("original") != F.col("text"), F.raise_error(F.lit("two texts share a digest")).cast("boolean")).otherwise(F.col("kept"))
-    return copies.join(originals, ["digest", "part"], "left").select("id", "at", F.col("stays.id").alias("keep_id"), "copies", same.alias("kept"), "digest")
+    parts = F.explode(F.sequence(F.lit(0), spread - 1)).alias("part")
+    originals = known.where("kept and copies > 1").select("digest", parts, F.col("text").alias("original"))
+    copies = known.withColumn("part", F.pmod(F.xxhash64("at"), spread).cast("int")).join(originals, ["digest", "part"], "left")
+    differs = F.col("original") != F.col("text")
+    if earlier is not None:
+        copies = copies.join(earlier.join(known_texts(spark, store), "digest").select("digest", parts, "earlier"), ["digest", "part"], "left")
+        differs |= F.col("earlier") != F.col("text")
+    same = F.when(differs, F.raise_error(F.lit("two texts share a digest")).cast("boolean")).otherwise(F.col("kept"))
+    return copies.select("id", "at", F.col("stays.id").alias("keep_id"), "copies", same.alias("kept"), "digest")
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -136,6 +136,18 @@ def test_state_goes_on_with_later_documents(spark):
     assert (row["keep_id"], row["copies"], row["kept"]) == (9, 2, True)
 
 
+@pytest.mark.parametrize("later_id", [1, 9])
+def test_later_documents_are_compared_with_earlier_texts(spark, monkeypatch, tmp_path, later_id):
+    monkeypatch.setattr(F, "sha2", lambda text, bits: F.substring(text, 1, 1))  # a digest that texts easily share
+    store, layout = shared_folder(spark, "test"), "doc_id long, text string"
+    spark.createDataFrame([(5, "apple"), (6, "bread")], layout).write.parquet(f"{tmp_path}/a [1] b%20c")
+    exact_dedup.find_copies(spark.read.parquet(f"{tmp_path}/a \\[1\\] b%20c"), store=store).collect()
+    same = exact_dedup.find_copies(spark.createDataFrame([(later_id, "bread")], layout), store=store).first()
+    assert (same["copies"], same["kept"]) == (2, later_id == 9)
+    with pytest.raises(Exception, match="two texts share a digest"):
+        exact_dedup.find_copies(spark.createDataFrame([(later_id, "avocado")], layout), store=store).collect()
+
+
 def test_near_links_connect_what_is_near(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "TILE", 16)
     rng = random.Random(3)
