@@ -1,11 +1,11 @@
-"""Passages that repeat earlier text, found by relative Lempel-Ziv parsing.
+"""Passages that repeat earlier text, found by the hashes of their word windows.
 
 The corpus, in document order, is cut into reference blocks. Each block has an
-index: the hashes of all its windows of ``WINDOW`` words. A document is parsed
-from left to right into factors, each as long as its windows keep occurring
-earlier in one reference block, its own up to that point included. Indexes meet
-in buckets by hash, so every block is looked up in every earlier one without
-comparing blocks pairwise. A window that spans the boundary of two factors is
+index: the hashes of all its windows of ``WINDOW`` words. Each window of a
+document is given the first reference block that has it earlier, its own up to
+that point included, and neighbouring windows with the same block are one
+factor. Indexes meet in buckets by hash, so every block is looked up in every
+earlier one without comparing blocks pairwise. A window that spans the boundary of two factors is
 looked up like any other, so nothing between factors is missed.
 """
 
