@@ -22,6 +22,13 @@ def block_count(docs: DataFrame, text_col: str = "text") -> int:
     return total // BLOCK_BYTES + 1
 
 
+def row_ranges(sizes: list[int], most: int) -> list[tuple[int, int]]:
+    """Cut rows into ranges that each hold about ``most`` bytes; one row may be larger."""
+    part = np.cumsum([0, *sizes[:-1]]) // most
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    return [(a, b) for a, b in zip(edges, edges[1:]) if a < b]
+
+
 def packed(values: np.ndarray) -> bytes:
     """Numbers as bytes, sorted by significance so that they compress, and compressed."""
     import zstandard
