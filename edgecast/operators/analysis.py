@@ -48,7 +48,7 @@ SCHEDULE_ROW_KEY = ["league", "game_date", "home_team", "away_team", "source_url
 
 def attach_features(matched: DataFrame, features: DataFrame) -> DataFrame:
     """One-to-one left join of matched games to features on the schedule row; fails on repeats."""
-    feature_cols = [c for c in FEATURE_COLUMNS if c not in ("league", "game_date", "home_team", "away_team")]
+    feature_cols = [c for c in FEATURE_COLUMNS if c not in SCHEDULE_ROW_KEY]
     right = features.select(*SCHEDULE_ROW_KEY, *feature_cols)
     left = unique_on(matched, SCHEDULE_ROW_KEY, "matched games")
     return left.join(unique_on(right, SCHEDULE_ROW_KEY, "features"), SCHEDULE_ROW_KEY, "left")

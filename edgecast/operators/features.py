@@ -150,6 +150,7 @@ FEATURE_COLUMNS = (
     "game_date",
     "home_team",
     "away_team",
+    "source_url",
     "home_win_pct_5",
     "away_win_pct_5",
     "recent_win_pct_5_diff",
@@ -177,7 +178,7 @@ def feature_table(games: DataFrame, elo: DataFrame | None = None, **elo_kwargs)
     """All pregame features of every schedule row, home minus away differences included.
 
     ``games`` are clean schedule rows with ``game_id`` and ``schedule_row``.
-    Keeps ``schedule_row``, ``source_url`` and ``game_id`` beside the feature
+    Keeps ``schedule_row`` and ``game_id`` beside the feature
     columns so callers can join one-to-one on the schedule row. ``elo`` may
     pass ratings already computed by :func:`elo_ratings`.
     """

@@ -27,6 +27,7 @@ from edgecast.sources import tables
 from edgecast.sources.candle_feed import candle_fields as feed_fields
 from edgecast.sources.market_pages import CONTRACT_FIELDS, CONTRACT_PAGES_FLATTEN_SQL, invalid_pages
 from edgecast.sources.market_pages import contract_pages_flatten as flatten_pages
+from edgecast.sources.page_tables import page_tables as table_grids
 from edgecast.sources.schedule_pages import SCHEDULE_TABLE_ROWS_SQL
 from edgecast.sources.schedule_pages import schedule_table_rows as table_rows
 
@@ -38,6 +39,11 @@ def schedule_table_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def page_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Every table of every stored schedule page as a grid of cells."""
+    return table_grids(tables.schedule_html(spark, base))
+
+
 def schedule_ingest(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
     """One clean row per completed game, UTC tipoff and canonical names; written to ``output_path`` if given."""
     pages = tables.schedule_html(spark, base)
@@ -168,6 +174,7 @@ __all__ = [
     "event_participants",
     "game_ids",
     "page_quarantine",
+    "page_tables",
     "priced_candles",
     "quote_log_scan",
     "quote_log_skipped",

@@ -1,25 +1,13 @@
-"""Extraction of the schedule table from stored HTML pages.
-
-Pages are parsed with native regular-expression functions: the first
-``<table id="schedule">`` of each page is cut out, its body rows are
-exploded with their positions, and each row's ``th``/``td`` cells become an
-array of plain text. No HTML library runs per row.
-"""
+"""The schedule table of stored HTML pages, one row per listed game."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgecast.functions.text import html_text
-
-_SCHEDULE_TABLE = r"""(?is)<table\b[^>]*?\bid\s*=\s*(["']?)schedule\1(?=[\s>/])[^>]*>(.*?)</table>"""
-_THEAD = r"(?is)<thead\b.*?</thead>"
-_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
-_CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"
-
-_SEP = "\u0001"
+from edgecast.sources.page_tables import table_rows
 
+SCHEDULE_TABLE_ID = "schedule"
 CELL_COLUMNS = ("date_text", "start_et", "visitor", "pts", "home", "pts_1")
 
 
@@ -30,33 +18,14 @@ def schedule_table_rows(pages: DataFrame) -> DataFrame:
     position of the row in the body. Cell text has tags removed and entities
     decoded, white space kept; a missing cell gives null.
     """
-    table = F.regexp_extract(F.col("html"), _SCHEDULE_TABLE, 2)
-    body = F.regexp_replace(table, _THEAD, "")
-    rows = F.regexp_extract_all(body, F.lit(_ROW), 1)
-    exploded = pages.select(
-        "page_id", "source_url", F.posexplode(rows).alias("row_pos", "row_html"), *_extra(pages)
-    )
-    raw_cells = F.regexp_extract_all(F.col("row_html"), F.lit(_CELL), 1)
-    # Clean all cells of a row in one scalar expression (code-generated), not
-    # one lambda call per cell: join them on a separator that never occurs in
-    # page text, clean, and split again.
-    cells = F.when(
-        raw_cells.isNotNull(),
-        F.split(html_text(F.array_join(raw_cells, _SEP)), _SEP, -1),
-    )
-    out = exploded.select(
-        "page_id",
-        "source_url",
-        F.col("row_pos").cast("int").alias("row_pos"),
-        cells.alias("cells"),
-        *_extra(pages),
-    )
-    return out.select(
+    carried = _extra(pages)
+    rows = table_rows(pages.select("page_id", "source_url", "html", *carried), SCHEDULE_TABLE_ID).where("body_pos is not null")
+    return rows.select(
         "page_id",
         "source_url",
-        "row_pos",
-        *[F.try_element_at("cells", F.lit(i + 1)).alias(name) for i, name in enumerate(CELL_COLUMNS)],
-        *_extra(pages),
+        F.col("body_pos").alias("row_pos"),
+        *[F.get("cells", F.lit(i))["cell_text"].alias(name) for i, name in enumerate(CELL_COLUMNS)],
+        *carried,
     )
 
 
