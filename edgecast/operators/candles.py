@@ -7,10 +7,13 @@ spreads even a heavily polled contract over many tasks by minute.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgecast.sources.candle_feed import CANDLE_FIELDS_SQL, candle_fields
+from edgecast.sources.snapshots import Change, SnapshotStore, TableLayout
 
 CANDLE_COLUMNS = (
     "ticker",
@@ -53,6 +56,7 @@ def candle_ingest(feed: DataFrame) -> DataFrame:
 # Ticker hash buckets inside each date partition of the stored table, so that a
 # requote of some contracts reads only their buckets.
 STORE_BUCKETS = 16
+MOST_PARTS = 16  # of a partition before an append compacts it
 PARTITION_COLUMNS = ("candle_date", "candle_bucket")
 
 
@@ -66,26 +70,45 @@ def candle_bucket(ticker: Column) -> Column:
     return F.pmod(F.xxhash64(ticker), F.lit(STORE_BUCKETS)).cast("int")
 
 
-def append_candles(batch_feed: DataFrame, store_path: str) -> None:
-    """Add a feed batch to the candle store, partitioned by UTC candle date and ticker bucket.
+CANDLE_STORE = TableLayout(
+    "candles",
+    "ticker string, end_period_ts bigint, fetched_at timestamp, seq int, yes_bid double, yes_ask double, last_trade double, "
+    "volume double, candle_date date, candle_bucket int",
+    PARTITION_COLUMNS,
+)
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Candles with their partition columns, dealt by partition, large partitions over several tasks, so that few files arise."""
+    placed = rows.withColumn("candle_date", candle_date(F.col("end_period_ts"))).withColumn("candle_bucket", candle_bucket(F.col("ticker")))
+    return placed.hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS])
+
+
+def write_candles(store: SnapshotStore, batch_feed: DataFrame) -> list[Change]:
+    """Store a feed batch, partitioned by UTC candle date and ticker bucket, without publishing it yet.
 
-    The store only ever grows: nothing in it is read, replaced or removed. The
-    newest fetch of a minute is found on reading, as a maximum over a total
-    order, so batches may come in any order, and a batch that was cut off or
-    written twice is simply appended again. Rows are dealt by partition, large
-    partitions over several tasks, so each batch adds few files.
+    The newest fetch of a minute is found on reading, as a maximum over a total
+    order, so batches may come in any order and more than once.
     """
-    rows = (
-        candle_fields(batch_feed)
-        .select("ticker", "end_period_ts", "fetched_at", "seq", *_VALUES)
-        .withColumn("candle_date", candle_date(F.col("end_period_ts")))
-        .withColumn("candle_bucket", candle_bucket(F.col("ticker")))
-    )
-    dealt = rows.hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS])
-    dealt.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
+    return store.write(CANDLE_STORE, _dealt(candle_fields(batch_feed)))
+
+
+def compact_candles(
+    store: SnapshotStore, least_parts: int = 2, partitions: set[str] | None = None, pending: Iterable[Change] = ()
+) -> list[Change]:
+    """Rewrite partitions of several parts with the newest fetch per contract minute only."""
+    return store.compact(CANDLE_STORE, lambda rows: _dealt(newest_fetch(rows)), least_parts, partitions, pending)
+
+
+def append_candles(batch_feed: DataFrame, store_path: str, most_parts: int = MOST_PARTS) -> None:
+    """Add a feed batch to the candle store, and compact partitions that got too many parts."""
+    store = SnapshotStore(batch_feed.sparkSession, store_path)
+    store.publish(write_candles(store, batch_feed))
+    if changes := compact_candles(store, most_parts):
+        store.publish(changes)
 
 
-def stored_fetches(spark: SparkSession, store_path: str, targets: DataFrame, lookback_hours: float) -> DataFrame:
+def stored_fetches(spark: SparkSession, store_path: str, targets: DataFrame, lookback_hours: float, pending: Iterable[Change] = ()) -> DataFrame:
     """Stored candles, repeated fetches included, in the partitions that the windows of ``targets`` can touch.
 
     The dates and ticker buckets of the targets (``ticker``, ``tipoff_time_utc``)
@@ -98,17 +121,21 @@ def stored_fetches(spark: SparkSession, store_path: str, targets: DataFrame, loo
         F.collect_set(candle_bucket(F.col("ticker"))).alias("buckets"),
     ).first()
     near = F.col("candle_date").between(needed["first"], needed["last"]) & F.col("candle_bucket").isin(needed["buckets"])
-    return spark.read.parquet(store_path).where(near).drop(*PARTITION_COLUMNS)
+    return SnapshotStore(spark, store_path).read(CANDLE_STORE, pending).where(near).drop(*PARTITION_COLUMNS)
 
 
 def read_candle_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored candles in ``candle_ingest`` form: the newest fetch per contract minute."""
-    return newest_fetch(spark.read.parquet(store_path)).select(*CANDLE_COLUMNS)
+    return newest_fetch(SnapshotStore(spark, store_path).read(CANDLE_STORE)).select(*CANDLE_COLUMNS)
 
 
 def upsert_candles(spark: SparkSession, store_path: str, batch_feed: DataFrame) -> DataFrame:
-    """Merge a feed batch into the candle store; returns the merged candles."""
-    append_candles(batch_feed, store_path)
+    """Merge a feed batch into the candle store, rewriting only the partitions it touches; returns the merged candles."""
+    store = SnapshotStore(spark, store_path)
+    added = write_candles(store, batch_feed)
+    store.publish(added)
+    if changes := compact_candles(store, partitions={change.partition for change in added}):
+        store.publish(changes)
     return read_candle_store(spark, store_path)
 
 

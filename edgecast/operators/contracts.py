@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from edgecast.functions.scoring import to_double
 from edgecast.functions.times import local_date, parse_iso_instant
 from edgecast.operators.teams import with_market_team
 from edgecast.sources.market_pages import contract_pages_flatten
+from edgecast.sources.snapshots import Change, SnapshotStore, TableLayout
 
 CONTRACT_COLUMNS = (
     "ticker",
@@ -125,17 +127,46 @@ def event_participants(contracts: DataFrame) -> DataFrame:
     ).withColumn("n_teams", F.size("teams").cast("int"))
 
 
+CONTRACT_STORE = TableLayout(
+    "contracts",
+    "ticker string, event_ticker string, yes_team string, game_time_utc timestamp, game_date date, open_time timestamp, result string, "
+    "settlement_value double, total_volume double, api_source string, fetched_at timestamp, page_id bigint, pos int, contract_bucket int",
+    ("contract_bucket",),
+)
+STORE_BUCKETS = 16
+
+
+def _best_listings(contracts: DataFrame) -> DataFrame:
+    """The best row per ticker with the page it came from, and the ticker's bucket."""
+    best = latest_per_ticker(contracts, keep_provenance=True)
+    return best.withColumn("contract_bucket", F.pmod(F.xxhash64("ticker"), F.lit(STORE_BUCKETS)).cast("int"))
+
+
+def write_contracts(store: SnapshotStore, new_pages: DataFrame, aliases: DataFrame) -> list[Change]:
+    """Store the contracts of new listing pages without publishing them yet."""
+    return store.write(CONTRACT_STORE, _best_listings(prepare_contracts(contract_pages_flatten(new_pages), aliases)))
+
+
+def compact_contracts(
+    store: SnapshotStore, least_parts: int = 2, partitions: set[str] | None = None, pending: Iterable[Change] = ()
+) -> list[Change]:
+    """Rewrite ticker buckets of several parts with the best row per ticker only."""
+    return store.compact(CONTRACT_STORE, _best_listings, least_parts, partitions, pending)
+
+
 def upsert_contracts(spark: SparkSession, store_path: str, new_pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """Merge newly stored listing pages into the contract store at ``store_path``; returns the merged contracts.
 
-    The store only grows: each batch appends its best row per ticker with the
-    page it came from, and reading keeps the best of those. The result equals
-    :func:`contract_ingest` over every page seen so far, whatever the order of
-    the batches, and a batch that was cut off or repeated is appended again.
+    Only the ticker buckets that the pages touch are rewritten, each with the
+    best row per ticker. The result equals :func:`contract_ingest` over every
+    page seen so far, whatever the order of the batches and their repeats.
     """
-    incoming = prepare_contracts(contract_pages_flatten(new_pages), aliases)
-    latest_per_ticker(incoming, keep_provenance=True).write.mode("append").parquet(store_path)
-    return latest_per_ticker(spark.read.parquet(store_path))
+    store = SnapshotStore(spark, store_path)
+    added = write_contracts(store, new_pages, aliases)
+    store.publish(added)
+    if changes := compact_contracts(store, partitions={change.partition for change in added}):
+        store.publish(changes)
+    return latest_per_ticker(store.read(CONTRACT_STORE))
 
 
 # Reference SQL (DuckDB dialect) of contract_ingest over the raw tables ``market_pages`` and ``team_aliases``.

@@ -8,7 +8,8 @@ micro-batch is added to stored tables with ``foreachBatch``:
 * the quote store receives new quotes of the matched tickers that got candles
   in the batch; the latest quote of a ticker counts.
 
-Stored files are never replaced, and both readings are maxima over a total
+Stored files are never changed, partitions of many files are rewritten as new
+ones now and then, and both readings are maxima over a total
 order, so replaying a batch after a restart from the checkpoint never double
 counts. No row is held in streaming state; the stored tables are the state.
 """
@@ -19,15 +20,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS, path_exists
-from edgecast.operators.candles import append_candles, stored_fetches
+from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS
+from edgecast.operators.candles import MOST_PARTS, append_candles, stored_fetches
 from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes
+from edgecast.sources.snapshots import SnapshotStore, TableLayout
 
 FEED_SCHEMA = (
     "ticker string, end_period_ts bigint, yes_bid map<string,string>, yes_ask map<string,string>, "
     "price map<string,string>, volume_fp string, volume string, fetched_at timestamp, seq int"
 )
 
+QUOTE_STORE = TableLayout(
+    "quotes",
+    "ticker string, quote_status string, market_prob double, yes_bid double, yes_ask double, last_trade double, bid_ask_spread double, "
+    "price_source string, quote_time_utc timestamp, minutes_before_tip double, pregame_volume double, candlestick_count bigint, "
+    "quoted_at timestamp, batch bigint",
+)
+
+
+def _latest_quotes(quotes: DataFrame) -> DataFrame:
+    """The last quote of each ticker."""
+    latest = F.max_by(F.struct(*quotes.columns), F.struct("quoted_at", "batch")).alias("quote")
+    return quotes.groupBy("ticker").agg(latest).select("quote.*")
+
+
 def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The candle feed files of ``folder`` as a streaming DataFrame."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -76,7 +92,10 @@ def start_pregame_quotes(
             stored = stored_fetches(spark, store_path, affected, lookback_hours)
             fresh = pregame_quotes(stored, affected, lead_minutes, lookback_hours, salt_buckets, deduplicate=True)
             versioned = fresh.select(*QUOTE_COLUMNS, F.current_timestamp().alias("quoted_at"), F.lit(batch_id).alias("batch"))
-            versioned.write.mode("append").parquet(quote_path)
+            quotes = SnapshotStore(spark, quote_path)
+            quotes.publish(quotes.write(QUOTE_STORE, versioned))
+            if changes := quotes.compact(QUOTE_STORE, _latest_quotes, MOST_PARTS):
+                quotes.publish(changes)
         affected.unpersist()
         batch.unpersist()
 
@@ -87,31 +106,6 @@ def start_pregame_quotes(
 
 def read_quotes(spark: SparkSession, targets: DataFrame, quote_path: str) -> DataFrame:
     """Current quotes of every target: stored ones, and ``missing`` for tickers never quoted."""
-    stored = None
-    if path_exists(spark, quote_path):
-        latest = F.max_by(F.struct(*QUOTE_COLUMNS), F.struct("quoted_at", "batch")).alias("quote")
-        stored = spark.read.parquet(quote_path).groupBy("ticker").agg(latest).select("quote.*")
-    keys = targets.select("ticker")
-    missing_cols = [F.lit(None).cast(t).alias(c) for c, t in _QUOTE_TYPES if c not in ("ticker", "quote_status")]
-    if stored is None:
-        return keys.select("ticker", F.lit("missing").alias("quote_status"), *missing_cols).select(*QUOTE_COLUMNS)
-    absent = keys.join(stored.select("ticker"), "ticker", "left_anti").select(
-        "ticker", F.lit("missing").alias("quote_status"), *missing_cols
-    )
-    return stored.join(keys, "ticker", "left_semi").unionByName(absent.select(*QUOTE_COLUMNS))
-
-
-_QUOTE_TYPES = (
-    ("ticker", "string"),
-    ("quote_status", "string"),
-    ("market_prob", "double"),
-    ("yes_bid", "double"),
-    ("yes_ask", "double"),
-    ("last_trade", "double"),
-    ("bid_ask_spread", "double"),
-    ("price_source", "string"),
-    ("quote_time_utc", "timestamp"),
-    ("minutes_before_tip", "double"),
-    ("pregame_volume", "double"),
-    ("candlestick_count", "bigint"),
-)
+    stored = _latest_quotes(SnapshotStore(spark, quote_path).read(QUOTE_STORE)).select(*QUOTE_COLUMNS)
+    quoted = targets.select("ticker").join(stored, "ticker", "left")
+    return quoted.withColumn("quote_status", F.coalesce("quote_status", F.lit("missing"))).select(*QUOTE_COLUMNS)
