@@ -9,6 +9,7 @@ from edgecast.config import ANALYSIS_LOG_LOSS_EPS, QUOTE_LEAD_MINUTES
 from edgecast.functions.scoring import brier, correct_prediction, log_loss, probability_bin
 from edgecast.operators.features import FEATURE_COLUMNS
 from edgecast.operators.matching import unique_on
+from edgecast.operators.percentiles import exact_percentiles
 
 ANALYSIS_COLUMNS = (
     "game_id",
@@ -39,6 +40,15 @@ ANALYSIS_COLUMNS = (
     "away_back_to_back",
 )
 
+# Types of the analysis table, as stored in files without types.
+ANALYSIS_SCHEMA = (
+    "game_id string, ticker string, game_date date, home_win int, market_prob double, minutes_before_tip double, pregame_volume double, "
+    "elo_diff double, recent_win_pct_5_diff double, rest_diff double, brier double, log_loss double, correct_prediction int, "
+    "absolute_error double, probability_bin int, volume_quartile string, league string, tipoff_time_utc timestamp, yes_bid double, "
+    "yes_ask double, settlement_agrees string, recent_win_pct_10_diff double, recent_point_diff_5_diff double, "
+    "recent_point_diff_10_diff double, home_back_to_back int, away_back_to_back int"
+)
+
 QUARTILE_LABELS = ("Q1 lowest", "Q2", "Q3", "Q4 highest")
 NO_VARIATION = "Insufficient variation"
 
@@ -82,9 +92,10 @@ def with_scores(df: DataFrame, eps: float = ANALYSIS_LOG_LOSS_EPS) -> DataFrame:
 
 def quartile_edges(df: DataFrame, column: str = "pregame_volume", approximate: bool = False) -> Column:
     """Scalar-subquery column holding the five quartile edges of ``column`` (exact by default)."""
-    probs = F.array(*[F.lit(x) for x in (0.0, 0.25, 0.5, 0.75, 1.0)])
-    agg = F.percentile_approx(column, probs, 10000) if approximate else F.percentile(column, probs)
-    return df.select(agg.cast("array<double>").alias("e")).scalar()
+    shares = (0.0, 0.25, 0.5, 0.75, 1.0)
+    if approximate:
+        return df.select(F.percentile_approx(column, F.array(*map(F.lit, shares)), 10000).cast("array<double>")).scalar()
+    return exact_percentiles(df, {"edges": (F.col(column), shares)}).scalar()
 
 
 def quantile_label(value: Column, edges: Column) -> Column:

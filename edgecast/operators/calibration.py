@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edgecast.functions.scoring import probability_bin_label
 from edgecast.operators.analysis import NO_VARIATION, quartile_order
+from edgecast.operators.percentiles import exact_percentiles
 
 
 def calibration_table(analysis: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -56,15 +57,16 @@ def outcome_histogram(spark: SparkSession, analysis: DataFrame, bins: int = 10)
 
 def accuracy_by_volume(analysis: DataFrame) -> DataFrame:
     """Per volume quartile: count, exact median volume, Brier score and accuracy."""
+    rows = analysis.where(F.col("volume_quartile").isNotNull())
+    medians = exact_percentiles(rows, {"volume": (F.col("pregame_volume"), (0.5,))}, by=("volume_quartile",))
     return (
-        analysis.where(F.col("volume_quartile").isNotNull())
-        .groupBy("volume_quartile")
+        rows.groupBy("volume_quartile")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.median("pregame_volume").alias("median_volume"),
             F.avg("brier").alias("brier"),
             F.avg(F.col("correct_prediction").cast("double")).alias("accuracy"),
         )
+        .join(medians.select("volume_quartile", F.col("volume")[0].alias("median_volume")), "volume_quartile")
         .withColumn("quartile_order", quartile_order(F.col("volume_quartile")))
         .select("volume_quartile", "quartile_order", "n", "median_volume", "brier", "accuracy")
     )
@@ -74,16 +76,16 @@ def form_trend(analysis: DataFrame, x: str = "recent_win_pct_5_diff", y: str = "
     """Least-squares line of ``y`` on ``x`` over complete pairs, with display limit
     ``max(10, p98(|x|))``. Slope and intercept are null for fewer than 2 pairs or constant x."""
     pairs = analysis.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    p98 = exact_percentiles(pairs, {"x": (F.abs(F.col(x)), (0.98,))}).scalar()[0]
     return pairs.agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(F.col(y), F.col(x)).alias("slope"),
         F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
-        F.percentile(F.abs(F.col(x)), F.lit(0.98)).alias("p98"),
     ).select(
         "n",
         "slope",
         "intercept",
-        F.greatest(F.lit(10.0), F.coalesce(F.col("p98"), F.lit(10.0))).alias("x_limit"),
+        F.greatest(F.lit(10.0), F.coalesce(p98, F.lit(10.0))).alias("x_limit"),
     )
 
 
@@ -95,7 +97,6 @@ def _overview_aggs():
         F.avg("log_loss").alias("log_loss"),
         F.avg("market_prob").alias("mean_forecast"),
         F.avg(F.col("home_win").cast("double")).alias("base_rate"),
-        F.median("minutes_before_tip").alias("median_lead"),
         F.count_if(F.col("settlement_agrees") == F.lit(False)).alias("settlement_disagreements"),
     ]
 
@@ -104,6 +105,7 @@ def market_overview(analysis: DataFrame) -> DataFrame:
     """Headline accuracy, Brier, log loss, mean forecast, base rate, ECE, median lead
     and settlement disagreements of the market forecast."""
     ece = calibration_error(calibration_table(analysis)).select("ece").scalar()
+    median_lead = exact_percentiles(analysis, {"lead": (F.col("minutes_before_tip"), (0.5,))}).scalar()[0]
     return analysis.agg(*_overview_aggs()).select(
         F.col("games").cast("bigint"),
         "accuracy",
@@ -112,7 +114,7 @@ def market_overview(analysis: DataFrame) -> DataFrame:
         "mean_forecast",
         "base_rate",
         ece.alias("ece"),
-        "median_lead",
+        median_lead.alias("median_lead"),
         F.col("settlement_disagreements").cast("bigint"),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgecast.config import MODEL_FEATURES
+from edgecast.operators.percentiles import exact_percentiles
 
 
 def fit_preprocessor(train: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) -> DataFrame:
@@ -23,7 +24,8 @@ def fit_preprocessor(train: DataFrame, features: tuple[str, ...] = MODEL_FEATURE
     come back to the driver between them.
     """
     spark = train.sparkSession
-    medians = train.agg(*[F.median(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)]).first()
+    halves = exact_percentiles(train, {f"m{i}": (F.col(f), (0.5,)) for i, f in enumerate(features)})
+    medians = halves.select(*[F.col(name)[0].alias(name) for name in halves.columns]).first()
     missing = [f for i, f in enumerate(features) if medians[f"m{i}"] is None]
     if missing:
         raise ValueError(f"features have no training values: {', '.join(missing)}")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgecast.functions.scoring import finite_or_null
+from edgecast.operators.percentiles import exact_percentiles
 
 NUMERIC_PROFILE_COLUMNS = (
     "market_prob",
@@ -41,21 +42,23 @@ def numeric_summary(df: DataFrame, columns: tuple[str, ...] = NUMERIC_PROFILE_CO
                 F.avg(x).alias("mean"),
                 F.stddev_samp(x).alias("std"),
                 F.min(x).alias("min"),
-                F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
                 F.max(x).alias("max"),
             ).alias(f"c{i}")
         )
+    shares = (0.25, 0.5, 0.75)
+    quartiles = exact_percentiles(df, {f"c{i}": (finite_or_null(F.col(c)), shares) for i, c in enumerate(columns)})
+    by_column = quartiles.select(F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.col(f"c{i}"))]).alias("q")).scalar()
     wide = df.agg(*aggs)
     long = wide.selectExpr(_stack(list(columns), [f"c{i}" for i in range(len(columns))], "column_name, s"))
-    return long.select(
+    return long.withColumn("q", by_column[F.col("column_name")]).select(
         "column_name",
         F.col("s.count").cast("bigint").alias("count"),
         F.col("s.mean").alias("mean"),
         F.when(F.col("s.count") >= 2, F.col("s.std")).alias("std"),
         F.col("s.min").alias("min"),
-        F.col("s.q")[0].alias("p25"),
-        F.col("s.q")[1].alias("p50"),
-        F.col("s.q")[2].alias("p75"),
+        F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("p50"),
+        F.col("q")[2].alias("p75"),
         F.col("s.max").alias("max"),
     )
 

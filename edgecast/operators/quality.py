@@ -25,6 +25,8 @@ REQUIRED_COLUMNS = (
     *(feature for feature in MODEL_FEATURES if feature != "back_to_back_diff"),
 )
 
+NUMBER_COLUMNS = {"market_prob", "yes_bid", "yes_ask", "minutes_before_tip", *MODEL_FEATURES}
+
 GATES = ("invalid_key_or_label", "invalid_quote", "wide_spread", "bad_timing", "settlement_disagrees")
 
 
@@ -40,16 +42,19 @@ def enforce_schema(df: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS)
         raise ValueError(f"model data lacks required columns: {', '.join(missing)}")
     types = dict(df.dtypes)
     out = df
-    for c in ("market_prob", "yes_bid", "yes_ask", "minutes_before_tip"):
+    for c in required:
+        if c not in NUMBER_COLUMNS:
+            continue
         number = F.col(c) if types[c] == "double" else F.col(c).cast("string").try_cast("double")
         out = out.withColumn(c, finite_or_null(number))
-    if types["home_win"] not in ("int", "bigint"):
-        number = F.col("home_win").cast("string").try_cast("double")
-        out = out.withColumn("home_win", F.when(number == F.floor(number), number.try_cast("int")))
+    for c in ("home_win", "home_back_to_back", "away_back_to_back"):
+        if types[c] not in ("int", "bigint"):
+            number = F.col(c).cast("string").try_cast("double")
+            out = out.withColumn(c, F.when(number == F.floor(number), number.try_cast("int")))
     if types["game_date"] != "date":
         out = out.withColumn("game_date", F.try_to_date(F.col("game_date").cast("string")))
     if types["settlement_agrees"] != "boolean":
-        out = out.withColumn("settlement_agrees", F.lower(F.trim(F.col("settlement_agrees").cast("string"))) == "true")
+        out = out.withColumn("settlement_agrees", F.coalesce(F.lower(F.trim(F.col("settlement_agrees").cast("string"))) == "true", F.lit(False)))
     return out
 
 
@@ -60,6 +65,8 @@ def reject_reason(
 
     A null comparison fails its gate.
     """
+    if not 0 <= max_spread <= 1:
+        raise ValueError(f"the spread limit must lie in [0, 1], not {max_spread}")
     bid, ask, p = F.col("yes_bid"), F.col("yes_ask"), F.col("market_prob")
 
     def ok(cond):

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.config import ELO_HOME_ADVANTAGE, ELO_SCALE, materialize
+from edgecast.config import ELO_HOME_ADVANTAGE, ELO_SCALE, materialize, shared_root
 from edgecast.operators import calibration, profiling
-from edgecast.operators.analysis import ANALYSIS_COLUMNS, analysis_table
+from edgecast.operators.analysis import ANALYSIS_COLUMNS, ANALYSIS_SCHEMA, analysis_table
 from edgecast.operators.backtest import elo_expectation
 from edgecast.operators.features import (
     FEATURE_COLUMNS,
@@ -20,8 +20,9 @@ from edgecast.operators.features import (
     team_game_log,
 )
 from edgecast.operators.metrics import classification_metrics
+from edgecast.operators.quality import REQUIRED_COLUMNS, enforce_schema
 from edgecast.plans.collection import Collection
-from edgecast.sources.files import written
+from edgecast.sources.files import read_csv, write_csv, written
 
 
 class MarketAnalysis(Collection):
@@ -123,6 +124,26 @@ def analysis_table_job(spark: SparkSession, base: str, output_path: str | None =
     return written(MarketAnalysis(spark, base).analysis, output_path)
 
 
+def load_game_table(spark: SparkSession, path: str) -> DataFrame:
+    """Games for modelling from CSV files, typed as in the analysis table.
+
+    Fails with the names of all missing columns that modelling needs; others are null. Text that is no number or date gives null,
+    and a settlement agrees only where the text is 'true' in any case.
+    """
+    needed = tuple(name for name in REQUIRED_COLUMNS if name in ANALYSIS_COLUMNS)
+    return enforce_schema(read_csv(spark, path, ANALYSIS_SCHEMA, needed), needed)
+
+
+def game_table_import(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """Hand the analysis table over as CSV files in ``output_path`` and load it back, typed for modelling.
+
+    The default folder is ``game-table`` in the session's shared folder. A rerun replaces the files, and one that fails leaves them whole.
+    """
+    path = output_path or f"{shared_root(spark)}/game-table"
+    write_csv(MarketAnalysis(spark, base).analysis, path)
+    return load_game_table(spark, path)
+
+
 def calibration_table_job(spark: SparkSession, base: str) -> DataFrame:
     """Market calibration by probability decile."""
     return MarketAnalysis(spark, base).calibration

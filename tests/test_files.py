@@ -26,6 +26,30 @@ def test_csv_round_trip(spark):
     assert sorted(back.collect()) == sorted(rows(spark).collect())
 
 
+def test_csv_keeps_odd_text_and_a_new_table_replaces_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "t")
+    at = dt.datetime(2025, 11, 2, 6, 30, 0, 123456)  # in New York, this wall time comes twice
+    texts = [' a, "b"\\', "two\r\nlines\n", "\\", '"', "", None, "'x'\t"]
+    table = spark.createDataFrame([(i, text, 0.1 * i, at) for i, text in enumerate(texts)], "n int, s string, x double, t timestamp")
+    for zone in ("America/New_York", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        write_csv(table, path)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        back = read_csv(spark, path, "s string, n int, absent date, x double, t timestamp").orderBy("n")
+        assert back.select("n", "s", "x", "t").collect() == [(i, text or None, 0.1 * i, at) for i, text in enumerate(texts)]
+    with pytest.raises(Exception, match="stop"):
+        write_csv(table.withColumn("x", F.raise_error(F.lit("stop")).cast("double")), path)
+    assert read_csv(spark, path, "n int, absent date").where("absent is null").count() == len(texts)
+
+
+def test_csv_of_others_is_typed_by_name(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("x,n,extra,d\nn/a,1.0,q,2026-01-02\nNaN,1.5,q,n/a\n2,7,q,\n")
+    rows = read_csv(spark, str(tmp_path / "f.csv"), "n int, x double, d date").collect()
+    assert [tuple(row) for row in rows] == [(1, None, dt.date(2026, 1, 2)), (None, None, None), (7, 2.0, None)]
+    with pytest.raises(ValueError, match="a, b"):
+        read_csv(spark, str(tmp_path / "f.csv"), "n int", required=("a", "n", "b"))
+
+
 def test_json_records_append_and_read_back(spark):
     folder = tempfile.mkdtemp(prefix="json-") + "/log"
     write_json_records(rows(spark), folder)

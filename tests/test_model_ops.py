@@ -68,6 +68,16 @@ def test_schema_turns_impossible_numbers_to_null_and_names_missing_columns(spark
         enforce_schema(df.drop("home_back_to_back"))
 
 
+def test_every_number_and_flag_is_coerced(spark):
+    df = spark.createDataFrame(season(days=1)[:1], MODEL_SCHEMA)
+    text = df.select(*[F.lit("n/a").alias(c) if c not in ("game_id", "ticker", "settlement_agrees") else F.col(c).cast("string") for c in df.columns])
+    row = enforce_schema(text).first().asDict()
+    assert row.pop("settlement_agrees") is True
+    assert {name for name, value in row.items() if value is not None} == {"game_id", "ticker", "tipoff_time_utc", "quote_status"}
+    with pytest.raises(ValueError, match="spread limit"):
+        clean_model_rows(df, max_spread=1.5)
+
+
 def test_games_chained_by_either_key_are_duplicates(spark):
     first, second, third = season(days=2)[:3]
     rows = [changed(first, game_id="x", ticker="p"), changed(second, game_id="x", ticker="q"), changed(third, game_id="z", ticker="q")]
