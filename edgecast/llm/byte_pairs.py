@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgecast.llm.blocks import BLOCK_BYTES, block_count, packed, split_by_bucket, unpacked
+from edgecast.llm.workers import releasing
 from edgecast.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -175,10 +176,10 @@ def encode_corpus(
 
     message = "bucket int, block bigint, lengths binary, data binary"
     layout = f"block bigint, keys array<{id_type}>, counts array<int>, places binary, lengths binary, data binary"
-    blocks = rows.mapInArrow(cut, layout).repartition(buckets, "block")
-    answers = blocks.groupBy("block").applyInArrow(ask, message).groupBy("bucket").applyInArrow(encode, message)
+    blocks = rows.mapInArrow(releasing(cut), layout).repartition(buckets, "block")
+    answers = blocks.groupBy("block").applyInArrow(releasing(ask), message).groupBy("bucket").applyInArrow(releasing(encode), message)
     result = f"id {id_type}, n_tokens bigint, ids binary" + (", data binary" if decode else "")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, result)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(releasing(assemble), result)
 
 
 def decode_corpus(encoded: DataFrame, rank_file: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from edgecast.llm.components import connected_components
 from edgecast.llm.exact_dedup import with_locator
 from edgecast.llm.storage import stored
+from edgecast.llm.workers import releasing
 from edgecast.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -58,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, text_col: str =
 
     rows = docs.select(*others, F.col(text_col).cast("binary").alias("_text"))
     columns = [f"`{name}` {kind}" for name, kind in rows.dtypes if name != "_text"]
-    return rows.mapInArrow(hashed, ", ".join([*columns, "fingerprint bigint"]))
+    return rows.mapInArrow(releasing(hashed), ", ".join([*columns, "fingerprint bigint"]))
 
 
 def _tile_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
@@ -112,7 +113,7 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return work.mapInArrow(compared, "a bigint, b bigint")
+    return work.mapInArrow(releasing(compared), "a bigint, b bigint")
 
 
 def group_near_copies(rows: DataFrame, radius: int = RADIUS) -> DataFrame:

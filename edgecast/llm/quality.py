@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from edgecast.llm.exact_dedup import with_locator
 from edgecast.llm.storage import broadcast_if_small, stored
+from edgecast.llm.workers import releasing
 from edgecast.sources.tables import read_table
 
 TRAINING_ROWS = 10_000  # labelled documents used at most, about; chosen by a hash of their key
@@ -117,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([batch["quality"], batch["toxic"], found], names=["quality", "toxic", "features"])
 
     labelled = docs.join(F.broadcast(sample), id_col).select(F.col("quality").cast("int"), F.col("toxic").cast("int"), F.col(text_col).alias("text"))
-    table = labelled.mapInArrow(read, "quality int, toxic int, features array<bigint>").toArrow()
+    table = labelled.mapInArrow(releasing(read), "quality int, toxic int, features array<bigint>").toArrow()
     if not table.num_rows:
         return {kind: (np.zeros(FEATURES, np.float32), -10.0) for kind in KINDS}
     features = [found.values.to_numpy() for found in table["features"]]
@@ -144,7 +145,7 @@ def _evidence(docs: DataFrame, model: dict) -> DataFrame:
             yield batch
 
     columns = [f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text"]
-    return docs.mapInArrow(judge, ", ".join([*columns, *(f"{kind} double" for kind in KINDS)]))
+    return docs.mapInArrow(releasing(judge), ", ".join([*columns, *(f"{kind} double" for kind in KINDS)]))
 
 
 def _chance(log_odds: Column) -> Column:
