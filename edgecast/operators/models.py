@@ -123,6 +123,19 @@ def predict(model, rows: DataFrame, out: str = "probability_home") -> DataFrame:
     )
 
 
+def predict_by_first_stages(model, rows: DataFrame, stages: int, out: str = "probability_home") -> DataFrame:
+    """Positive-class probability from the first ``stages`` trees of a boosted ensemble.
+
+    Later trees never change earlier ones, so this is what an ensemble of that size gives.
+    """
+    scored, margin, names = rows, F.lit(0.0), []
+    for number, (tree, weight) in enumerate(zip(model.trees[:stages], model.treeWeights)):
+        names.append(f"__stage_{number}")
+        scored = tree.setPredictionCol(names[-1]).transform(scored)
+        margin += F.lit(float(weight)) * F.col(names[-1])
+    return scored.withColumn(out, 1 / (1 + F.exp(-2 * margin))).drop(*names)
+
+
 FITTED_LOGISTIC = (
     "training_rows bigint, intercept double, "
     "weights array<struct<median: double, mean: double, scale: double, coefficient: double>>"
@@ -210,8 +223,9 @@ def select_model_families(
     The best candidate per family, and then the best family, minimize
     (Brier score, log loss); the earlier candidate wins a tie. ``train`` and
     ``validation`` are raw model rows; the preprocessor is fitted on ``train``.
-    Up to ``parallelism`` candidates are fitted at once from driver threads,
-    as MLlib's own tuners do; the choice never depends on finishing order.
+    Boosted candidates that differ only in their number of trees share one fit.
+    Up to ``parallelism`` fits run at once from driver threads, as in MLlib's
+    own tuners; the choice never depends on finishing order.
     """
     grids = grids or default_grids()
     stats = fit_preprocessor(train, features).persist()
@@ -226,17 +240,25 @@ def select_model_families(
     tr.count()
     va.count()
     result = Selection()
-    candidates = [(family, index, params) for family in FAMILIES for index, params in enumerate(grids.get(family, ()))]
-
-    def evaluate(candidate):
-        family, index, params = candidate
-        model = fit_family(family, tr, params, n_train)
-        metrics = _metrics_row(predict(model, va), "probability_home", eps)
-        return {"family": family, "candidate": index, "parameters": dict(params), **metrics}
+    fits: dict[tuple, list[tuple[int, dict]]] = {}
+    for family in FAMILIES:
+        for index, params in enumerate(grids.get(family, ())):
+            shared = {k: v for k, v in params.items() if k != "n_estimators"} if family == "gradient_boosting" else params
+            fits.setdefault((family, *sorted(shared.items())), []).append((index, params))
+
+    def evaluate(fit):
+        (family, *_), candidates = fit
+        most = max((params for _, params in candidates), key=lambda params: params.get("n_estimators", 0))
+        model, rows = fit_family(family, tr, most, n_train), []
+        for index, params in candidates:
+            scored = predict(model, va) if params == most else predict_by_first_stages(model, va, params["n_estimators"])
+            rows.append({"family": family, "candidate": index, "parameters": dict(params), **_metrics_row(scored, "probability_home", eps)})
+        return rows
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            result.tuning = list(pool.map(evaluate, candidates))
+            rows = [row for rows in pool.map(evaluate, fits.items()) for row in rows]
+        result.tuning = sorted(rows, key=lambda row: (FAMILIES.index(row["family"]), row["candidate"]))
         for row in result.tuning:
             best = result.best.get(row["family"])
             if best is None or (row["brier"], row["log_loss"]) < (best["brier"], best["log_loss"]):

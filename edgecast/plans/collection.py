@@ -196,6 +196,29 @@ def pregame_quotes_job(spark: SparkSession, base: str) -> DataFrame:
     return Collection(spark, base).quotes
 
 
+def log_pending_quotes(job: Collection, log_path: str, slice_days: int = 7) -> DataFrame:
+    """Quote the matched tickers that the log lacks, slice by slice; all quotes, with ``from_log`` for those it had before.
+
+    A slice holds the games of some days. Its quotes are in the log before the
+    next slice begins, so a run that stops loses one slice at most. Only the
+    candles of its days are searched.
+    """
+    spark = job.spark
+    before = spark.read.parquet(log_path)
+    last = before.agg(F.max("line_no")).first()[0]
+    first_new = next_line = 0 if last is None else last + 1
+    number = F.floor(F.unix_seconds("tipoff_time_utc") / (86400 * slice_days)).alias("slice")
+    pending = materialize(job.targets.join(log_source.quote_log_scan(before), "ticker", "left_anti").withColumn("slice", number))
+    for row in pending.select("slice").distinct().orderBy("slice").collect():
+        targets = pending.where(F.col("slice") == row["slice"]).drop("slice")
+        quotes = pregame_quotes(job.typed_feed, targets, job.lead_minutes, job.lookback_hours, job.salt_buckets, deduplicate=True)
+        append_to_log(quotes, log_path, next_line)
+        next_line = spark.read.parquet(log_path).agg(F.max("line_no")).first()[0] + 1
+    scanned = log_source.quote_log_scan(spark.read.parquet(log_path))
+    known = scanned.join(job.targets.select("ticker"), "ticker", "left_semi")
+    return known.select(*QUOTE_COLUMNS, (F.col("line_no") < first_new).alias("from_log"))
+
+
 def quote_collection_resume_job(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
     """Quotes of the matched tickers: logged ones as logged, the rest computed.
 
@@ -203,8 +226,10 @@ def quote_collection_resume_job(spark: SparkSession, base: str, log_path: str |
     quotes are appended to it, so the next run computes only what is new.
     """
     job = Collection(spark, base)
-    log = spark.read.parquet(log_path) if log_path else tables.quote_log(spark, base)
-    quotes = resume_quotes(
+    if log_path:
+        return log_pending_quotes(job, log_path)
+    log = tables.quote_log(spark, base)
+    return resume_quotes(
         log_source.quote_log_scan(log),
         job.typed_feed,
         job.targets,
@@ -213,12 +238,6 @@ def quote_collection_resume_job(spark: SparkSession, base: str, log_path: str |
         job.salt_buckets,
         deduplicate=True,
     )
-    if log_path:
-        quotes = materialize(quotes)
-        last_line = log.agg(F.max("line_no")).first()[0]
-        computed = quotes.where(~F.col("from_log")).drop("from_log")
-        append_to_log(computed, log_path, 0 if last_line is None else last_line + 1)
-    return quotes
 
 
 def matched_games_job(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:

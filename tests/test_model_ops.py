@@ -231,3 +231,15 @@ def test_training_refuses_empty_and_other_labels(spark):
         fit_family("random_forest", assemble(rows, ("a",)), tree)
     with pytest.raises(ValueError, match="empty"):
         fit_family("random_forest", assemble(rows.where("a > 1"), ("a",)), tree)
+
+
+def test_first_stages_of_an_ensemble_are_the_smaller_ensemble(spark):
+    from edgecast.config import MODEL_FEATURES
+    from edgecast.operators.models import assemble, fit_family, predict, predict_by_first_stages
+
+    train = assemble(clean_model_rows(spark.createDataFrame(season(), MODEL_SCHEMA)), MODEL_FEATURES).cache()
+    params = {"max_depth": 2, "learning_rate": 0.1, "min_samples_leaf": 3}
+    large, small = (fit_family("gradient_boosting", train, {**params, "n_estimators": n}) for n in (8, 4))
+    staged = {r["ticker"]: r["probability_home"] for r in predict_by_first_stages(large, train, 4).collect()}
+    whole = {r["ticker"]: r["probability_home"] for r in predict(small, train).collect()}
+    assert len(set(whole.values())) > 2 and staged == pytest.approx(whole, abs=1e-12)

@@ -1,5 +1,6 @@
 """Jobs that write: tables read back equal, and a resumed quote run adds nothing to its own log."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from edgecast.plans import collection, ingest
@@ -17,6 +18,27 @@ def test_rerun_on_appended_log_computes_nothing(spark, small_dir, tmp_path):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_a_stopped_run_keeps_its_finished_slices(spark, small_dir, tmp_path, monkeypatch):
+    log, appended, append = str(tmp_path / "log"), [], collection.append_to_log
+    tables.quote_log(spark, small_dir).write.parquet(log)
+
+    def stops(quotes, *where):
+        if len(appended) == 2:
+            raise RuntimeError("stopped")
+        append(quotes, *where)
+        appended.append({row["ticker"] for row in quotes.select("ticker").collect()})
+
+    monkeypatch.setattr(collection, "append_to_log", stops)
+    job = collection.Collection(spark, small_dir)
+    with pytest.raises(RuntimeError, match="stopped"):
+        collection.log_pending_quotes(job, log, slice_days=60)
+    monkeypatch.setattr(collection, "append_to_log", append)
+    rows = collection.log_pending_quotes(job, log, slice_days=60).collect()
+    done = set().union(*appended)
+    assert done and {row["ticker"] for row in rows if row["from_log"]} >= done
+    assert {row["ticker"] for row in rows if not row["from_log"]} and len(rows) == job.targets.count()
+
+
 def test_written_table_reads_back_equal(spark, small_dir, tmp_path):
     path = str(tmp_path / "contracts")
     a, b = ingest.contract_ingest(spark, small_dir), ingest.contract_ingest(spark, small_dir, path)
