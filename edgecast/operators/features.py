@@ -79,13 +79,7 @@ def rest_days(log: DataFrame) -> DataFrame:
     )
 
 
-_ELO_SCHEMA = (
-    "league string, schedule_row bigint, game_id string, source_url string, "
-    "home_elo double, away_elo double, elo_diff double"
-)
-
-
-def _elo_fold(start: float, k: float, home_advantage: float, scale: float):
+def _elo_fold(start: float, k: float, home_advantage: float, scale: float, keep: list[str]):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ratings: dict[tuple[str, str], float] = {}
         for batch in batches:
@@ -96,8 +90,12 @@ def _elo_fold(start: float, k: float, home_advantage: float, scale: float):
             homes = batch["home_team"].tolist()
             aways = batch["away_team"].tolist()
             wins = batch["home_win"].tolist()
+            known = batch["__rating"].tolist()
             for i in range(n):
                 hk, ak = (leagues[i], homes[i]), (leagues[i], aways[i])
+                if not pd.isna(known[i]):  # a team's rating from before, not a game
+                    ratings[hk] = known[i]
+                    continue
                 h = ratings.get(hk, start)
                 a = ratings.get(ak, start)
                 home_elo[i], away_elo[i] = h, a
@@ -107,11 +105,11 @@ def _elo_fold(start: float, k: float, home_advantage: float, scale: float):
                 shift = k * (wins[i] - expected)
                 ratings[hk] = h + shift
                 ratings[ak] = a - shift
-            out = batch[["league", "schedule_row", "game_id", "source_url"]].copy()
+            out = batch[keep].copy()
             out["home_elo"] = home_elo
             out["away_elo"] = away_elo
             out["elo_diff"] = out["home_elo"] - out["away_elo"]
-            yield out
+            yield out[batch["__rating"].isna()]
 
     return fold
 
@@ -123,23 +121,31 @@ def elo_ratings(
     home_advantage: float = ELO_HOME_ADVANTAGE,
     scale: float = ELO_SCALE,
     partitions: int | None = None,
+    initial: DataFrame | None = None,
+    keep: tuple[str, ...] = ("league", "schedule_row", "game_id", "source_url"),
 ) -> DataFrame:
     """Pregame Elo ratings of both teams for every schedule row, game by game per league.
 
-    Every team starts at ``start``. After emitting the pregame ratings, the home
+    Every team starts at ``start``, or at its rating in ``initial`` (``league``,
+    ``team``, ``rating``). After emitting the pregame ratings, the home
     team gains ``k * (home_win - E)`` and the away team loses it, with
     ``E = 1 / (1 + 10^(-(home + home_advantage - away) / scale))``.
     ``elo_diff`` excludes the home advantage. An unplayed game (``home_win``
     null) gets ratings but changes none. Leagues are independent and run
-    in parallel; within a league only the ratings are held in memory.
+    in parallel; within a league only the ratings are held in memory. The
+    columns ``keep`` of the games stay.
     """
-    cols = ["league", "schedule_row", "game_id", "source_url", "home_team", "away_team", "home_win", *GAME_ORDER]
-    cols = list(dict.fromkeys(cols))
-    by_league = games.select(*cols)
-    by_league = by_league.repartition(partitions, "league") if partitions else by_league.repartition("league")
-    ordered = by_league.sortWithinPartitions("league", *GAME_ORDER)
-    return ordered.select("league", "schedule_row", "game_id", "source_url", "home_team", "away_team", "home_win").mapInPandas(
-        _elo_fold(start, k, home_advantage, scale), _ELO_SCHEMA
+    cols = dict.fromkeys(["league", "home_team", "away_team", "home_win", *GAME_ORDER, *keep])
+    rows = games.select(*cols, F.lit(None).cast("double").alias("__rating"))
+    if initial is not None:
+        known = initial.select("league", F.col("team").alias("home_team"), F.col("rating").alias("__rating"))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    by_league = rows.repartition(partitions, "league") if partitions else rows.repartition("league")
+    ordered = by_league.sortWithinPartitions("league", F.col("__rating").isNull(), *GAME_ORDER)
+    needed = dict.fromkeys(["league", "home_team", "away_team", "home_win", "__rating", *keep])
+    layout = ", ".join(f"{name} {games.schema[name].dataType.simpleString()}" for name in keep)
+    return ordered.select(*needed).mapInPandas(
+        _elo_fold(start, k, home_advantage, scale, list(keep)), f"{layout}, home_elo double, away_elo double, elo_diff double"
     )
 
 
