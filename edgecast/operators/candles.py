@@ -85,12 +85,12 @@ def _dealt(rows: DataFrame) -> DataFrame:
 
 
 def write_candles(store: SnapshotStore, batch_feed: DataFrame) -> list[Change]:
-    """Store a feed batch, partitioned by UTC candle date and ticker bucket, without publishing it yet.
+    """Store a feed batch, one row per contract minute, by UTC candle date and ticker bucket, without publishing it yet.
 
     The newest fetch of a minute is found on reading, as a maximum over a total
     order, so batches may come in any order and more than once.
     """
-    return store.write(CANDLE_STORE, _dealt(candle_fields(batch_feed)))
+    return store.write(CANDLE_STORE, _dealt(newest_fetch(candle_fields(batch_feed))))
 
 
 def compact_candles(
