@@ -1,28 +1,34 @@
 """Structured Streaming over the candle feed: a candle store and live pregame quotes.
 
-Feed files arrive in a folder in any order, late rows included. Each
-micro-batch is added to stored tables with ``foreachBatch``:
+Feed files arrive in a folder in any order, late rows included:
 
-* the candle store receives the batch's rows; the newest fetch per (ticker,
+* the candle store receives each batch's rows; the newest fetch per (ticker,
   minute) is found on reading;
-* the quote store receives new quotes of the matched tickers that got candles
-  in the batch; the latest quote of a ticker counts.
+* live quotes keep the minutes of each matched contract's pregame window as
+  keyed state, and a quote store receives new quotes of the contracts that a
+  batch touches; the latest quote of a contract counts.
 
-Stored files are never changed, partitions of many files are rewritten as new
-ones now and then, and both readings are maxima over a total
-order, so replaying a batch after a restart from the checkpoint never double
-counts. No row is held in streaming state; the stored tables are the state.
+Both stores are read as maxima over a total order, so replaying a batch after a
+restart from the checkpoint never counts twice. Partitions of many files are
+compacted now and then.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from edgecast.config import DEFAULT_SALT_BUCKETS, QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS
-from edgecast.operators.candles import MOST_PARTS, append_candles, stored_fetches
+from edgecast.config import QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS
+from edgecast.operators.candles import MOST_PARTS, append_candles
 from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes
+from edgecast.sources.candle_feed import candle_fields
 from edgecast.sources.snapshots import SnapshotStore, TableLayout
 
 FEED_SCHEMA = (
@@ -65,41 +71,56 @@ def start_candle_store(
     return writer.start()
 
 
+_MINUTES = "ticker string, end_period_ts bigint, fetched_at timestamp, seq int, yes_bid double, yes_ask double, last_trade double, volume double"
+_ORDER = ["fetched_at", "seq", "yes_bid", "yes_ask", "last_trade", "volume"]
+
+
+def _newest_minutes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest fetch of each minute of one contract in its state, and give back all of them."""
+    held = pickle.loads(state.get[0]) if state.exists else None
+    for frame in frames:
+        rows = frame if held is None else pd.concat([held, frame])
+        held = rows.sort_values(_ORDER, na_position="first").drop_duplicates("end_period_ts", keep="last")
+    state.update((pickle.dumps(held),))
+    yield held
+
+
 def start_pregame_quotes(
     feed: DataFrame,
     targets: DataFrame,
-    store_path: str,
     quote_path: str,
     checkpoint_path: str,
     lead_minutes: float = QUOTE_LEAD_MINUTES,
     lookback_hours: float = QUOTE_LOOKBACK_HOURS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain pregame quotes of ``targets`` (ticker, tipoff) while candles stream in.
 
-    Every batch is first added to the candle store. The target tickers it
-    touched are then quoted anew from the stored candles of their dates and
-    buckets. ``targets`` should be a materialized table.
+    The state holds one candle for each minute of a target's pregame window, at
+    most a day of them, so late, repeated and unordered fetches count as they
+    should and no stored candle is read again. Contracts that a batch touches
+    are quoted anew. ``targets`` should be a materialized table.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    tip = F.unix_seconds("tipoff_time_utc")
+    inside = F.col("end_period_ts").between(tip - int(lookback_hours * 3600), tip - int(lead_minutes * 60))
+    wanted = candle_fields(feed).join(targets.select("ticker", "tipoff_time_utc"), "ticker").where(inside)
+    columns = StructType.fromDDL(_MINUTES)
+    minutes = wanted.select(*columns.names).groupBy("ticker").applyInPandasWithState(
+        _newest_minutes, columns, "candles binary", "update", GroupStateTimeout.NoTimeout
+    )
+
+    def quote(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_candles(batch, store_path)
-        affected = targets.join(batch.select("ticker").distinct(), "ticker", "left_semi").persist()
-        if not affected.isEmpty():
-            stored = stored_fetches(spark, store_path, affected, lookback_hours)
-            fresh = pregame_quotes(stored, affected, lead_minutes, lookback_hours, salt_buckets, deduplicate=True)
-            versioned = fresh.select(*QUOTE_COLUMNS, F.current_timestamp().alias("quoted_at"), F.lit(batch_id).alias("batch"))
-            quotes = SnapshotStore(spark, quote_path)
-            quotes.publish(quotes.write(QUOTE_STORE, versioned))
-            if changes := quotes.compact(QUOTE_STORE, _latest_quotes, MOST_PARTS):
-                quotes.publish(changes)
-        affected.unpersist()
+        touched = targets.join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        fresh = pregame_quotes(batch, touched, lead_minutes, lookback_hours)
+        versioned = fresh.select(*QUOTE_COLUMNS, F.current_timestamp().alias("quoted_at"), F.lit(batch_id).cast("bigint").alias("batch"))
+        quotes = SnapshotStore(batch.sparkSession, quote_path)
+        quotes.publish(quotes.write(QUOTE_STORE, versioned))
+        if changes := quotes.compact(QUOTE_STORE, _latest_quotes, MOST_PARTS):
+            quotes.publish(changes)
         batch.unpersist()
 
-    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    writer = minutes.writeStream.outputMode("update").foreachBatch(quote).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -57,13 +57,13 @@ def test_requote_reads_only_partitions_of_its_targets(spark, batches, tmp_path):
 
 
 def test_streamed_quotes_follow_late_candles_and_survive_a_replay(spark, batches, tmp_path):
-    feed, store, quotes = (str(tmp_path / name) for name in ("feed", "store", "quotes"))
+    feed, quotes = (str(tmp_path / name) for name in ("feed", "quotes"))
     targets = spark.createDataFrame([("A", TIP), ("C", TIP)], "ticker string, tipoff_time_utc timestamp")
     seen = []
     for step, number in enumerate((0, 1, 1)):
         batches[number].write.mode("append").parquet(feed)
         checkpoint = str(tmp_path / ("later" if step == 2 else "checkpoint"))  # a new one replays everything
-        start_pregame_quotes(feed_stream(spark, feed), targets, store, quotes, checkpoint).awaitTermination()
+        start_pregame_quotes(feed_stream(spark, feed), targets, quotes, checkpoint).awaitTermination()
         rows = {r["ticker"]: r for r in read_quotes(spark, targets, quotes).collect()}
         assert rows["C"]["quote_status"] == "missing"
         seen.append((round(rows["A"]["market_prob"], 4), rows["A"]["pregame_volume"], rows["A"]["candlestick_count"]))
