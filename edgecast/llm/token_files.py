@@ -14,6 +14,7 @@ import os
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,13 +26,42 @@ from pyspark.sql import functions as F
 from edgecast.llm.storage import mapped_array, open_output, shared_folder
 from edgecast.sources.tables import read_table
 
-WORDS_KEPT = 300_000  # encoded words that a worker remembers before it starts anew
+WORDS_KEPT = 1_000_000  # encoded words that a worker remembers, about 200 bytes each
 IDS_PER_BATCH = 2_000_000
 NULL_KEY = -(2**63)
 PARTS = "part int, file string, width int, documents long, ids long"
 END_OF_TEXT = 2
 
 
+class WordCodes(dict):
+    """The ids of words as bytes, encoded when first asked for; of too many words, those not used lately are forgotten."""
+
+    def __init__(self, tokenizer, code: str, most: int):
+        super().__init__()
+        self.tokenizer, self.code, self.most, self.older = tokenizer, code, most, {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if 2 * len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array(self.code, self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def word_codes(spec: str, end_id: int) -> WordCodes:
+    """The words that this Python worker has encoded so far; they outlast a task, so the next ones find them."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.encode_special_tokens = True
+    return WordCodes(tokenizer, "H" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I", WORDS_KEPT)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -42,19 +72,16 @@ def write_token_files(
     key sorts first. Special-token strings inside a text are ordinary text. A
     repeated task writes new files, and the table names those of the task that
     counted. Texts are cut at ASCII white space, which this kind of vocabulary
-    never joins over, so each distinct word is encoded once per worker.
+    never joins over, and a worker encodes a word once for all its tasks, unless
+    it has met ``WORDS_KEPT`` others since.
     """
     with open(tokenizer_file, encoding="utf-8") as source:
         spec = source.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.encode_special_tokens = True
-        code = "H" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
-        known: dict[bytes, list[int]] = {}
+        codes = word_codes(spec, end_id)
+        width = array(codes.code).itemsize
+        end = end_id.to_bytes(width, "little")
         part = TaskContext.get().partitionId()
         file = f"{folder}/{part:06d}-{uuid.uuid4().hex}"
         ends, keys = array("q"), array("q")
@@ -62,25 +89,15 @@ def write_token_files(
         with open_output(f"{file}.ids") as out:
             for batch in batches:
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    words = (text.as_py() or b"").split()
-                    new = [word for word in set(words) if word not in known]
-                    if len(known) + len(new) > WORDS_KEPT:
-                        known.clear()
-                        new = list(set(words))
-                    for word, coded in zip(
-                        new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-                    ):
-                        known[word] = coded.ids
-                    ids = array(code, chain.from_iterable(map(known.__getitem__, words)))
-                    ids.append(end_id)
-                    out.write(ids.tobytes())
-                    total += len(ids)
+                    ids = b"".join(map(codes.__getitem__, (text.as_py() or b"").split())) + end
+                    out.write(ids)
+                    total += len(ids) // width
                     ends.append(total)
                     keys.append(NULL_KEY if key is None else key)
         for suffix, values in (("ends", ends), ("docs", keys)):
             with open_output(f"{file}.{suffix}") as out:
                 out.write(values.tobytes())
-        row = {"part": [part], "file": [file], "width": [array(code).itemsize], "documents": [len(keys)], "ids": [total]}
+        row = {"part": [part], "file": [file], "width": [width], "documents": [len(keys)], "ids": [total]}
         yield pa.RecordBatch.from_pydict(
             row, pa.schema([("part", pa.int32()), ("file", pa.string()), ("width", pa.int32()), ("documents", pa.int64()), ("ids", pa.int64())])
         )

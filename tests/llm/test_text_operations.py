@@ -64,6 +64,27 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
         start += len(want)
 
 
+def test_words_used_lately_are_not_encoded_again():
+    from tokenizers import Tokenizer
+
+    class Counting:
+        def __init__(self):
+            self.asked, self.tokenizer = [], Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+
+        def encode(self, word, add_special_tokens):
+            self.asked.append(word)
+            return self.tokenizer.encode(word, add_special_tokens=add_special_tokens)
+
+    counting = Counting()
+    codes = token_files.WordCodes(counting, "H", most=8)
+    for i in range(20):
+        for word in (b"often", f"once{i}".encode()):
+            want = counting.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            assert np.frombuffer(codes[word], "<u2").tolist() == want
+        assert len(codes) + len(codes.older) <= 8
+    assert counting.asked.count("often") == 1
+
+
 def test_byte_pairs_equal_the_library_and_decode(spark, docs, small_blocks):
     import tiktoken
 
