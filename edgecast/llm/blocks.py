@@ -44,6 +44,16 @@ def unpacked(data: bytes, dtype: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
 
 
+def shares(bucket_of: np.ndarray) -> list[tuple[int, slice]]:
+    """The buckets that values fall into, given in ascending order, each with its slice of them.
+
+    Buckets without a value are left out, so a block never sends more messages than it has values.
+    """
+    found, starts = np.unique(bucket_of, return_index=True)
+    stops = [*starts[1:].tolist(), len(bucket_of)]
+    return [(bucket, slice(a, b)) for bucket, a, b in zip(found.tolist(), starts.tolist(), stops)]
+
+
 def split_by_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each 64-bit hash; sorted hashes give sorted buckets."""
     return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.llm.blocks import BLOCK_BYTES, block_count, packed, split_by_bucket, unpacked
+from edgecast.llm.blocks import BLOCK_BYTES, block_count, packed, shares, split_by_bucket, unpacked
 from edgecast.llm.workers import releasing
 from edgecast.sources.tables import read_table
 
@@ -131,12 +131,12 @@ def encode_corpus(
 
     def ask(table: pa.Table) -> pa.Table:
         words = _unpack_words(table["lengths"][0].as_py(), table["data"][0].as_py())
-        cuts = np.searchsorted(split_by_bucket(_hashes(words), buckets), np.arange(buckets + 1))
-        sent = [_pack_words(words[a:b]) for a, b in zip(cuts, cuts[1:])]
+        dealt = shares(split_by_bucket(_hashes(words), buckets))
+        sent = [_pack_words(words[part]) for _, part in dealt]
         return pa.table(
             {
-                "bucket": pa.array(range(buckets), pa.int32()),
-                "block": pa.array([table["block"][0].as_py()] * buckets, pa.int64()),
+                "bucket": pa.array([bucket for bucket, _ in dealt], pa.int32()),
+                "block": pa.array([table["block"][0].as_py()] * len(dealt), pa.int64()),
                 "lengths": pa.array([lengths for lengths, _ in sent], pa.binary()),
                 "data": pa.array([data for _, data in sent], pa.binary()),
             }
@@ -158,9 +158,10 @@ def encode_corpus(
         return pa.table({"bucket": table["bucket"], "block": table["block"], "lengths": pa.array(lengths, pa.binary()), "data": pa.array(data, pa.binary())})
 
     def assemble(table: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
-        lengths = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers["lengths"]]).astype(np.int64)
-        ids = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers["data"]])
+        answers = answers.sort_by("bucket").to_pylist() if answers.num_rows else []
+        none = np.empty(0, np.uint32)
+        lengths = np.concatenate([none, *(unpacked(x["lengths"], "<u4") for x in answers)]).astype(np.int64)
+        ids = np.concatenate([none, *(unpacked(x["data"], "<u4") for x in answers)])
         starts = np.cumsum(lengths) - lengths
         keys, coded = [], []
         for block in range(table.num_rows):  # equal blocks share their number

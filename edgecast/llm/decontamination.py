@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.llm.storage import stored
+from edgecast.llm.storage import stored, unused_name
 from edgecast.sources.tables import read_table
 
 WINDOW = 13
@@ -52,9 +52,9 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, id_col: str =
 
 
 def mark_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", name: str = "overlap"
 ) -> DataFrame:
-    """Add a struct ``overlap`` to every document, extra columns untouched.
+    """Add a struct ``name`` to every document, extra columns untouched.
 
     Its fields: ``n_words``; ``n_hit``, words inside any benchmark window;
     ``items``, the benchmark items found; ``spans``, the hit word ranges as
@@ -74,7 +74,7 @@ def mark_benchmark_text(
         scanned = words.select("_key", F.posexplode(_window_hashes(F.col("_words"), size)).alias("_start", "hash"))
         matched = scanned.join(keys.where(F.col("size") == size), "hash").select("_key", "hash", "size", (F.col("_start") + 1).alias("_start"))
         found = matched if found is None else found.unionByName(matched)
-    result = docs.withColumn("_key", key)
+    result = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("_key"))  # own columns apart from any here
     if found is None:
         result = result.withColumn("_found", F.lit(None).cast("array<struct<start:int,size:int,item:string,phrase:string>>"))
     else:
@@ -84,7 +84,7 @@ def mark_benchmark_text(
         )
         result = result.join(gathered, "_key", "left")
 
-    words = _words(F.col(text_col))
+    words = _words(F.col("doc")[text_col])
     split = result.withColumn("_words", words)
     true_hit = lambda hit: F.translate(F.array_join(F.slice("_words", hit["start"], hit["size"]), " "), UPPER, LOWER) == hit["phrase"]
     checked = split.withColumn("_hits", F.coalesce(F.filter("_found", true_hit), F.array().cast("array<struct<start:int,size:int,item:string,phrase:string>>")))
@@ -109,12 +109,16 @@ def mark_benchmark_text(
         F.col("_spans").alias("spans"),
         ((n_hit > 0) & (SHARE * n_hit >= n_words)).alias("contaminated"),
     )
-    return spans.select(*[c for c in docs.columns if c != "overlap"], overlap.alias("overlap"))
+    return spans.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != name], overlap.alias(name))
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with their own columns."""
-    return mark_benchmark_text(docs, benchmark).where(~F.col("overlap.contaminated")).select(*docs.columns)
+    """The documents that are not contaminated, with their own columns.
+
+    Null and empty texts hold nothing and stay, as do repeated clean rows. An empty table stays empty.
+    """
+    overlap = unused_name(docs, "overlap")
+    return mark_benchmark_text(docs, benchmark, name=overlap).where(~F.col(f"{overlap}.contaminated")).select(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:

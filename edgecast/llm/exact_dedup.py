@@ -18,20 +18,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.llm.storage import shared_folder, stored
+from edgecast.llm.storage import shared_folder, stored, unused_name
 from edgecast.sources.tables import read_table
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COPIES_PER_TASK = 1_000  # copies of one text compared in one place, about
 
 
-def with_locator(docs: DataFrame) -> DataFrame:
-    """Add ``_at`` (file, row), which tells even repeated rows apart; rows from elsewhere than files are written first."""
-    at = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+def with_locator(docs: DataFrame, name: str = "_at") -> DataFrame:
+    """Add column ``name`` (file, row), which tells even repeated rows apart; rows from elsewhere than files are written first."""
+
+    def located(rows: DataFrame) -> DataFrame:
+        source = rows.metadataColumn("_metadata")
+        return rows.withColumn(name, F.struct(source["file_path"].alias("file"), source["row_index"].alias("row")))
+
     try:
-        return docs.withColumn("_at", at)
+        return located(docs)
     except AnalysisException:
-        return stored(docs, "documents").withColumn("_at", at)
+        return located(stored(docs, "documents"))
 
 
 def absorb(arrivals: DataFrame, store: str) -> None:
@@ -66,7 +70,9 @@ def _earlier_texts(rows: DataFrame, store: str, text_col: str) -> DataFrame | No
     files = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(row["file"])) for row in stayed.select("_at.file").distinct().collect()]
     if not files:
         return None
-    texts = with_locator(spark.read.parquet(*files)).select("_at", F.coalesce(F.col(text_col), F.lit("")).alias("earlier"))
+    earlier = spark.read.parquet(*files)
+    at = unused_name(earlier, "_at")
+    texts = with_locator(earlier, at).select(F.col(at).alias("_at"), F.coalesce(F.col(text_col), F.lit("")).alias("earlier"))
     return texts.join(stayed, "_at").select("digest", "earlier")
 
 
@@ -83,7 +89,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     goes_on = store is not None
     store = store or shared_folder(spark, "exact-dedup")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = with_locator(docs).select(F.col(id_col).alias("id"), F.col("_at").alias("at"), text.alias("text"), F.sha2(text, 256).alias("digest"))
+    at = unused_name(docs, "_at")
+    rows = with_locator(docs, at).select(F.col(id_col).alias("id"), F.col(at).alias("at"), text.alias("text"), F.sha2(text, 256).alias("digest"))
     earlier = _earlier_texts(rows, store, text_col) if goes_on else None
     absorb(rows.select("digest", "id", "at"), store)
 
@@ -103,10 +110,14 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each text, with its own columns."""
-    located = with_locator(docs)
-    kept = find_copies(located.drop("_at"), id_col, text_col).where("kept").select(F.col("at").alias("_at"))
-    return located.join(kept, "_at", "left_semi").select(*docs.columns)
+    """One document of each text, the one with the largest key, with its own columns.
+
+    Null and empty texts are one text, and of rows repeated in full one stays. An empty table stays empty.
+    """
+    at = unused_name(docs, "_at")
+    located = with_locator(docs, at)
+    kept = find_copies(located.drop(at), id_col, text_col).where("kept").select(F.col("at").alias(at))
+    return located.join(kept, at, "left_semi").select(*docs.columns)
 
 
 def duplicate_texts(spark: SparkSession, base: str) -> DataFrame:

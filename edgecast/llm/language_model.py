@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgecast.llm.blocks import BLOCK_BYTES, block_count, packed, split_by_bucket, unpacked
-from edgecast.llm.storage import mapped_array, open_output, shared_folder, stored
+from edgecast.llm.storage import mapped_array, open_output, shared_folder, stored, unused_name
 from edgecast.sources.tables import read_table
 
 END = np.uint64(1)  # the hash that stands for the end of a text, and, as a history, for its start
@@ -247,23 +247,24 @@ def score(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
     counts with one added to each. Perplexity is ``10 ** (-score / n_tokens)``.
     """
     added = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+    text = unused_name(docs, "_text")
     others = [c for c in docs.columns if c != text_col and c not in added]
-    rows = docs.select(*others, F.col(text_col).cast("binary").alias("_text"))
+    rows = docs.select(*others, F.col(text_col).cast("binary").alias(text))
 
     def scored(batches):
         scorer = Scorer(model)
-        for batch, tokens, lengths in _token_batches(batches, "_text"):
+        for batch, tokens, lengths in _token_batches(batches, text):
             counts = scorer.word_counts(tokens) if model["buckets"] else np.zeros(len(tokens), np.int64)
             starts = np.cumsum(lengths) - lengths
             base = np.log10((counts + 1) / (model["tokens"] + model["vocabulary"] + 1))
             values = [lengths, np.add.reduceat((counts > 0).astype(np.int64), starts), np.add.reduceat(base, starts)]
             values.append(np.add.reduceat(np.log10(scorer.probabilities(tokens)), starts))
-            batch = batch.drop_columns(["_text"])
+            batch = batch.drop_columns([text])
             for name, column in zip(added, values):
                 batch = batch.append_column(name, pa.array(column))
             yield batch
 
-    columns = [f"`{name}` {kind}" for name, kind in rows.dtypes if name != "_text"]
+    columns = [f"`{name}` {kind}" for name, kind in rows.dtypes if name != text]
     return rows.mapInArrow(scored, ", ".join([*columns, *(f"{name} {kind}" for name, kind in added.items())]))
 
 

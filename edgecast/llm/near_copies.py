@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgecast.llm.components import connected_components
 from edgecast.llm.exact_dedup import with_locator
-from edgecast.llm.storage import stored
+from edgecast.llm.storage import stored, unused_name
 from edgecast.llm.workers import releasing
 from edgecast.sources.tables import read_table
 
@@ -51,14 +51,15 @@ def simhash(text: bytes, shingle: int = SHINGLE_WORDS, seed: int = HASH_SEED) ->
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, text_col: str = "text") -> DataFrame:
     """Replace the text by its ``fingerprint``; A-Z are lower-cased, a null text counts as empty."""
     others = [c for c in docs.columns if c not in (text_col, "fingerprint")]
+    text = unused_name(docs, "_text")
 
     def hashed(batches):
         for batch in batches:
-            values = [simhash(text.as_py() or b"", shingle) for text in batch["_text"]]
-            yield batch.drop_columns(["_text"]).append_column("fingerprint", pa.array(values, pa.int64()))
+            values = [simhash(value.as_py() or b"", shingle) for value in batch[text]]
+            yield batch.drop_columns([text]).append_column("fingerprint", pa.array(values, pa.int64()))
 
-    rows = docs.select(*others, F.col(text_col).cast("binary").alias("_text"))
-    columns = [f"`{name}` {kind}" for name, kind in rows.dtypes if name != "_text"]
+    rows = docs.select(*others, F.col(text_col).cast("binary").alias(text))
+    columns = [f"`{name}` {kind}" for name, kind in rows.dtypes if name != text]
     return rows.mapInArrow(releasing(hashed), ", ".join([*columns, "fingerprint bigint"]))
 
 
@@ -124,11 +125,16 @@ def group_near_copies(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near copies, the one with the smallest key, with its own columns."""
-    located = with_locator(docs)
-    rows = fingerprints(located.select(F.struct(F.col(id_col).alias("id"), F.col("_at").alias("at")).alias("doc"), F.col(text_col).alias("text")))
+    """One document of each group of near copies, the one with the smallest key, with its own columns.
+
+    Texts without words, null ones included, are copies of each other, and of rows repeated in full one stays. An
+    empty table stays empty.
+    """
+    at = unused_name(docs, "_at")
+    located = with_locator(docs, at)
+    rows = fingerprints(located.select(F.struct(F.col(id_col).alias("id"), F.col(at).alias("at")).alias("doc"), F.col(text_col).alias("text")))
     first = group_near_copies(stored(rows, "fingerprints")).groupBy("root").agg(F.min("doc").alias("doc"))
-    return located.join(first.select(F.col("doc.at").alias("_at")), "_at", "left_semi").select(*docs.columns)
+    return located.join(first.select(F.col("doc.at").alias(at)), at, "left_semi").select(*docs.columns)
 
 
 def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgecast.llm.exact_dedup import with_locator
-from edgecast.llm.storage import broadcast_if_small, stored
+from edgecast.llm.storage import broadcast_if_small, stored, unused_name
 from edgecast.llm.workers import releasing
 from edgecast.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             found = pa.array([reader(text.as_py()) for text in batch["text"]], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["quality"], batch["toxic"], found], names=["quality", "toxic", "features"])
 
-    labelled = docs.join(F.broadcast(sample), id_col).select(F.col("quality").cast("int"), F.col("toxic").cast("int"), F.col(text_col).alias("text"))
+    labelled = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select(F.col("quality").cast("int"), F.col("toxic").cast("int"), F.col(text_col).alias("text"))
     table = labelled.mapInArrow(releasing(read), "quality int, toxic int, features array<bigint>").toArrow()
     if not table.num_rows:
         return {kind: (np.zeros(FEATURES, np.float32), -10.0) for kind in KINDS}
@@ -161,7 +161,8 @@ def judge_documents(
     is judged by the absence of any feature.
     """
     place = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((site_col, "site"), (section_col, "section"))]
-    rows = with_locator(docs).select(F.col(id_col).alias("id"), F.col("_at").alias("at"), *place, F.col(text_col).alias("text"))
+    at = unused_name(docs, "_at")
+    rows = with_locator(docs, at).select(F.col(id_col).alias("id"), F.col(at).alias("at"), *place, F.col(text_col).alias("text"))
     rows = stored(_evidence(rows, model), "quality-evidence")
     sections = rows.groupBy("site", "section").agg(F.count("*").alias("n"), *[F.sum(_chance(F.col(kind))).alias(kind) for kind in KINDS])
     sections = stored(sections, "quality-sections")
@@ -179,10 +180,14 @@ def judge_documents(
 
 
 def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    located = with_locator(docs)
-    judged = judge_documents(located.drop("_at"), fit(docs, labels))
-    return located.join(judged.where("not rejected").select(F.col("at").alias("_at")), "_at", "left_semi").select(*docs.columns)
+    """The documents that pass, with their own columns.
+
+    Each row is judged by itself, repeated ones included; null and empty texts are judged alike. An empty table stays empty.
+    """
+    at = unused_name(docs, "_at")
+    located = with_locator(docs, at)
+    judged = judge_documents(located.drop(at), fit(docs, labels))
+    return located.join(judged.where("not rejected").select(F.col("at").alias(at)), at, "left_semi").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

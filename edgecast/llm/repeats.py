@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgecast.llm.blocks import block_count, packed, split_by_bucket, unpacked
+from edgecast.llm.blocks import block_count, packed, shares, split_by_bucket, unpacked
 from edgecast.sources.tables import read_table
 
 WINDOW = 20
@@ -93,13 +93,12 @@ def parse_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
 
     def index(table: pa.Table) -> pa.Table:
         hashes = np.unique(_block_windows(_documents(table)[1], window)[0])
-        cuts = np.searchsorted(split_by_bucket(hashes, blocks), np.arange(blocks + 1))
-        parts = [packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]
+        sent = shares(split_by_bucket(hashes, blocks))
         return pa.table(
             {
-                "bucket": pa.array(range(blocks), pa.int32()),
-                "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
-                "data": pa.array(parts, pa.binary()),
+                "bucket": pa.array([bucket for bucket, _ in sent], pa.int32()),
+                "block": pa.array([table["block"][0].as_py()] * len(sent), pa.int32()),
+                "data": pa.array([packed(np.diff(hashes[part], prepend=np.uint64(0))) for _, part in sent], pa.binary()),
             }
         )
 
@@ -120,7 +119,8 @@ def parse_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
         own = table["block"][0].as_py()
         table, texts = _documents(table)
         hashes, counts = _block_windows(texts, window)
-        earlier = np.concatenate([unpacked(x.as_py(), "<u4") for x in answers.sort_by("bucket")["data"]])
+        found = answers.sort_by("bucket")["data"] if answers.num_rows else []
+        earlier = np.concatenate([np.empty(0, np.uint32), *(unpacked(x.as_py(), "<u4") for x in found)])
         _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
         del hashes
         source = earlier[group].astype(np.int64)

@@ -28,6 +28,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A column name that the rows lack: this one, or the same with underscores behind it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast a stored table of few rows; a larger one is joined by a shuffle."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

@@ -326,7 +326,47 @@ def test_empty_tables(spark, docs):
     assert sharding.interleave_shards(none, 4).count() == 0
     assert exact_dedup.find_copies(none).count() == 0
     assert near_copies.without_near_copies(none).count() == 0
+    benchmark = spark.createDataFrame([("a", "some words")], "item_id string, text string")
+    assert decontamination.without_benchmark_text(none, benchmark).count() == 0
+    assert decontamination.without_benchmark_text(docs, benchmark.where("item_id is null")).count() == docs.count()
+    assert quality.without_rejected(none, spark.createDataFrame([], "doc_id long, quality int, toxic int")).count() == 0
     assert byte_pairs.encode_corpus(none, vocabulary(byte_pairs.RANK_FILE)).count() == 0
     folder = shared_folder(spark, "test")
     token_files.write_token_files(none, folder, vocabulary("word_bpe_49k.json"), 2)
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_columns_of_any_name_pass_through(spark, docs):
+    names = ["_at", "_key", "_metadata", "_text", "_words", "_found", "at", "doc", "id", "overlap", "quality", "toxic", "fingerprint"]
+    rows = docs.select("doc_id", "text", "source", "lang", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(5)], "doc_id long, quality int, toxic int")
+    benchmark = spark.createDataFrame([("a", "words that no document of this test holds")], "item_id string, text string")
+    results = [
+        exact_dedup.without_copies(rows),
+        near_copies.without_near_copies(rows),
+        quality.without_rejected(rows, labels),
+        decontamination.without_benchmark_text(rows, benchmark),
+        language_model.score(rows, language_model.train(rows, shared_folder(spark, "test"))),
+    ]
+    for result in results:
+        found = result.select("doc_id", *names).collect()
+        assert found
+        assert all(row[name] == f"{name} {row['doc_id']}" for row in found for name in names)
+
+
+def test_blocks_send_no_empty_messages(spark):
+    values = np.sort(np.random.default_rng(3).integers(0, 2**64, 500, np.uint64))
+    for buckets in (1, 7, 1_000_000):
+        bucket_of = blocks.split_by_bucket(values, buckets)
+        sent = blocks.shares(bucket_of)
+        assert len(sent) == len(np.unique(bucket_of)) <= len(values)
+        assert np.concatenate([values[part] for _, part in sent]).tolist() == values.tolist()
+        assert all((bucket_of[part] == bucket).all() for bucket, part in sent)
+    assert blocks.shares(values[:0]) == []
+
+
+def test_blocks_without_any_words(spark):
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, " ")], "doc_id long, text string")
+    assert [(r["n_words"], r["kept"]) for r in repeats.parse_repeats(rows).collect()] == [(0, "")] * 3
+    encoded = byte_pairs.encode_corpus(rows.where("doc_id < 3"), vocabulary(byte_pairs.RANK_FILE)).collect()
+    assert [(r["n_tokens"], bytes(r["ids"])) for r in encoded] == [(0, b"")] * 2
