@@ -1,11 +1,13 @@
 """The main text of web pages.
 
-Pages that mark their article say where the text is. On the others, a page is
-compared with the nearest page of its host by URL path: both pages' lines are
-aligned by their longest common subsequence, and lines that both share are
-template text and go. If nearly all are shared, both may hold the same article,
-and only lines that further pages of the host have too go. Elements that never hold the article, such as menus,
-forms and scripts, go on every page.
+Elements that never hold the article, such as menus, forms and scripts, go
+first, and on pages that mark their article all that is outside it. Then every
+page is compared with the nearest page of its host by URL path: both pages'
+lines are aligned by their longest common subsequence, and lines that both
+share are template text and go. If nearly all are shared, both may hold the same
+article, and only lines that further pages of the host have too go. Inside a
+marked article, all of them must have the line, other versions of the article do
+not count, and headings stay.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgecast.llm.storage import stored
+from edgecast.llm.storage import broadcast_if_small, stored
 from edgecast.sources.tables import read_table
 
 MARKUP = re.compile(  # a comment, a tag or other markup; what never ends takes the rest of the page
@@ -62,7 +64,10 @@ ASIDE_LABELS = set(
 WRAPPER_SHARE = 0.8  # a form with more of the page's text than this is around the page
 COPY_SHARE = 0.8  # pages that share more of their lines than this may hold the same article
 TEMPLATE_SHARE = 0.75  # then, lines on more than this share of the further pages belong to the template
+VERSION_SHARE = 0.5  # pages with more of a marked article's lines than this hold a version of it
+FEWEST_PAGES = 5  # that must all have a line of a marked article for it to be template text
 DISTANCES = (1, 2, 4, 8, 16)  # places by path, before and after a page, of the pages it is compared with
+STRETCH = 256  # neighbouring pages that are compared in one go
 
 
 def _labelled_aside(name: str, attributes: str) -> bool:
@@ -119,13 +124,19 @@ def _open_after_end(name: str, opened: list[tuple[str, int, int, bool]]) -> int:
 
 
 def read_lines(page: str) -> tuple[list[str], bool]:
-    """The page's blocks of text outside menus and the like, and whether they come from a marked article.
+    """The page's blocks of text outside menus and the like, and whether they come from a marked article."""
+    blocks, marked = read_blocks(page)
+    return [block for block, _ in blocks], marked
+
+
+def read_blocks(page: str) -> tuple[list[tuple[str, bool]], bool]:
+    """The blocks of :func:`read_lines`, each with whether it is a heading.
 
     An aside that holds the page's article is a wrapper and stays, and so does a
     form with nearly all text. An aside that holds articles beside another
     article has comments or teasers and goes.
     """
-    pieces: list[tuple[str | None, int, int]] = []  # text or the end of a block, the aside and the article it is in
+    pieces: list[tuple[str | bool, int, int]] = []  # text or the end of a block (true: of a heading), the aside and the article it is in
     opened: list[tuple[str, int, int, bool]] = []  # name, aside and article around it, whether it is an aside
     around, holds, own = [0], [""], [False]  # of each aside: the one around it, what it holds, whether it has an article's text
     names, sizes = [""], [0]  # its element, and how much text it has outside further asides
@@ -157,7 +168,7 @@ def read_lines(page: str) -> tuple[list[str], bool]:
             _, aside, article, _ = opened[left]
             del opened[left:]
         if name not in INLINE:
-            pieces.append((None, aside, article))
+            pieces.append((bool(closing) and name in HEADINGS, aside, article))
         elif name in ("br", "td", "th"):
             pieces.append((" ", aside, article))
         if closing or name in EMPTY or name in FRAME or attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
@@ -178,25 +189,25 @@ def read_lines(page: str) -> tuple[list[str], bool]:
                 holds[holder] = name
                 holder = around[holder]
     add_text(page[at:])
-    pieces.append((None, 0, 0))
+    pieces.append((False, 0, 0))
 
     dropped, total = [False], sum(sizes)
     for outer, held, name, size in zip(around[1:], holds[1:], names[1:], sizes[1:]):
         wraps = held or name == "form" and size > WRAPPER_SHARE * total
         dropped.append(dropped[outer] or not wraps or held == "article" and own[outer])
-    lines: dict[bool, list[str]] = {True: [], False: []}
+    lines: dict[bool, list[tuple[str, bool]]] = {True: [], False: []}
     parts: list[str] = []
     marked = False
     for text, inside, within in pieces:
         if dropped[inside]:
             continue
-        if text is not None:
+        if isinstance(text, str):
             parts.append(text)
             marked = within > 0
         elif parts:
             block = " ".join(html.unescape("".join(parts)).split())
             if block:
-                lines[marked].append(block)
+                lines[marked].append((block, text))
             parts.clear()
     return (lines[True], True) if lines[True] else (lines[False], False)
 
@@ -225,43 +236,54 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return found
 
 
-def own_lines(lines: list[int], path: str, others: list[dict]) -> list[int]:
+def own_lines(lines: list[int], path: str, others: list[dict], marked: bool = False) -> list[int]:
     """Positions of the lines that are not template text, from other pages of the host (``path``, ``lines``), closest first.
 
-    Pages that hold every line of this one are copies and tell nothing about the template.
+    Pages that hold every line of this one are copies and tell nothing about the
+    template. Nor do other versions of a ``marked`` article.
     """
     others = [other | {"known": set(other["lines"])} for other in others]
     others = [other for other in others if not other["known"].issuperset(lines)]
-    if not others:
+    if marked:
+        others = [other for other in others if sum(line in other["known"] for line in lines) <= VERSION_SHARE * len(lines)]
+    if len(others) < (FEWEST_PAGES if marked else 1):
         return list(range(len(lines)))
     nearest = max(others, key=lambda other: len(os.path.commonprefix([other["path"] or "", path or ""])))
     shared = shared_lines(lines, nearest["lines"])
-    if len(shared) > COPY_SHARE * len(lines):
+    if marked or len(shared) > COPY_SHARE * len(lines):
         further = [other["known"] for other in others if other is not nearest]
-        shared = {i for i in shared if sum(lines[i] in known for known in further) > TEMPLATE_SHARE * len(further)}
+        counts = {i: sum(lines[i] in known for known in further) for i in shared}
+        shared = {i for i, n in counts.items() if (n == len(further) if marked else n > TEMPLATE_SHARE * len(further))}
     return [i for i in range(len(lines)) if i not in shared]
 
 
 def _with_neighbours(pages: DataFrame) -> DataFrame:
-    """Add ``near``, pages before and after by host and path, over all pages at once and not a host at a time."""
-    order = ["host", "path", "row"]
+    """Add ``near``, pages of the host before and after by path that are ``marked`` alike, closest first.
+
+    All pages are ranked at once, and stretches of them are compared, so a large host is many tasks' work. Pages that share no line
+    with their neighbours are left out.
+    """
+    order = ["host", "marked", "path", "row"]
     placed = pages.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
     placed = stored(placed, "pages-by-path").withColumn("part", F.shiftright("place", 33))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     ranked = placed.join(F.broadcast(starts), "part").withColumn("rank", F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)))
-    steps = F.array(*[F.lit(step) for distance in DISTANCES for step in (-distance, distance)])
-    sent = ranked.select("rank", "host", "path", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), F.explode(steps).alias("step"))
-    near = F.struct(F.abs("step").alias("distance"), "step", "host", "path", "lines")
-    return ranked.join(sent.groupBy((F.col("rank") + F.col("step")).alias("rank")).agg(F.sort_array(F.collect_list(near)).alias("near")), "rank", "left")
+    stretches = F.array_distinct(F.array(*[F.floor((F.col("rank") + step) / STRETCH) for step in (-max(DISTANCES), 0, max(DISTANCES))]))
+    by_rank = Window.partitionBy("stretch").orderBy("rank")
+    page = F.struct("host", "marked", "path", "lines")
+    near = F.array(*[shifted(page, distance).over(by_rank) for distance in DISTANCES for shifted in (F.lag, F.lead)])
+    compared = ranked.withColumn("stretch", F.explode(stretches)).withColumn("near", near).where(F.col("stretch") == F.floor(F.col("rank") / STRETCH))
+    alike = F.filter("near", lambda other: (other["host"] == F.col("host")) & (other["marked"] == F.col("marked")))
+    return compared.withColumn("near", alike).where(F.exists("near", lambda other: F.arrays_overlap(other["lines"], F.col("lines"))))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
     """Replace the HTML of every page by its main ``text``: blocks in page order, an empty line between them.
 
     Character references are decoded and white space inside a block becomes one
-    space. A null page gives an empty text. Lines of a marked article are never
-    removed by comparison, as neighbouring pages may hold the same article. A
+    space. A null page gives an empty text. A line of a marked article goes only
+    if it is no heading and all neighbouring pages with other articles have it. A
     page without a host or without other pages on it keeps all its lines, and so
     does one whose only other page is nearly equal.
     """
@@ -271,30 +293,39 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
 
     def read(batches):
         for batch in batches:
-            lines, marked = zip(*(read_lines(page.as_py() or "") for page in batch["html"])) if batch.num_rows else ((), ())
-            columns = [batch["page"], pa.array(lines, pa.list_(pa.string())), pa.array(marked, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, names=["page", "lines", "marked"])
+            read_pages = [read_blocks(page.as_py() or "") for page in batch["html"]]
+            lines = pa.array([[block for block, _ in blocks] for blocks, _ in read_pages], pa.list_(pa.string()))
+            headings = pa.array([[i for i, (_, heading) in enumerate(blocks) if heading] for blocks, _ in read_pages], pa.list_(pa.int32()))
+            marked = pa.array([marked for _, marked in read_pages], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["page"], lines, headings, marked], names=["page", "lines", "headings", "marked"])
 
     def differ(batches):
         for batch in batches:
-            kept = []
-            rows = batch.drop_columns(["page"])
-            for row in (row for first in range(0, rows.num_rows, 100) for row in rows.slice(first, 100).to_pylist()):
-                near = [n for n in row["near"] or () if n["host"] and n["host"] == row["host"]]
-                kept.append([row["lines"][i] for i in own_lines(row["hashes"], row["path"], near)])
-            yield pa.RecordBatch.from_arrays([batch["page"], pa.array(kept, pa.list_(pa.string()))], names=["page", "lines"])
-
-    layout = f"page {page_type}, lines array<string>"
-    parsed = stored(rows.mapInArrow(read, f"{layout}, marked boolean"), "page-lines")
+            numbers, template = [], []
+            for row in (row for first in range(0, batch.num_rows, 100) for row in batch.slice(first, 100).to_pylist()):
+                kept = set(own_lines(row["lines"], row["path"], row["near"], row["marked"]))
+                kept.update(row["headings"] if row["marked"] else ())
+                if len(kept) < len(row["lines"]):
+                    numbers.append(row["number"])
+                    template.append([i for i in range(len(row["lines"])) if i not in kept])
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(template, pa.list_(pa.int32()))], names=["number", "template"])
+
+    read_rows = rows.mapInArrow(read, f"page {page_type}, lines array<string>, headings array<int>, marked boolean")
+    parsed = stored(read_rows.withColumn("number", F.monotonically_increasing_id()), "page-lines")
     url = F.col(f"page.`{url_col}`")
-    unmarked = parsed.where("not marked and size(lines) > 0").select(
-        "page", "lines", F.lower(F.try_parse_url(url, F.lit("HOST"))).alias("host"), F.try_parse_url(url, F.lit("PATH")).alias("path"), F.xxhash64("page", "lines").alias("row")
+    hosted = parsed.where("size(lines) > 0").select(
+        "number",
+        "marked",
+        "headings",
+        F.lower(F.try_parse_url(url, F.lit("HOST"))).alias("host"),
+        F.try_parse_url(url, F.lit("PATH")).alias("path"),
+        F.xxhash64("page", "lines").alias("row"),
+        F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"),
     )
-    result = parsed.where("marked or size(lines) = 0").select("page", "lines")
-    if not unmarked.isEmpty():
-        compared = _with_neighbours(unmarked).withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-        result = result.unionByName(compared.select("page", "lines", "hashes", "host", "path", "near").mapInArrow(differ, layout))
-    return result.select("page.*", F.array_join("lines", "\n\n").alias("text"))
+    compared = _with_neighbours(hosted.where("host is not null")).select("number", "marked", "headings", "path", "lines", "near")
+    template = broadcast_if_small(stored(compared.mapInArrow(differ, "number long, template array<int>"), "template-lines"))
+    kept = F.filter("lines", lambda line, i: F.col("template").isNull() | ~F.array_contains("template", i))
+    return parsed.join(template, "number", "left").select("page.*", F.array_join(kept, "\n\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -32,3 +32,13 @@ def test_time_grows_with_the_length(part):
 
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_template_lines_inside_marked_articles_go(spark):
+    page = "<nav>Menu</nav><article><h2>Summary</h2><p>{}<p>Read it in our app<p>{}</article>"
+    stories = {i: (f"Story {i}", f"End {i}") for i in range(10, 50)} | {30: ("Story 29", "End 29, corrected")}
+    rows = [(i, f"http://a.org/{i}", page.format(*story)) for i, story in stories.items()]
+    rows += [(60 + i, f"http://b.org/{i}", f"<article><p>One<p>Two<p>Three<p>Version {i}</article>") for i in range(12)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    versions = {60 + i: f"One\n\nTwo\n\nThree\n\nVersion {i}" for i in range(12)}
+    assert got == {i: "\n\n".join(("Summary", *story)) for i, story in stories.items()} | versions
