@@ -37,6 +37,12 @@ def test_store_keeps_the_newest_fetch_in_any_order(spark, batches, tmp_path, ord
     assert bids(merged) == [("A", 20, 0.6), ("A", 30, 0.4), ("B", 1800, 0.2)]
 
 
+def test_merged_batches_are_written_once(spark, batches, tmp_path):
+    for batch in batches:
+        upsert_candles(spark, str(tmp_path / "store"), batch)
+    assert len(list((tmp_path / "store/candles").glob("part_of=*"))) == 2
+
+
 def test_batch_cut_off_halfway_is_appended_again(spark, batches, tmp_path):
     store = str(tmp_path / "store")
     append_candles(batches[0], store)
