@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgecast.operators.candles import append_candles, read_candle_store, stored_fetches, upsert_candles
+from edgecast.sources.tables import market_pages
 from edgecast.streaming.candles import FEED_SCHEMA, feed_stream, read_quotes, start_pregame_quotes
 
 TIP = dt.datetime(2026, 1, 10, 20, 0, tzinfo=dt.timezone.utc)
@@ -74,3 +75,12 @@ def test_streamed_quotes_follow_late_candles_and_survive_a_replay(spark, batches
         assert rows["C"]["quote_status"] == "missing"
         seen.append((round(rows["A"]["market_prob"], 4), rows["A"]["pregame_volume"], rows["A"]["candlestick_count"]))
     assert seen == [(0.51, 6.0, 2), (0.61, 6.0, 2), (0.61, 6.0, 2)]
+
+
+def test_pages_of_one_file_are_many_tasks(spark, tmp_path):
+    spark.range(40).withColumnRenamed("id", "page_id").coalesce(1).write.parquet(str(tmp_path / "market_pages.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert market_pages(spark, str(tmp_path)).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
