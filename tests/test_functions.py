@@ -77,6 +77,11 @@ def test_new_york_start_to_utc(spark, date_text, start, expected):
         assert row["t"] == want, zone
 
 
+def test_wall_time_expression_stays_small(spark):
+    """Every mention of the wall time repeats its whole expression for each row."""
+    assert str(local_wall_to_instant(F.col("wall"))).count("wall") <= 8
+
+
 def test_contract_time_takes_first_non_empty_then_parses(spark):
     rows = spark.createDataFrame(
         [("not a time", "2026-01-05T03:00:00Z", None), ("", "2026-01-05T03:00:00Z", None), (None, None, None)],
