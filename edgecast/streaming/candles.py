@@ -4,9 +4,9 @@ Feed files arrive in a folder in any order, late rows included:
 
 * the candle store receives each batch's rows; the newest fetch per (ticker,
   minute) is found on reading;
-* live quotes keep the minutes of each matched contract's pregame window as
-  keyed state, and a quote store receives new quotes of the contracts that a
-  batch touches; the latest quote of a contract counts.
+* live quotes keep the minutes of each matched contract's pregame window in a
+  stored table by date, and a quote store receives new quotes of the contracts
+  that a batch touches; the latest quote of a contract counts.
 
 Both stores are read as maxima over a total order, so replaying a batch after a
 restart from the checkpoint never counts twice. Partitions of many files are
@@ -15,18 +15,12 @@ compacted now and then.
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from edgecast.config import QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS
-from edgecast.operators.candles import MOST_PARTS, append_candles
+from edgecast.config import QUOTE_LEAD_MINUTES, QUOTE_LOOKBACK_HOURS, materialize
+from edgecast.operators.candles import MOST_PARTS, append_candles, candle_date, newest_fetch
 from edgecast.operators.quotes import QUOTE_COLUMNS, pregame_quotes
 from edgecast.sources.candle_feed import candle_fields
 from edgecast.sources.snapshots import SnapshotStore, TableLayout
@@ -71,18 +65,17 @@ def start_candle_store(
     return writer.start()
 
 
-_MINUTES = "ticker string, end_period_ts bigint, fetched_at timestamp, seq int, yes_bid double, yes_ask double, last_trade double, volume double"
-_ORDER = ["fetched_at", "seq", "yes_bid", "yes_ask", "last_trade", "volume"]
+WINDOW_STORE = TableLayout(
+    "window_candles",
+    "ticker string, end_period_ts bigint, fetched_at timestamp, seq int, yes_bid double, yes_ask double, last_trade double, "
+    "volume double, candle_date date",
+    ("candle_date",),
+)
 
 
-def _newest_minutes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest fetch of each minute of one contract in its state, and give back all of them."""
-    held = pickle.loads(state.get[0]) if state.exists else None
-    for frame in frames:
-        rows = frame if held is None else pd.concat([held, frame])
-        held = rows.sort_values(_ORDER, na_position="first").drop_duplicates("end_period_ts", keep="last")
-    state.update((pickle.dumps(held),))
-    yield held
+def _newest_of_days(typed: DataFrame) -> DataFrame:
+    """The newest fetch per contract minute, dealt by day so that few files arise."""
+    return newest_fetch(typed, ("candle_date",)).hint("rebalance", "candle_date")
 
 
 def start_pregame_quotes(
@@ -96,31 +89,33 @@ def start_pregame_quotes(
 ) -> StreamingQuery:
     """Maintain pregame quotes of ``targets`` (ticker, tipoff) while candles stream in.
 
-    The state holds one candle for each minute of a target's pregame window, at
-    most a day of them, so late, repeated and unordered fetches count as they
-    should and no stored candle is read again. Contracts that a batch touches
-    are quoted anew. ``targets`` should be a materialized table.
+    The quote store also keeps one candle for each minute of a target's pregame
+    window, by UTC date, so late, repeated and unordered fetches count as they
+    should. A batch rewrites only the dates that it touches, and contracts with
+    new candles are quoted anew from the dates of their windows. ``targets``
+    should be a materialized table.
     """
     tip = F.unix_seconds("tipoff_time_utc")
     inside = F.col("end_period_ts").between(tip - int(lookback_hours * 3600), tip - int(lead_minutes * 60))
-    wanted = candle_fields(feed).join(targets.select("ticker", "tipoff_time_utc"), "ticker").where(inside)
-    columns = StructType.fromDDL(_MINUTES)
-    minutes = wanted.select(*columns.names).groupBy("ticker").applyInPandasWithState(
-        _newest_minutes, columns, "candles binary", "update", GroupStateTimeout.NoTimeout
-    )
+    windows = targets.select("ticker", "tipoff_time_utc")
+    wanted = candle_fields(feed.join(windows, "ticker").where(inside)).withColumn("candle_date", candle_date(F.col("end_period_ts")))
 
     def quote(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        touched = targets.join(batch.select("ticker").distinct(), "ticker", "left_semi")
-        fresh = pregame_quotes(batch, touched, lead_minutes, lookback_hours)
-        versioned = fresh.select(*QUOTE_COLUMNS, F.current_timestamp().alias("quoted_at"), F.lit(batch_id).cast("bigint").alias("batch"))
-        quotes = SnapshotStore(batch.sparkSession, quote_path)
-        quotes.publish(quotes.write(QUOTE_STORE, versioned))
-        if changes := quotes.compact(QUOTE_STORE, _latest_quotes, MOST_PARTS):
-            quotes.publish(changes)
+        if not batch.isEmpty():
+            store = SnapshotStore(targets.sparkSession, quote_path)
+            changes = store.merge(WINDOW_STORE, batch, _newest_of_days)
+            touched = materialize(targets.join(batch.select("ticker").distinct(), "ticker", "left_semi"))
+            days = touched.agg(candle_date(F.min(tip) - int(lookback_hours * 3600)), candle_date(F.max(tip))).first()
+            candles = store.read(WINDOW_STORE, changes).where(F.col("candle_date").between(*days))
+            fresh = pregame_quotes(candles, touched, lead_minutes, lookback_hours)
+            versioned = fresh.select(*QUOTE_COLUMNS, F.current_timestamp().alias("quoted_at"), F.lit(batch_id).cast("bigint").alias("batch"))
+            store.publish(changes + store.write(QUOTE_STORE, versioned))
+            if changes := store.compact(QUOTE_STORE, _latest_quotes, MOST_PARTS):
+                store.publish(changes)
         batch.unpersist()
 
-    writer = minutes.writeStream.outputMode("update").foreachBatch(quote).option("checkpointLocation", checkpoint_path)
+    writer = wanted.writeStream.foreachBatch(quote).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -77,6 +77,19 @@ def test_streamed_quotes_follow_late_candles_and_survive_a_replay(spark, batches
     assert seen == [(0.51, 6.0, 2), (0.61, 6.0, 2), (0.61, 6.0, 2)]
 
 
+def test_streamed_batch_rewrites_only_the_days_it_touches(spark, batches, tmp_path):
+    feed, quotes, checkpoint = (str(tmp_path / name) for name in ("feed", "quotes", "checkpoint"))
+    earlier = TIP - dt.timedelta(days=5)
+    targets = spark.createDataFrame([("A", TIP), ("D", earlier)], "ticker string, tipoff_time_utc timestamp")
+    for batch in (batches[0], spark.createDataFrame([fetched("D", 5 * 24 * 60 + 30, 0.30, 1)], FEED_SCHEMA)):
+        batch.write.mode("append").parquet(feed)
+        start_pregame_quotes(feed_stream(spark, feed), targets, quotes, checkpoint).awaitTermination()
+    days = sorted(path.name for path in (tmp_path / "quotes/window_candles").glob("part_of=*/candle_date=*"))
+    assert days == ["candle_date=2026-01-05", "candle_date=2026-01-10"]
+    counts = {r["ticker"]: r["candlestick_count"] for r in read_quotes(spark, targets, quotes).collect()}
+    assert counts == {"A": 2, "D": 1}
+
+
 def test_pages_of_one_file_are_many_tasks(spark, tmp_path):
     spark.range(40).withColumnRenamed("id", "page_id").coalesce(1).write.parquet(str(tmp_path / "market_pages.parquet"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
