@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from edgecast.operators.matching import match_contracts, time_band_candidates
-from edgecast.operators.quotes import pregame_quotes
+from edgecast.operators.quotes import pregame_quotes, window_candles
 
 T0 = dt.datetime(2026, 1, 10, 0, 0)
 GAME_SCHEMA = (
@@ -165,3 +165,16 @@ def test_league_column_on_contracts_keeps_matches_inside_a_league(spark):
     )
     pairs = time_band_candidates(g, c).select("league", "game_id", "ticker").collect()
     assert [(r["league"], r["game_id"], r["ticker"]) for r in pairs] == [("L1", "g0", "E0-A")]
+
+
+def test_candles_are_cut_to_the_windows_before_any_shuffle(spark):
+    candles = spark.sql("SELECT 'T' AS ticker, id * 60 AS end_period_ts, timestamp_seconds(id * 60) AS candle_ts FROM range(3000)")
+    targets = spark.sql("SELECT 'T' AS ticker, timestamp_seconds(2000 * 60) AS tipoff_time_utc")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the size of the targets were not known
+    try:
+        inside = window_candles(candles, targets)
+        assert "BroadcastHashJoin" in inside._jdf.queryExecution().executedPlan().toString()
+        assert inside.count() == 24 * 60 - 15 + 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
